@@ -10,7 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import dashboard, measures, reports
+from .operators import dashboard, desk, feed, measures, reports, rules
 from .sources.tables import Library
 
 #: The business day the extracts describe: the desk batch date, one day after the last loan date.
@@ -365,3 +365,141 @@ def count_request_matches(spark: SparkSession, root: str) -> DataFrame:
 def nationality_stats(spark: SparkSession, root: str) -> DataFrame:
     """Authors and mean author id per nationality."""
     return reports.nationality_stats(Library.read(spark, root))
+
+
+# ---------------------------------------------------------------------------------------------
+# Change feed
+
+
+def merge_loan_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The loan table after applying the loan change feed."""
+    return feed.merge_loan_changes(Library.read(spark, root))
+
+
+def merge_member_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The member roster after applying the member change feed."""
+    return feed.merge_member_changes(Library.read(spark, root))
+
+
+def diff_loan_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The change feed between the loan table and its merged successor."""
+    return feed.diff_merged_loans(Library.read(spark, root))
+
+
+def audit_loan_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows for every loan change."""
+    return feed.audit_loan_changes(Library.read(spark, root))
+
+
+def log_reservation_status(spark: SparkSession, root: str) -> DataFrame:
+    """Reservation status change log."""
+    return feed.log_reservation_status(Library.read(spark, root))
+
+
+def log_salary_change(spark: SparkSession, root: str) -> DataFrame:
+    """Staff salary update log."""
+    return feed.log_salary_change(Library.read(spark, root))
+
+
+def log_due_date_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Loan due-date assignment log."""
+    return feed.log_due_date_changes(Library.read(spark, root))
+
+
+def apply_loan_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Loan changes through the loan rules in the database's firing order."""
+    return rules.apply_loan_rules(Library.read(spark, root))
+
+
+def apply_loan_rules_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Loan changes through the loan rules in the corrected order."""
+    return rules.apply_loan_rules(Library.read(spark, root), corrected=True)
+
+
+def apply_member_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Roster changes through the roster rules."""
+    return rules.apply_member_rules(Library.read(spark, root))
+
+
+def validate_new_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Loan inserts defaulted and checked in the corrected order."""
+    return rules.validate_new_loans(Library.read(spark, root))
+
+
+def price_loan_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Loan returns priced in the corrected order."""
+    return rules.price_loan_returns(Library.read(spark, root))
+
+
+def member_insert_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Roster inserts checked and defaulted."""
+    return rules.member_insert_rules(Library.read(spark, root))
+
+
+def member_update_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Roster updates checked, renames stamped."""
+    return rules.member_update_rules(Library.read(spark, root))
+
+
+def member_delete_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Roster deletes checked."""
+    return rules.member_delete_rules(Library.read(spark, root))
+
+
+def loan_insert_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Loan inserts in the database's firing order."""
+    return rules.loan_insert_rules(Library.read(spark, root))
+
+
+def loan_update_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Loan updates in the database's firing order."""
+    return rules.loan_update_rules(Library.read(spark, root))
+
+
+def loan_delete_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Loan deletes checked."""
+    return rules.loan_delete_rules(Library.read(spark, root))
+
+
+# ---------------------------------------------------------------------------------------------
+# Counter requests and feed admission checks
+
+
+def borrow_books(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Outcome of each borrow request."""
+    return desk.borrow_books(Library.read(spark, root), as_of).outcomes
+
+
+def return_and_promote(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Outcome of each (member, book) return request."""
+    return desk.return_and_promote(Library.read(spark, root), as_of).outcomes
+
+
+def issue_loans(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Outcome of each loan issue request."""
+    return desk.issue_loans(Library.read(spark, root), as_of).outcomes
+
+
+def close_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of each close-by-loan-id request."""
+    return desk.close_loans(Library.read(spark, root)).outcomes
+
+
+def return_and_restock(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Outcome of each return-and-restock request."""
+    return desk.return_and_restock(Library.read(spark, root), as_of).outcomes
+
+
+def record_payments(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Accepted payments per member and the new expiry dates."""
+    return desk.record_payments(Library.read(spark, root), as_of).outcomes
+
+
+def limit_open_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Loan inserts admitted while the member holds fewer than four open loans."""
+    return desk.limit_open_loans(Library.read(spark, root))
+
+
+def reject_duplicate_reservation(spark: SparkSession, root: str) -> DataFrame:
+    """Reservation inserts rejected when the pair already has a pending reservation."""
+    return desk.reject_duplicate_reservation(Library.read(spark, root))
