@@ -11,7 +11,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import dashboard, desk, feed, measures, reports, rules
+from .plans import export, quality
+from .session import scratch_path
 from .sources.tables import Library
+from .streaming import feed_stream
 
 #: The business day the extracts describe: the desk batch date, one day after the last loan date.
 DEFAULT_AS_OF = _dt.date(2025, 10, 1)
@@ -503,3 +506,57 @@ def limit_open_loans(spark: SparkSession, root: str) -> DataFrame:
 def reject_duplicate_reservation(spark: SparkSession, root: str) -> DataFrame:
     """Reservation inserts rejected when the pair already has a pending reservation."""
     return desk.reject_duplicate_reservation(Library.read(spark, root))
+
+
+# ---------------------------------------------------------------------------------------------
+# Loading, checking and publishing
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Every row that breaks a declared constraint."""
+    return quality.check_constraints(Library.read(spark, root))
+
+
+def load_library_extracts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the extracts, quarantine broken rows, write clean tables; rows per table."""
+    return quality.load_library_extracts(spark, root, out or scratch_path(spark, "load"))
+
+
+def export_dashboard(spark: SparkSession, root: str, out: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write every dashboard dataset at one as_of; rows written per dataset."""
+    return export.export_dashboard(Library.read(spark, root), out or scratch_path(spark, "dashboard"), as_of)
+
+
+def refresh_stored_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Recompute and store the materialized reports; rows stored per report."""
+    return export.refresh_stored_reports(Library.read(spark, root), out or scratch_path(spark, "stored"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Streams
+
+#: The change feed's file in an extract folder.
+FEED_FILE = "row_changes.parquet"
+
+
+def stream_loan_rules(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Run the loan rule stream over the feed until it has consumed every file; its decisions."""
+    out = out or scratch_path(spark, "loan-rules")
+    q = feed_stream.start_loan_rules(spark, root, out, checkpoint or f"{out}/_checkpoint", name_glob=FEED_FILE)
+    q.awaitTermination()
+    return feed_stream.decisions_so_far(spark, out)
+
+
+def stream_refresh(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
+                   as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run the refresh stream over the feed until it has consumed every file; the merged loans."""
+    out = out or scratch_path(spark, "refresh")
+    q = feed_stream.start_refresh(spark, root, root, out, checkpoint or f"{out}/_checkpoint", as_of,
+                                  name_glob=FEED_FILE)
+    q.awaitTermination()
+    return feed_stream.current_loans(spark, out)
+
+
+def process_desk_day(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One outcome per counter request of the day, all kinds together."""
+    return desk.process_desk_day(Library.read(spark, root), as_of).outcomes
