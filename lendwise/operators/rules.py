@@ -144,8 +144,10 @@ def loan_update_rules(lib: Library) -> DataFrame:
     )
     accepted = reason.isNull()
     priced = late_fine(F.col("new.return_date"), F.col("new.due_date"), RETURN_RATE)
-    fine = F.when(r, priced).otherwise(fine1).cast(MONEY)
-    returned = F.when(r & F.col("old.return_date").isNull(), F.col("change_day")).otherwise(F.col("new.return_date"))
+    readable = F.col("old_ok") & F.col("new_ok")
+    fine = F.when(readable, F.when(r, priced).otherwise(fine1)).cast(MONEY)
+    returned = F.when(readable, F.when(r & F.col("old.return_date").isNull(), F.col("change_day")).otherwise(
+        F.col("new.return_date")))
     return ch.select(
         "seq",
         F.col("row_key").alias("loan_id"),
@@ -159,9 +161,11 @@ def loan_update_rules(lib: Library) -> DataFrame:
 
 def _corrected_update(ch: DataFrame) -> DataFrame:
     r = sets("return_date")
-    returned = F.when(r & F.col("old.return_date").isNull(), F.col("change_day")).otherwise(F.col("new.return_date"))
+    readable = F.col("old_ok") & F.col("new_ok")
+    returned = F.when(readable, F.when(r & F.col("old.return_date").isNull(), F.col("change_day")).otherwise(
+        F.col("new.return_date")))
     priced = F.when(r, late_fine(returned, F.col("new.due_date"), RETURN_RATE)).otherwise(F.col("new.fine").cast(MONEY))
-    fine = _surcharge(priced.cast(MONEY), returned)
+    fine = F.when(readable, _surcharge(priced.cast(MONEY), returned))
     reason = F.when(~(F.col("old_ok") & F.col("new_ok")), F.lit("bad_image")).otherwise(
         _first_reason((fine > F.lit(FINE_LIMIT), "fine_limit"))
     )
