@@ -26,7 +26,7 @@ from ..functions.exprs import (
     weighted_mean,
     date_lit,
 )
-from ..functions.sqltext import AS_OF_SQL, OVERDUE_SQL, mean_cents, mean_int, pct, half_up
+from ..functions.sqltext import AS_OF_SQL, OVERDUE_SQL, mean_cents, mean_int, pct
 from ..sources.tables import Library
 
 

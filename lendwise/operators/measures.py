@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.exprs import date_lit, exact_mean, percent, price_decimal, weighted_mean
-from ..functions.sqltext import AS_OF_SQL, half_up, mean_int, mean_price, pct
+from ..functions.exprs import date_lit, percent, price_decimal, weighted_mean
+from ..functions.sqltext import AS_OF_SQL, mean_int, mean_price, pct
 from ..sources.tables import Library
 from . import dashboard
 from .ordering import ordered_index

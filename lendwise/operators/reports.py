@@ -33,10 +33,8 @@ from ..functions.exprs import (
     is_open,
     is_overdue,
     months_back,
-    percent,
     positive_part_or_one,
     price_decimal,
-    weighted_mean,
 )
 from ..functions.sqltext import AS_OF_SQL, OVERDUE_SQL, half_up, mean_int, mean_price
 from ..sources.tables import Library
