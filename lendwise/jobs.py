@@ -10,7 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import dashboard, desk, feed, measures, reports, rules
+from .operators import dashboard, desk, feed, maintenance, measures, reports, rules
 from .plans import export, quality
 from .session import scratch_path
 from .sources.tables import Library
@@ -560,3 +560,8 @@ def stream_refresh(spark: SparkSession, root: str, out: str | None = None, check
 def process_desk_day(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One outcome per counter request of the day, all kinds together."""
     return desk.process_desk_day(Library.read(spark, root), as_of).outcomes
+
+
+def list_with_total(spark: SparkSession, root: str) -> DataFrame:
+    """Every member with the number of members beside it."""
+    return maintenance.list_with_total(Library.read(spark, root).members, "total_members")

@@ -328,3 +328,48 @@ def member_log_rows(lib: Library) -> DataFrame:
     )
     deleted = judged.where((F.col("op") == "DELETE") & F.col("accepted")).select(F.col("row_key").alias("member_id"))
     return rows.join(deleted, "member_id", "left_anti")
+
+
+# ---------------------------------------------------------------------------------------------
+# Optional checks, outside the default rule sets
+
+
+def _judged(ch: DataFrame, reason: Column, key: str) -> DataFrame:
+    return ch.select("seq", F.col("row_key").alias(key), reason.isNull().alias("accepted"), reason.alias("reason"))
+
+
+def freeze_join_date(lib: Library) -> DataFrame:
+    """Roster updates that change a known join date are refused (to or from NULL passes)."""
+    ch = _member_changes(lib, "UPDATE").where(F.col("old_ok") & F.col("new_ok"))
+    return _judged(ch, _first_reason((F.col("old.join_date") != F.col("new.join_date"), "join_date_frozen")), "member_id")
+
+
+def protect_new_member(lib: Library, days: int = 30) -> DataFrame:
+    """Deletes of members who joined within ``days`` days of the commit day are refused."""
+    ch = _member_changes(lib, "DELETE").where(F.col("old_ok"))
+    recent = F.col("old.join_date") > F.date_sub(F.col("change_day"), days)
+    return _judged(ch, _first_reason((recent, "new_member")), "member_id")
+
+
+def freeze_loan_date(lib: Library) -> DataFrame:
+    """Loan updates that change a known loan date are refused (to or from NULL passes)."""
+    ch = _update_frame(lib).where(F.col("old_ok") & F.col("new_ok"))
+    return _judged(ch, _first_reason((F.col("old.loan_date") != F.col("new.loan_date"), "loan_date_frozen")), "loan_id")
+
+
+def freeze_returned_loan(lib: Library) -> DataFrame:
+    """Updates assigning the due or loan date of a loan already returned are refused."""
+    ch = _update_frame(lib).where(F.col("old_ok") & F.col("new_ok"))
+    touches = F.arrays_overlap(F.col("set_cols"), F.array(F.lit("due_date"), F.lit("loan_date")))
+    return _judged(ch, _first_reason((touches & F.col("old.return_date").isNotNull(), "returned_loan")), "loan_id")
+
+
+def remaining_days(lib: Library) -> DataFrame:
+    """For updates assigning a return date: days from the commit day to the due date."""
+    ch = _update_frame(lib).where(sets("return_date") & F.col("new_ok"))
+    return ch.select(
+        "seq",
+        F.col("row_key").alias("loan_id"),
+        F.when(F.col("new.return_date").isNotNull(), F.datediff(F.col("new.due_date"), F.col("change_day")))
+        .alias("remaining_days"),
+    )
