@@ -4,20 +4,22 @@ A merge is the state after applying a key's changes in ``seq`` order. For the lo
 upsert and delete) that is the last valid change of each key, found with one partial aggregation
 (``max`` over a struct led by ``seq``) and a full outer join to the table; no per-key sort. The
 roster merge has insert-if-absent and update-if-present rules, so whether a change takes effect
-depends on the last insert or delete before it; that is a per-key window over the key's changes.
+depends on the last insert or delete before it; that is a distributed "last value before" scan
+(``ordering.last_before``), which splits a key with many changes over many tasks.
 Either way the result is idempotent: merging the same feed again, or a prefix then the rest,
 gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.schemas import BOOK_LOANS, MEMBER_IMAGE
 from ..functions.exprs import full_name
 from ..sources.changes import changes_for, sets, with_images
 from ..sources.tables import Library
+from .ordering import last_before
 
 LOAN_COLUMNS = [f.name for f in BOOK_LOANS.fields]
 MEMBER_COLUMNS = [f.name for f in MEMBER_IMAGE.fields]
@@ -74,7 +76,7 @@ def merge_members(lib: Library) -> tuple[DataFrame, DataFrame]:
 
     INSERT adds the image if the key is absent, UPDATE replaces a present row, DELETE removes a
     present row. Presence before a change is given by the last INSERT (present) or DELETE
-    (absent) among the key's earlier changes, else by the roster; a per-key ``last`` window.
+    (absent) among the key's earlier changes, else by the roster.
     """
     ch = with_images(changes_for(lib.row_changes, "members"), "members")
     ok = _image_ok(F.col("op"))
@@ -82,8 +84,9 @@ def merge_members(lib: Library) -> tuple[DataFrame, DataFrame]:
     before = roster(lib)
     exists = before.select(F.col("member_id").alias("row_key"), F.lit(True).alias("_in_roster"))
     valid = ch.where(ok).join(exists, "row_key", "left")
-    w = Window.partitionBy("row_key").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    last_id = F.last(F.when(F.col("op").isin("INSERT", "DELETE"), F.col("op")), ignorenulls=True).over(w)
+    valid = valid.withColumn("_id_op", F.when(F.col("op").isin("INSERT", "DELETE"), F.col("op")))
+    valid = last_before(valid, "_id_op", "seq", keys=["row_key"], name="_last_id")
+    last_id = F.col("_last_id")
     present = F.when(last_id.isNull(), F.coalesce(F.col("_in_roster"), F.lit(False))).otherwise(last_id == "INSERT")
     judged = valid.withColumn("_present", present)
     effective = ((F.col("op") == "INSERT") & ~F.col("_present")) | ((F.col("op") == "UPDATE") & F.col("_present"))

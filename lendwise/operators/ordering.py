@@ -99,3 +99,30 @@ def running_sum(
         F.coalesce(local_v, F.lit(0)) + F.coalesce(off, F.lit(0))
     )
     return out.withColumn(name, total).drop(_PART, _LOCAL, _OFFSET)
+
+
+def last_before(
+    df: DataFrame,
+    value: str,
+    order: str,
+    keys: Sequence[str] = (),
+    name: str = "last_before",
+    parts: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` on an earlier row of the key group (by ``order``).
+
+    ``order`` is one column, ascending and unique within a key. NULL on the group's first rows.
+    Each range slice takes its own last value before each row; the slices' last values are then
+    carried forward per key over the (few) slices, so no task holds a whole group.
+    """
+    ranked_order = [F.col(order).asc()]
+    ranged = _ranged(df, keys, ranked_order, parts)
+    before = Window.partitionBy(*keys, _PART).orderBy(*ranked_order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn(_LOCAL, F.last(value, ignorenulls=True).over(before))
+    slice_last = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
+
+    def combine(slice_value: Column, prior: Window) -> Column:
+        return F.last(slice_value, ignorenulls=True).over(prior)
+
+    out = _attach_offsets(ranged, local, keys, slice_last, combine)
+    return out.withColumn(name, F.coalesce(F.col(_LOCAL), F.col(_OFFSET))).drop(_PART, _LOCAL, _OFFSET)
