@@ -565,3 +565,13 @@ def process_desk_day(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
 def list_with_total(spark: SparkSession, root: str) -> DataFrame:
     """Every member with the number of members beside it."""
     return maintenance.list_with_total(Library.read(spark, root).members, "total_members")
+
+
+def loan_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Every day of the loan history with calendar labels and its loans."""
+    return reports.loan_calendar(Library.read(spark, root))
+
+
+def borrowing_band(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's loan count banded Low, Medium or High."""
+    return reports.borrowing_band(Library.read(spark, root))

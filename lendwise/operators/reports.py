@@ -823,3 +823,60 @@ SELECT p.member_id, count(l.loan_id) AS n, count(l.loan_id) > 0 AS found
 FROM (SELECT DISTINCT member_id FROM desk_requests WHERE member_id IS NOT NULL) p
 LEFT JOIN book_loans l ON l.member_id = p.member_id GROUP BY p.member_id
 """
+
+
+# ---------------------------------------------------------------------------------------------
+# Calendar and bands
+
+
+def loan_calendar(lib: Library) -> DataFrame:
+    """One row per day from the first to the last loan date, with calendar labels and the day's
+    loans (0 on days without any).
+
+    The span comes from the loans themselves; the calendar is built with ``sequence`` per year
+    (``sources.tables.calendar``), so it holds one row per day however many loans there are.
+    """
+    from ..sources.tables import calendar_between
+
+    per_day = lib.book_loans.where(F.col("loan_date").isNotNull()).groupBy(F.col("loan_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("loans")
+    )
+    span = lib.book_loans.agg(F.min("loan_date").alias("lo"), F.max("loan_date").alias("hi"))
+    days = calendar_between(span, "lo", "hi")
+    return days.join(per_day, "date", "left").select(
+        "date", "year", "month", "day", "month_name", "week_num", "week_name",
+        F.coalesce(F.col("loans"), F.lit(0)).cast("long").alias("loans"),
+    )
+
+
+LOAN_CALENDAR_SQL = """
+WITH s AS (SELECT min(loan_date) AS lo, max(loan_date) AS hi FROM book_loans),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM s),
+l AS (SELECT loan_date, count(*) AS n FROM book_loans WHERE loan_date IS NOT NULL GROUP BY 1)
+SELECT d.date, CAST(year(d.date) AS INTEGER) AS year, CAST(month(d.date) AS INTEGER) AS month,
+       CAST(day(d.date) AS INTEGER) AS day, rpad(strftime(d.date, '%B'), 9, ' ') AS month_name,
+       CAST(dayofweek(d.date) AS INTEGER) AS week_num, strftime(d.date, '%A') AS week_name,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS loans
+FROM d LEFT JOIN l ON l.loan_date = d.date
+"""
+
+
+def borrowing_band(lib: Library, high_max: int | None = None) -> DataFrame:
+    """Each existing member's loan count with its band: Low (1-4), Medium (5-7), High (8 and up,
+    or 8 to ``high_max``); NULL outside the bands (no loans, or above ``high_max``)."""
+    counts = lib.book_loans.groupBy("member_id").agg(F.count(F.lit(1)).alias("total_loans"))
+    n = F.coalesce(F.col("total_loans"), F.lit(0))
+    high = (n >= 8) if high_max is None else n.between(8, high_max)
+    band = F.when(n.between(1, 4), "Low").when(n.between(5, 7), "Medium").when(high, "High")
+    return _names(lib).join(counts, "member_id", "left").select(
+        "member_id", "first_name", "last_name", n.cast("long").alias("total_loans"), band.alias("band")
+    )
+
+
+BORROWING_BAND_SQL = """
+WITH c AS (SELECT member_id, count(*) AS n FROM book_loans GROUP BY member_id)
+SELECT m.member_id, m.first_name, m.last_name, CAST(coalesce(c.n, 0) AS BIGINT) AS total_loans,
+       CASE WHEN coalesce(c.n, 0) BETWEEN 1 AND 4 THEN 'Low' WHEN coalesce(c.n, 0) BETWEEN 5 AND 7 THEN 'Medium'
+            WHEN coalesce(c.n, 0) >= 8 THEN 'High' END AS band
+FROM members m LEFT JOIN c ON c.member_id = m.member_id
+"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,11 +84,13 @@ def load_library_extracts(spark: SparkSession, root: str, out: str) -> DataFrame
     run = f"{out.rstrip('/')}/load-{uuid.uuid4().hex[:12]}"
     summary = []
     for table in CORE_TABLES:
-        marked = annotate(lib, table)
+        # Both writes read the annotated rows; keep them on executors (spilling to disk) so the
+        # joins run once. A lost executor recomputes its blocks from the extract.
+        marked = annotate(lib, table).persist(StorageLevel.MEMORY_AND_DISK)
         q_path, c_path = f"{run}/quarantine/{table}", f"{run}/clean/{table}"
-        # Quarantine first: it is small, and the clean write then re-reads nothing it needs.
         marked.where(F.size(BROKEN) > 0).withColumnRenamed(BROKEN, "broken").write.mode("overwrite").parquet(q_path)
         marked.where(F.size(BROKEN) == 0).drop(BROKEN).write.mode("overwrite").parquet(c_path)
+        marked.unpersist()
         kept = spark.read.parquet(c_path).count()
         quarantined = spark.read.parquet(q_path).count()
         summary.append((table, kept + quarantined, kept, quarantined))

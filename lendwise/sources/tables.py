@@ -104,3 +104,26 @@ def calendar(spark: SparkSession, start, end) -> DataFrame:
         (F.dayofweek("date") - 1).alias("week_num"),
         F.date_format("date", "EEEE").alias("week_name"),
     )
+
+
+def calendar_between(bounds: DataFrame, lo: str, hi: str) -> DataFrame:
+    """``calendar`` for a span held in a one-row DataFrame (columns ``lo`` and ``hi``, dates).
+
+    The span is read from data rather than given as literals, so a report's calendar follows
+    its facts. Years are exploded first and days within each year, so no array holds the span.
+    """
+    years = bounds.where(F.col(lo).isNotNull()).select(
+        F.explode(F.sequence(F.year(lo), F.year(hi))).alias("y"), F.col(lo).alias("_lo"), F.col(hi).alias("_hi")
+    )
+    first = F.greatest(F.make_date(F.col("y"), F.lit(1), F.lit(1)), F.col("_lo"))
+    last = F.least(F.make_date(F.col("y"), F.lit(12), F.lit(31)), F.col("_hi"))
+    days = years.select(F.explode(F.sequence(first, last)).alias("date"))
+    return days.select(
+        "date",
+        F.year("date").alias("year"),
+        F.month("date").alias("month"),
+        F.dayofmonth("date").alias("day"),
+        F.rpad(F.date_format("date", "MMMM"), 9, " ").alias("month_name"),
+        (F.dayofweek("date") - 1).alias("week_num"),
+        F.date_format("date", "EEEE").alias("week_name"),
+    )
