@@ -575,3 +575,13 @@ def loan_calendar(spark: SparkSession, root: str) -> DataFrame:
 def borrowing_band(spark: SparkSession, root: str) -> DataFrame:
     """Each member's loan count banded Low, Medium or High."""
     return reports.borrowing_band(Library.read(spark, root))
+
+
+def return_and_promote_corrected(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Returns by (member, book), serving only a pair's first return of a loan open before the batch."""
+    return desk.return_and_promote(Library.read(spark, root), as_of, corrected=True).outcomes
+
+
+def return_and_restock_corrected(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Returns by loan id, serving only the first request for a loan open before the batch."""
+    return desk.return_and_restock(Library.read(spark, root), as_of, corrected=True).outcomes

@@ -38,8 +38,16 @@ def _dec(col: str, p: int = 10) -> F.Column:
 # Headline cards
 
 
-def kpi_cards(lib: Library, as_of) -> DataFrame:
-    """One row of headline figures: loans by state, revenue, copies, staff, salary, ratings."""
+#: How ``books.stock`` is read: copies the library owns (the reports' reading, the default) or
+#: copies on the shelf (the circulation operators' reading, where lending already lowered it).
+STOCK_OWNED, STOCK_SHELF = "owned", "shelf"
+
+
+def kpi_cards(lib: Library, as_of, stock_is: str = STOCK_OWNED) -> DataFrame:
+    """One row of headline figures: loans by state, revenue, copies, staff, salary, ratings.
+
+    With ``stock_is="shelf"`` the stock already excludes lent copies, so it is the available count.
+    """
     loans = lib.book_loans.agg(
         F.count(F.lit(1)).alias("total_loans"),
         F.count("return_date").alias("returned_loans"),
@@ -64,7 +72,8 @@ def kpi_cards(lib: Library, as_of) -> DataFrame:
         "overdue_loans",
         percent(F.col("overdue_loans"), F.col("total_loans")).alias("overdue_in_percent"),
         "total_revenue",
-        (F.col("total_books") - F.col("active_loans")).alias("available_copies"),
+        (F.col("total_books") - (F.col("active_loans") if stock_is == STOCK_OWNED else F.lit(0)))
+        .alias("available_copies"),
         "total_books",
         "total_staff",
         "avg_salary",
@@ -103,15 +112,16 @@ def _open_loans_per_book(lib: Library) -> DataFrame:
     )
 
 
-def _availability(books: DataFrame) -> tuple[F.Column, F.Column]:
-    available = (F.col("stock") - F.coalesce(F.col("active_loans"), F.lit(0))).cast("long")
+def _availability(books: DataFrame, stock_is: str = STOCK_OWNED) -> tuple[F.Column, F.Column]:
+    lent = F.coalesce(F.col("active_loans"), F.lit(0)) if stock_is == STOCK_OWNED else F.lit(0)
+    available = (F.col("stock") - lent).cast("long")
     risk = F.when(
         F.col("stock") > 0, percent(F.col("available_copies"), F.col("stock"))
     ).otherwise(F.lit(0).cast("decimal(10,2)"))
     return available, risk
 
 
-def stock_outs(lib: Library, corrected: bool = False) -> DataFrame:
+def stock_outs(lib: Library, corrected: bool = False, stock_is: str = STOCK_OWNED) -> DataFrame:
     """Books with no copy available, with open loans, pending reservations and next due date.
 
     As the dashboard computes it, ``active_reservations`` is the pending count times the open
@@ -125,9 +135,9 @@ def stock_outs(lib: Library, corrected: bool = False) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("pending"))
     )
     books = lib.books.select("book_id", "title", "stock").join(opened, "book_id", "left")
-    available, _ = _availability(books)
+    available, _ = _availability(books, stock_is)
     books = books.withColumn("available_copies", available).where(F.col("available_copies") <= 0)
-    _, risk = _availability(books)
+    _, risk = _availability(books, stock_is)
     books = books.join(pending, "book_id", "left")
     if corrected:
         reservations = F.coalesce(F.col("pending"), F.lit(0)).cast("long")
@@ -172,12 +182,12 @@ STOCK_OUTS_SQL = _stock_outs_sql(False)
 STOCK_OUTS_CORRECTED_SQL = _stock_outs_sql(True)
 
 
-def book_availability(lib: Library) -> DataFrame:
+def book_availability(lib: Library, stock_is: str = STOCK_OWNED) -> DataFrame:
     """Every book with author, genre, copies available and percent available."""
     books = lib.books.join(_open_loans_per_book(lib).drop("next_available_date"), "book_id", "left")
-    available, _ = _availability(books)
+    available, _ = _availability(books, stock_is)
     books = books.withColumn("available_copies", available)
-    _, risk = _availability(books)
+    _, risk = _availability(books, stock_is)
     books = books.withColumn("stock_out_risk_percentage", risk)
     authors = lib.authors.select("author_id", "author_name")
     genres = F.broadcast(lib.genres.select("genre_id", "genre_name"))

@@ -163,13 +163,24 @@ def _return_fine(fine: Column, due: Column, as_of, rate) -> Column:
     return F.when(due > d, fine).otherwise(fine_for_days(F.datediff(d, due), rate)).cast("decimal(7,2)")
 
 
-def return_and_promote(lib: Library, as_of, rate: int = 5) -> DeskResult:
+def return_and_promote(lib: Library, as_of, rate: int = 5, corrected: bool = False) -> DeskResult:
     """Serve (member, book) returns: close the pair's open loans, promote the next reserver or restock.
 
+    As written, every request promotes or restocks, even when its pair holds no open loan, and
+    the promoted member's reservations of the book all become 'Completed'. ``corrected=True``
+    serves only a pair's first return and only when the pair held an open loan before the batch
+    (a promoted member returns in a later batch), and completes only pending reservations.
     Reservations with no member cannot be lent to and are left out of the queue.
     """
     req = _requests(lib, "return").select("seq", "member_id", "book_id")
-    by_book = req.where(F.col("book_id").isNotNull())
+    first_of_pair = req.groupBy("member_id", "book_id").agg(F.min("seq").alias("seq"))
+    base_open = lib.book_loans.where(F.col("return_date").isNull())
+    base_counts = base_open.groupBy("member_id", "book_id").agg(F.count(F.lit(1)).alias("n_base"))
+    serving = req
+    if corrected:
+        effective = first_of_pair.join(base_counts, ["member_id", "book_id"], "left_semi")
+        serving = req.join(effective.select("seq"), "seq", "left_semi")
+    by_book = serving.where(F.col("book_id").isNotNull())
     nth = ordered_index(by_book, [F.col("seq").asc()], keys=["book_id"], name="i")
     pending = lib.reservations.where((F.col("status") == "Pending") & F.col("member_id").isNotNull())
     queue = pending.groupBy("book_id", "member_id").agg(
@@ -193,13 +204,12 @@ def return_and_promote(lib: Library, as_of, rate: int = 5) -> DeskResult:
 
     # Closing: the first request of a pair closes the pair's open loans from before the batch;
     # a promoted member's new loan is closed by that pair's first request after the promotion.
-    first_of_pair = req.groupBy("member_id", "book_id").agg(F.min("seq").alias("seq"))
-    base_open = lib.book_loans.where(F.col("return_date").isNull())
-    base_counts = base_open.groupBy("member_id", "book_id").agg(F.count(F.lit(1)).alias("n_base"))
     given = promos.where(F.col("new_loan_id").isNotNull()).select(
         F.col("promoted_member_id").alias("member_id"), "book_id", F.col("seq").alias("promo_seq"), "new_loan_id"
     )
     later = req.alias("r").join(given.alias("g"), ["member_id", "book_id"]).where(F.col("r.seq") > F.col("g.promo_seq"))
+    if corrected:
+        later = later.where(F.lit(False))
     closes_new = later.groupBy("new_loan_id").agg(F.min("seq").alias("seq"))
     per_req_new = closes_new.groupBy("seq").agg(F.count(F.lit(1)).alias("n_new"))
     closed = (
@@ -232,7 +242,8 @@ def return_and_promote(lib: Library, as_of, rate: int = 5) -> DeskResult:
 
     completed = given.select("member_id", "book_id").distinct().withColumn("_done", F.lit(True))
     res = lib.reservations.join(completed, ["member_id", "book_id"], "left")
-    res = _conform(res.withColumn("status", F.when(F.col("_done"), F.lit("Completed")).otherwise(F.col("status"))), RESERVATIONS)
+    done = F.col("_done") & (F.col("status") == "Pending") if corrected else F.col("_done")
+    res = _conform(res.withColumn("status", F.when(done, F.lit("Completed")).otherwise(F.col("status"))), RESERVATIONS)
     restock = promos.where(F.col("promoted_member_id").isNull()).groupBy("book_id").agg(F.count(F.lit(1)).alias("d"))
     return DeskResult(
         outcomes.select("seq", "closed_loans", "promoted_member_id", "new_loan_id"),
@@ -271,21 +282,36 @@ def close_loans(lib: Library, rate: int = 5) -> DeskResult:
     return DeskResult(outcomes, {"book_loans": loans})
 
 
-def return_and_restock(lib: Library, as_of, rate: int = 10) -> DeskResult:
-    """Return loans by id on ``as_of`` and restock their book once per request, as written."""
+def return_and_restock(lib: Library, as_of, rate: int = 10, corrected: bool = False) -> DeskResult:
+    """Return loans by id on ``as_of`` and restock their book.
+
+    As written, every request for a known loan returns it and adds a copy, so a loan returned
+    twice adds stock twice. ``corrected=True`` serves only the first request for a loan that was
+    open before the batch; the others are 'already_returned' and change nothing.
+    """
     req = _requests(lib, "restock").select("seq", "loan_id")
-    loans = lib.book_loans.select("loan_id", "book_id", "due_date", F.lit(True).alias("_hit"))
+    loans = lib.book_loans.select(
+        "loan_id", "book_id", "due_date", F.lit(True).alias("_hit"), F.col("return_date").isNull().alias("_open")
+    )
     d = date_lit(as_of)
     fine = F.when(d > F.col("due_date"), fine_for_days(F.datediff(d, F.col("due_date")), rate)).otherwise(
         F.lit(ZERO)
     ).cast("decimal(7,2)")
     judged = req.join(loans, "loan_id", "left").withColumn("_hit", F.coalesce(F.col("_hit"), F.lit(False)))
+    if corrected:
+        first = judged.where(F.col("_hit") & F.col("_open")).groupBy("loan_id").agg(F.min("seq").alias("seq"))
+        judged = judged.join(first.select("seq", F.lit(True).alias("_served")), "seq", "left")
+        served = F.coalesce(F.col("_served"), F.lit(False))
+    else:
+        served = F.col("_hit")
+    judged = judged.withColumn("_served", served)
     outcomes = judged.select(
         "seq", "loan_id",
-        F.when(F.col("_hit"), "returned").otherwise("unknown").alias("outcome"),
-        F.when(F.col("_hit"), fine).alias("fine"),
+        F.when(F.col("_served"), "returned").when(F.col("_hit"), "already_returned").otherwise("unknown")
+        .alias("outcome"),
+        F.when(F.col("_served"), fine).alias("fine"),
     )
-    returned = judged.where(F.col("_hit"))
+    returned = judged.where(F.col("_served"))
     touched = returned.select("loan_id").distinct().withColumn("_ret", F.lit(True))
     new_loans = lib.book_loans.join(touched, "loan_id", "left")
     new_loans = _conform(

@@ -425,3 +425,47 @@ def reject_duplicate_reservation(root: str) -> dict:
             pending.add((m, b))
         out[c["seq"]] = ok
     return out
+
+
+def return_and_promote_corrected(root: str) -> dict:
+    open_pairs = {}
+    for r in rows(root, "book_loans"):
+        if r["return_date"] is None and r["member_id"] is not None and r["book_id"] is not None:
+            key = (r["member_id"], r["book_id"])
+            open_pairs[key] = open_pairs.get(key, 0) + 1
+    res = [dict(r) for r in rows(root, "reservations")]
+    served, out = set(), {}
+    for q in requests(root, "return"):
+        key = (q["member_id"], q["book_id"])
+        if key in served or key not in open_pairs:
+            out[q["seq"]] = (0, None)
+            continue
+        served.add(key)
+        closed = open_pairs[key]
+        queue = sorted(
+            (r for r in res if r["book_id"] == q["book_id"] and r["status"] == "Pending" and r["member_id"] is not None),
+            key=lambda r: (r["reservation_date"] is None, r["reservation_date"] or AS_OF, r["reservation_id"]),
+        )
+        promoted = None
+        if queue:
+            promoted = queue[0]["member_id"]
+            for r in res:
+                if r["member_id"] == promoted and r["book_id"] == q["book_id"] and r["status"] == "Pending":
+                    r["status"] = "Completed"
+        out[q["seq"]] = (closed, promoted)
+    return out
+
+
+def return_and_restock_corrected(root: str) -> dict:
+    loans = {r["loan_id"]: dict(r) for r in rows(root, "book_loans")}
+    out = {}
+    for q in requests(root, "restock"):
+        ln = loans.get(q["loan_id"])
+        if ln is None:
+            out[q["seq"]] = ("unknown", None)
+        elif ln["return_date"] is None:
+            ln["return_date"] = AS_OF
+            out[q["seq"]] = ("returned", _price(AS_OF, ln["due_date"], Decimal("10.00")))
+        else:
+            out[q["seq"]] = ("already_returned", None)
+    return out

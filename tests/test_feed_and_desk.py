@@ -183,3 +183,19 @@ def test_process_desk_day_gives_one_outcome_per_request(spark, tables_dir):
     rows = jobs.process_desk_day(spark, tables_dir).collect()
     seqs = [r.seq for r in rows]
     assert len(seqs) == len(set(seqs)) == len(oracle.rows(tables_dir, "desk_requests"))
+
+
+def test_corrected_returns(spark, tables_dir):
+    got = {r.seq: (r.closed_loans, r.promoted_member_id)
+           for r in jobs.return_and_promote_corrected(spark, tables_dir).collect()}
+    assert got == oracle.return_and_promote_corrected(tables_dir)
+    got = {r.seq: (r.outcome, _dec(r.fine)) for r in jobs.return_and_restock_corrected(spark, tables_dir).collect()}
+    assert got == oracle.return_and_restock_corrected(tables_dir)
+
+
+def test_shelf_stock_reading(spark, tables_dir):
+    from lendwise.operators import dashboard
+
+    lib = Library.read(spark, tables_dir)
+    shelf = {r.book_id: r.available_copies for r in dashboard.book_availability(lib, stock_is="shelf").collect()}
+    assert shelf == {r["book_id"]: r["stock"] for r in oracle.rows(tables_dir, "books")}

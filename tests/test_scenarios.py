@@ -105,6 +105,8 @@ def test_random_counter_days(spark, seed):
     assert {r.seq: r.outcome for r in jobs.borrow_books(spark, root).collect()} == oracle.borrow_books(root)
     got = {r.seq: (r.closed_loans, r.promoted_member_id) for r in jobs.return_and_promote(spark, root).collect()}
     assert got == oracle.return_and_promote(root)
+    got = {r.seq: (r.closed_loans, r.promoted_member_id) for r in jobs.return_and_promote_corrected(spark, root).collect()}
+    assert got == oracle.return_and_promote_corrected(root)
     assert {r.seq: r.outcome for r in jobs.issue_loans(spark, root).collect()} == oracle.issue_loans(root)
     got = {r.member_id: (r.payments, r.new_expiry_date) for r in jobs.record_payments(spark, root).collect()}
     assert got == oracle.record_payments(root)
