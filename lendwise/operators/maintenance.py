@@ -86,6 +86,32 @@ def truncate(df: DataFrame) -> DataFrame:
     return df.where(F.lit(False))
 
 
+def assign_ids(rows: DataFrame, key: str, order: Sequence[Column], existing: DataFrame | None = None,
+               start: int | None = None) -> DataFrame:
+    """Give ``rows`` surrogate keys ``key`` in ``order``: 1, 2, ... after ``start``, or after the
+    largest key of ``existing`` when ``start`` is None (0 for an empty table).
+
+    ``order`` must be total (end it with a unique column). Numbering is distributed
+    (``ordering.ordered_index``), so no task holds all new rows.
+    """
+    from .ordering import ordered_index
+
+    numbered = ordered_index(rows, list(order), name="_n")
+    if start is not None:
+        base = F.lit(int(start))
+        return numbered.withColumn(key, (base + F.col("_n")).cast("long")).drop("_n")
+    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_base"))
+    return numbered.crossJoin(top).withColumn(key, (F.col("_base") + F.col("_n")).cast("long")).drop("_n", "_base")
+
+
+def evolve(df: DataFrame, add: Mapping[str, str] | None = None, drop: Sequence[str] = ()) -> DataFrame:
+    """Add nullable columns (name -> SQL type) and drop columns, leaving the rows as they are."""
+    out = df.drop(*drop)
+    for name, sql_type in (add or {}).items():
+        out = out.withColumn(name, F.lit(None).cast(sql_type))
+    return out
+
+
 def list_with_total(df: DataFrame, name: str = "total") -> DataFrame:
     """Every row with the table's row count beside it (a one-row aggregate cross-joined)."""
     return df.crossJoin(df.agg(F.count(F.lit(1)).alias(name)))

@@ -73,3 +73,14 @@ def test_register_views(spark, tables_dir):
     assert spark.sql("SELECT total_loans FROM t_kpi_cards").count() == 1
     drop_views(spark, names)
     assert not spark.catalog.tableExists("t_kpi_cards")
+
+
+def test_assign_ids_and_evolve(spark):
+    base = spark.createDataFrame([(5, "a", 1)], SCHEMA)
+    new = spark.createDataFrame([(None, "z", 3), (None, "y", 1), (None, "x", 2)], SCHEMA)
+    got = maintenance.assign_ids(new.drop("id"), "id", [maintenance.F.col("n").asc()], existing=base)
+    assert sorted((r.n, r.id) for r in got.collect()) == [(1, 6), (2, 7), (3, 8)]
+    again = maintenance.assign_ids(new.drop("id"), "id", [maintenance.F.col("name").asc()], start=100)
+    assert sorted((r.name, r.id) for r in again.collect()) == [("x", 101), ("y", 102), ("z", 103)]
+    evolved = maintenance.evolve(base, add={"note": "string"}, drop=["n"])
+    assert evolved.columns == ["id", "name", "note"] and evolved.collect()[0].note is None
