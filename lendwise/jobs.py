@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import dashboard, desk, feed, maintenance, measures, reports, rules
-from .plans import export, quality
+from .plans import apply, export, quality
 from .session import scratch_path
 from .sources.tables import Library
 from .streaming import feed_stream
@@ -374,14 +374,14 @@ def nationality_stats(spark: SparkSession, root: str) -> DataFrame:
 # Change feed
 
 
-def merge_loan_changes(spark: SparkSession, root: str) -> DataFrame:
-    """The loan table after applying the loan change feed."""
-    return feed.merge_loan_changes(Library.read(spark, root))
+def merge_loan_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the loan change feed; publishes the merged table and quarantine under ``out``."""
+    return apply.apply_loan_feed(Library.read(spark, root), out or scratch_path(spark, "loan-merge"))
 
 
-def merge_member_changes(spark: SparkSession, root: str) -> DataFrame:
-    """The member roster after applying the member change feed."""
-    return feed.merge_member_changes(Library.read(spark, root))
+def merge_member_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the roster changes; publishes the roster and the misses under ``out``."""
+    return apply.apply_member_feed(Library.read(spark, root), out or scratch_path(spark, "roster-merge"))
 
 
 def diff_loan_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -389,113 +389,153 @@ def diff_loan_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return feed.diff_merged_loans(Library.read(spark, root))
 
 
-def audit_loan_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Audit rows for every loan change."""
-    return feed.audit_loan_changes(Library.read(spark, root))
+def audit_loan_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Audit rows for every loan change. Appended to the ``audit_log`` under ``out``; returns this feed's rows."""
+    lib = Library.read(spark, root)
+    rows = feed.audit_loan_changes(lib)
+    apply.append_log(spark, f"{out or scratch_path(spark, 'logs')}/audit_log", rows)
+    return rows
 
 
-def log_reservation_status(spark: SparkSession, root: str) -> DataFrame:
-    """Reservation status change log."""
-    return feed.log_reservation_status(Library.read(spark, root))
+def log_reservation_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Reservation status change log. Appended to the ``reservation_status_log`` under ``out``; returns this feed's rows."""
+    lib = Library.read(spark, root)
+    rows = feed.log_reservation_status(lib)
+    apply.append_log(spark, f"{out or scratch_path(spark, 'logs')}/reservation_status_log", rows)
+    return rows
 
 
-def log_salary_change(spark: SparkSession, root: str) -> DataFrame:
-    """Staff salary update log."""
-    return feed.log_salary_change(Library.read(spark, root))
+def log_salary_change(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Staff salary update log. Appended to the ``salary_audit_log`` under ``out``; returns this feed's rows."""
+    lib = Library.read(spark, root)
+    rows = feed.log_salary_change(lib)
+    apply.append_log(spark, f"{out or scratch_path(spark, 'logs')}/salary_audit_log", rows)
+    return rows
 
 
-def log_due_date_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Loan due-date assignment log."""
-    return feed.log_due_date_changes(Library.read(spark, root))
+def log_due_date_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loan due-date assignment log. Appended to the ``due_date_log`` under ``out``; returns this feed's rows."""
+    lib = Library.read(spark, root)
+    rows = feed.log_due_date_changes(lib)
+    apply.append_log(spark, f"{out or scratch_path(spark, 'logs')}/due_date_log", rows)
+    return rows
 
 
-def apply_loan_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Loan changes through the loan rules in the database's firing order."""
-    return rules.apply_loan_rules(Library.read(spark, root))
+def apply_loan_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loan changes through the loan rules in the database's firing order. Writes the rule set's decisions and log rows under ``out``."""
+    lib = Library.read(spark, root)
+    apply.apply_loan_rule_set(lib, out or scratch_path(spark, 'loan-rules'), corrected=False)
+    return rules.apply_loan_rules(lib)
 
 
-def apply_loan_rules_corrected(spark: SparkSession, root: str) -> DataFrame:
-    """Loan changes through the loan rules in the corrected order."""
-    return rules.apply_loan_rules(Library.read(spark, root), corrected=True)
+def apply_loan_rules_corrected(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loan changes through the loan rules in the corrected order. Writes the rule set's decisions and log rows under ``out``."""
+    lib = Library.read(spark, root)
+    apply.apply_loan_rule_set(lib, out or scratch_path(spark, 'loan-rules'), corrected=True)
+    return rules.apply_loan_rules(lib, corrected=True)
 
 
-def apply_member_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Roster changes through the roster rules."""
-    return rules.apply_member_rules(Library.read(spark, root))
+def apply_member_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Roster changes through the roster rules. Writes the rule set's decisions and log rows under ``out``."""
+    lib = Library.read(spark, root)
+    apply.apply_member_rule_set(lib, out or scratch_path(spark, 'member-rules'))
+    return rules.apply_member_rules(lib)
 
 
-def validate_new_loans(spark: SparkSession, root: str) -> DataFrame:
-    """Loan inserts defaulted and checked in the corrected order."""
-    return rules.validate_new_loans(Library.read(spark, root))
+def validate_new_loans(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loan inserts defaulted and checked in the corrected order. Writes the rule set's decisions and log rows under ``out``."""
+    lib = Library.read(spark, root)
+    apply.apply_loan_rule_set(lib, out or scratch_path(spark, 'loan-rules'), corrected=True)
+    return rules.validate_new_loans(lib)
 
 
-def price_loan_returns(spark: SparkSession, root: str) -> DataFrame:
-    """Loan returns priced in the corrected order."""
-    return rules.price_loan_returns(Library.read(spark, root))
+def price_loan_returns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loan returns priced in the corrected order. Writes the rule set's decisions and log rows under ``out``."""
+    lib = Library.read(spark, root)
+    apply.apply_loan_rule_set(lib, out or scratch_path(spark, 'loan-rules'), corrected=True)
+    return rules.price_loan_returns(lib)
 
 
-def member_insert_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Roster inserts checked and defaulted."""
-    return rules.member_insert_rules(Library.read(spark, root))
+def member_insert_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Roster inserts checked and defaulted. Writes the rule set's decisions and log rows under ``out``."""
+    lib = Library.read(spark, root)
+    apply.apply_member_rule_set(lib, out or scratch_path(spark, 'member-rules'))
+    return rules.member_insert_rules(lib)
 
 
-def member_update_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Roster updates checked, renames stamped."""
-    return rules.member_update_rules(Library.read(spark, root))
+def member_update_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Roster updates checked, renames stamped. Writes the rule set's decisions and log rows under ``out``."""
+    lib = Library.read(spark, root)
+    apply.apply_member_rule_set(lib, out or scratch_path(spark, 'member-rules'))
+    return rules.member_update_rules(lib)
 
 
-def member_delete_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Roster deletes checked."""
-    return rules.member_delete_rules(Library.read(spark, root))
+def member_delete_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Roster deletes checked. Writes the rule set's decisions and log rows under ``out``."""
+    lib = Library.read(spark, root)
+    apply.apply_member_rule_set(lib, out or scratch_path(spark, 'member-rules'))
+    return rules.member_delete_rules(lib)
 
 
-def loan_insert_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Loan inserts in the database's firing order."""
-    return rules.loan_insert_rules(Library.read(spark, root))
+def loan_insert_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loan inserts in the database's firing order. Writes the rule set's decisions and log rows under ``out``."""
+    lib = Library.read(spark, root)
+    apply.apply_loan_rule_set(lib, out or scratch_path(spark, 'loan-rules'), corrected=False)
+    return rules.loan_insert_rules(lib)
 
 
-def loan_update_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Loan updates in the database's firing order."""
-    return rules.loan_update_rules(Library.read(spark, root))
+def loan_update_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loan updates in the database's firing order. Writes the rule set's decisions and log rows under ``out``."""
+    lib = Library.read(spark, root)
+    apply.apply_loan_rule_set(lib, out or scratch_path(spark, 'loan-rules'), corrected=False)
+    return rules.loan_update_rules(lib)
 
 
-def loan_delete_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Loan deletes checked."""
-    return rules.loan_delete_rules(Library.read(spark, root))
+def loan_delete_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loan deletes checked. Writes the rule set's decisions and log rows under ``out``."""
+    lib = Library.read(spark, root)
+    apply.apply_loan_rule_set(lib, out or scratch_path(spark, 'loan-rules'), corrected=False)
+    return rules.loan_delete_rules(lib)
 
 
 # ---------------------------------------------------------------------------------------------
 # Counter requests and feed admission checks
 
 
-def borrow_books(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Outcome of each borrow request."""
-    return desk.borrow_books(Library.read(spark, root), as_of).outcomes
+def borrow_books(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Outcome of each borrow request. Publishes the outcomes and new tables under ``out``."""
+    lib = Library.read(spark, root)
+    return apply.write_desk_result(lib, desk.borrow_books(lib, as_of), out or scratch_path(spark, "borrow-books"))
 
 
-def return_and_promote(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Outcome of each (member, book) return request."""
-    return desk.return_and_promote(Library.read(spark, root), as_of).outcomes
+def return_and_promote(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Outcome of each (member, book) return request. Publishes the outcomes and new tables under ``out``."""
+    lib = Library.read(spark, root)
+    return apply.write_desk_result(lib, desk.return_and_promote(lib, as_of), out or scratch_path(spark, "return-and-promote"))
 
 
-def issue_loans(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Outcome of each loan issue request."""
-    return desk.issue_loans(Library.read(spark, root), as_of).outcomes
+def issue_loans(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Outcome of each loan issue request. Publishes the outcomes and new tables under ``out``."""
+    lib = Library.read(spark, root)
+    return apply.write_desk_result(lib, desk.issue_loans(lib, as_of), out or scratch_path(spark, "issue-loans"))
 
 
-def close_loans(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of each close-by-loan-id request."""
-    return desk.close_loans(Library.read(spark, root)).outcomes
+def close_loans(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Outcome of each close-by-loan-id request. Publishes the outcomes and new loans under ``out``."""
+    lib = Library.read(spark, root)
+    return apply.write_desk_result(lib, desk.close_loans(lib), out or scratch_path(spark, "close-loans"))
 
 
-def return_and_restock(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Outcome of each return-and-restock request."""
-    return desk.return_and_restock(Library.read(spark, root), as_of).outcomes
+def return_and_restock(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Outcome of each return-and-restock request. Publishes the outcomes and new tables under ``out``."""
+    lib = Library.read(spark, root)
+    return apply.write_desk_result(lib, desk.return_and_restock(lib, as_of), out or scratch_path(spark, "return-and-restock"))
 
 
-def record_payments(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Accepted payments per member and the new expiry dates."""
-    return desk.record_payments(Library.read(spark, root), as_of).outcomes
+def record_payments(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Accepted payments per member and the new expiry dates. Publishes the outcomes and new tables under ``out``."""
+    lib = Library.read(spark, root)
+    return apply.write_desk_result(lib, desk.record_payments(lib, as_of), out or scratch_path(spark, "record-payments"))
 
 
 def limit_open_loans(spark: SparkSession, root: str) -> DataFrame:
@@ -557,9 +597,10 @@ def stream_refresh(spark: SparkSession, root: str, out: str | None = None, check
     return feed_stream.current_loans(spark, out)
 
 
-def process_desk_day(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One outcome per counter request of the day, all kinds together."""
-    return desk.process_desk_day(Library.read(spark, root), as_of).outcomes
+def process_desk_day(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """One outcome per counter request of the day, all kinds together. Publishes the outcomes and new tables under ``out``."""
+    lib = Library.read(spark, root)
+    return apply.write_desk_result(lib, desk.process_desk_day(lib, as_of), out or scratch_path(spark, "process-desk-day"))
 
 
 def list_with_total(spark: SparkSession, root: str) -> DataFrame:
@@ -577,11 +618,13 @@ def borrowing_band(spark: SparkSession, root: str) -> DataFrame:
     return reports.borrowing_band(Library.read(spark, root))
 
 
-def return_and_promote_corrected(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Returns by (member, book), serving only a pair's first return of a loan open before the batch."""
-    return desk.return_and_promote(Library.read(spark, root), as_of, corrected=True).outcomes
+def return_and_promote_corrected(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Returns by (member, book), serving only a pair's first return of a loan open before the batch. Publishes the outcomes and new tables under ``out``."""
+    lib = Library.read(spark, root)
+    return apply.write_desk_result(lib, desk.return_and_promote(lib, as_of, corrected=True), out or scratch_path(spark, "return-and-promote-corrected"))
 
 
-def return_and_restock_corrected(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Returns by loan id, serving only the first request for a loan open before the batch."""
-    return desk.return_and_restock(Library.read(spark, root), as_of, corrected=True).outcomes
+def return_and_restock_corrected(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Returns by loan id, serving only the first request for a loan open before the batch. Publishes the outcomes and new tables under ``out``."""
+    lib = Library.read(spark, root)
+    return apply.write_desk_result(lib, desk.return_and_restock(lib, as_of, corrected=True), out or scratch_path(spark, "return-and-restock-corrected"))

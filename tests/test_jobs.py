@@ -134,3 +134,32 @@ def test_refresh_stream_equals_batch_merge(spark, tables_dir):
     want = jobs.merge_loan_changes(spark, tables_dir)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert export.read_published(spark, f"{out}/dashboard", "kpi_cards").count() == 1
+
+
+def test_rule_logs_append_once_and_purge_deleted_members(spark, tables_dir):
+    from lendwise.plans import apply
+
+    out = _fresh("lendwise-apply-")
+    lib = Library.read(spark, tables_dir)
+    apply.apply_loan_rule_set(lib, out)
+    first = spark.read.parquet(f"{out}/practice_loans_log").count()
+    apply.apply_loan_rule_set(lib, out)
+    assert spark.read.parquet(f"{out}/practice_loans_log").count() == first
+    want = sum(len(v[6]) for v in oracle.loan_insert_rules(tables_dir).values())
+    want += sum(len(v[6]) for v in oracle.loan_update_rules(tables_dir).values())
+    want += sum(len(v[4]) for v in oracle.loan_delete_rules(tables_dir).values())
+    assert first == want
+
+    decisions = apply.apply_member_rule_set(lib, out)
+    log = spark.read.parquet(f"{current(spark, out + '/practice_members_log')}/log")
+    deleted = decisions.where("op = 'DELETE' AND accepted").groupBy("row_key").agg(F.max("seq").alias("d"))
+    left = log.join(deleted, log["member_id"] == deleted["row_key"]).where(F.col("seq") < F.col("d")).count()
+    assert left == 0
+
+
+def test_desk_results_are_published(spark, tables_dir):
+    out = _fresh("lendwise-desk-")
+    outcomes = jobs.borrow_books(spark, tables_dir, out=out)
+    run = current(spark, out)
+    assert outcomes.count() == len(oracle.requests(tables_dir, "borrow"))
+    assert spark.read.parquet(f"{run}/book_loans").count() >= len(oracle.rows(tables_dir, "book_loans"))
