@@ -34,6 +34,63 @@ def _dec(col: str, p: int = 10) -> F.Column:
     return F.col(col).cast(f"decimal({p},0)")
 
 
+# ---------------------------------------------------------------------------------------------
+# Loan aggregates shared by several datasets
+
+
+def _as_of_key(as_of) -> str:
+    return str(as_of.isoformat() if hasattr(as_of, "isoformat") else as_of)
+
+
+def book_loan_stats(lib: Library) -> DataFrame:
+    """Per book_id with loans: n_loans, n_open, next_due (earliest due date of its open loans),
+    fine_sum (NULL when every fine is NULL)."""
+
+    def build() -> DataFrame:
+        return lib.book_loans.groupBy("book_id").agg(
+            F.count(F.lit(1)).alias("n_loans"),
+            F.count_if(is_open()).alias("n_open"),
+            F.min(F.when(is_open(), F.col("due_date"))).alias("next_due"),
+            F.sum("fine").alias("fine_sum"),
+        )
+
+    return lib.derived("book_loan_stats", build)
+
+
+def loan_date_stats(lib: Library) -> DataFrame:
+    """Per (loan_date, due_date), NULLs as their own values: n, n_returned, n_open and n_late
+    (returned after the due date). Overdue at any ``as_of`` is ``n_late`` plus ``n_open`` of
+    the rows due before it, so the aggregate does not depend on the day. It holds one row per
+    loan day and loan period, a few thousand rows however many loans there are."""
+
+    def build() -> DataFrame:
+        return lib.book_loans.groupBy("loan_date", "due_date").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count("return_date").alias("n_returned"),
+            F.count_if(is_open()).alias("n_open"),
+            F.count_if(F.col("return_date") > F.col("due_date")).alias("n_late"),
+        )
+
+    return lib.derived("loan_date_stats", build)
+
+
+def _overdue_in(as_of) -> F.Column:
+    """Overdue loans of a ``loan_date_stats`` row at ``as_of``."""
+    due_passed = F.coalesce(F.col("due_date") < date_lit(as_of), F.lit(False))
+    return F.col("n_late") + F.when(due_passed, F.col("n_open")).otherwise(F.lit(0))
+
+
+def member_loan_stats(lib: Library, as_of) -> DataFrame:
+    """Per member_id (NULL a row of its own): n_loans and n_overdue at ``as_of``."""
+
+    def build() -> DataFrame:
+        return lib.book_loans.groupBy("member_id").agg(
+            F.count(F.lit(1)).alias("n_loans"), F.count_if(is_overdue(as_of)).alias("n_overdue")
+        )
+
+    return lib.derived(f"member_loan_stats@{_as_of_key(as_of)}", build)
+
+
 # ---------------------------------------------------------------------------------------------
 # Headline cards
 
@@ -48,11 +105,11 @@ def kpi_cards(lib: Library, as_of, stock_is: str = STOCK_OWNED) -> DataFrame:
 
     With ``stock_is="shelf"`` the stock already excludes lent copies, so it is the available count.
     """
-    loans = lib.book_loans.agg(
-        F.count(F.lit(1)).alias("total_loans"),
-        F.count("return_date").alias("returned_loans"),
-        F.count_if(is_open()).alias("active_loans"),
-        F.count_if(is_overdue(as_of)).alias("overdue_loans"),
+    loans = loan_date_stats(lib).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_loans"),
+        F.coalesce(F.sum("n_returned"), F.lit(0)).cast("long").alias("returned_loans"),
+        F.coalesce(F.sum("n_open"), F.lit(0)).cast("long").alias("active_loans"),
+        F.coalesce(F.sum(_overdue_in(as_of)), F.lit(0)).cast("long").alias("overdue_loans"),
     )
     revenue = lib.payments.agg(F.sum("amount").cast("decimal(20,2)").alias("total_revenue"))
     copies = lib.books.agg(F.sum("stock").cast("long").alias("total_books"))
@@ -105,10 +162,8 @@ FROM l, p, b, s, r
 
 
 def _open_loans_per_book(lib: Library) -> DataFrame:
-    return (
-        lib.book_loans.where(is_open())
-        .groupBy("book_id")
-        .agg(F.count(F.lit(1)).alias("active_loans"), F.min("due_date").alias("next_available_date"))
+    return book_loan_stats(lib).where(F.col("n_open") > 0).select(
+        "book_id", F.col("n_open").alias("active_loans"), F.col("next_due").alias("next_available_date")
     )
 
 
@@ -220,9 +275,7 @@ def member_activity(lib: Library, as_of, corrected: bool = False) -> DataFrame:
     member's payment count and the payment sum by the loan count (each at least 1);
     ``corrected=True`` reports the true totals.
     """
-    loans = lib.book_loans.groupBy("member_id").agg(
-        F.count(F.lit(1)).alias("n_loans"), F.count_if(is_overdue(as_of)).alias("n_overdue")
-    )
+    loans = member_loan_stats(lib, as_of)
     pays = lib.payments.groupBy("member_id").agg(
         F.count(F.lit(1)).alias("n_pay"), F.sum("amount").alias("pay_sum")
     )
@@ -319,7 +372,7 @@ SELECT count(*) AS members_count, membership_type FROM members GROUP BY membersh
 
 
 def _loans_per_book(lib: Library) -> DataFrame:
-    return lib.book_loans.groupBy("book_id").agg(F.count(F.lit(1)).alias("n_loans"))
+    return book_loan_stats(lib).select("book_id", "n_loans")
 
 
 def price_vs_loan(lib: Library) -> DataFrame:
@@ -443,9 +496,7 @@ def genre_rating_vs_fine(lib: Library) -> DataFrame:
     loans x reviews rows: a rating counts once per loan and a fine once per review (a missing
     side counting as one row). The weights are applied to per-book aggregates.
     """
-    loans = lib.book_loans.groupBy("book_id").agg(
-        F.count(F.lit(1)).alias("n_loans"), F.sum("fine").alias("fine_sum")
-    )
+    loans = book_loan_stats(lib).select("book_id", "n_loans", "fine_sum")
     per_book = (
         lib.books.select("book_id", "genre_id")
         .join(loans, "book_id", "left")
@@ -481,9 +532,9 @@ def loans_by_month(lib: Library) -> DataFrame:
     """Number of loans in each calendar month, labelled for the monthly trend chart."""
     month = F.trunc("loan_date", "month")
     return (
-        lib.book_loans.where(F.col("loan_date").isNotNull())
+        loan_date_stats(lib).where(F.col("loan_date").isNotNull())
         .groupBy(month.alias("m"))
-        .agg(F.count(F.lit(1)).alias("total_book_loans"))
+        .agg(F.sum("n").cast("long").alias("total_book_loans"))
         .select(
             "total_book_loans",
             F.date_format("m", "MMM").alias("by_month"),
@@ -511,8 +562,8 @@ LOAN_DATE_SLICER_SQL = "SELECT loan_date FROM book_loans"
 
 def overdue_by_year(lib: Library, as_of) -> DataFrame:
     """Overdue loans by the year the loan was made, years with none included."""
-    return lib.book_loans.groupBy(F.date_format("loan_date", "yyyy").alias("loan_year")).agg(
-        F.count_if(is_overdue(as_of)).alias("overdue_loans")
+    return loan_date_stats(lib).groupBy(F.date_format("loan_date", "yyyy").alias("loan_year")).agg(
+        F.sum(_overdue_in(as_of)).cast("long").alias("overdue_loans")
     )
 
 
@@ -525,9 +576,9 @@ FROM book_loans GROUP BY 1
 def loans_by_day(lib: Library) -> DataFrame:
     """Loans on each calendar day with weekday and month labels (the date itself not output)."""
     return (
-        lib.book_loans.where(F.col("loan_date").isNotNull())
+        loan_date_stats(lib).where(F.col("loan_date").isNotNull())
         .groupBy("loan_date")
-        .agg(F.count(F.lit(1)).alias("loans"))
+        .agg(F.sum("n").cast("long").alias("loans"))
         .select(
             "loans",
             F.date_format("loan_date", "EEE").alias("dow"),

@@ -59,10 +59,33 @@ def _write_all(spark: SparkSession, out: str, frames: dict[str, DataFrame], labe
     return spark.createDataFrame(counts, f"{label} string, row_count long")
 
 
+def share_loan_aggregates(lib: Library, folder: str, as_of) -> Library:
+    """Store the per-book, per-day and per-member loan aggregates under ``folder`` and make
+    ``lib`` read them from there, so the datasets built next scan the loan table only for the
+    aggregates (three passes) and the date slicer, instead of once per dataset."""
+    shared = {
+        "book_loan_stats": dashboard.book_loan_stats(lib),
+        "loan_date_stats": dashboard.loan_date_stats(lib),
+        f"member_loan_stats@{dashboard._as_of_key(as_of)}": dashboard.member_loan_stats(lib, as_of),
+    }
+    for i, (name, df) in enumerate(shared.items()):
+        path = f"{folder.rstrip('/')}/shared-{i}"
+        df.write.mode("overwrite").parquet(path)
+        lib.with_derived(name, lib.spark.read.parquet(path))
+    return lib
+
+
 def export_dashboard(lib: Library, out: str, as_of) -> DataFrame:
     """Write every dashboard dataset at ``as_of`` as one published run; (dataset, row_count)."""
-    frames = {name: build(lib, as_of) for name, build in DASHBOARD_DATASETS.items()}
-    return _write_all(lib.spark, out, frames, "dataset")
+    run = new_run(out)
+    shared = share_loan_aggregates(lib.replace(), f"{run}/_aggregates", as_of)
+    counts = []
+    for name, build in DASHBOARD_DATASETS.items():
+        path = f"{run}/{name}"
+        build(shared, as_of).write.mode("overwrite").parquet(path)
+        counts.append((name, lib.spark.read.parquet(path).count()))
+    publish(lib.spark, run)
+    return lib.spark.createDataFrame(counts, "dataset string, row_count long")
 
 
 def refresh_stored_reports(lib: Library, out: str) -> DataFrame:

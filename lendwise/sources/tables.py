@@ -8,7 +8,7 @@ swaps tables (``Library.replace``) to run the same report over updated data.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,26 @@ class Library:
         self.spark = spark
         self.root = root
         self._tables: dict[str, DataFrame] = dict(tables or {})
+        self._derived: dict[str, DataFrame] = {}
+
+    def derived(self, name: str, build) -> DataFrame:
+        """A per-key aggregate shared by several reports, built once per bundle.
+
+        ``build()`` gives the lazy plan; a job that runs many reports can first store the
+        aggregate (``with_derived``) so that each report reads the small stored table instead
+        of scanning the facts again.
+        """
+        if name not in self._derived:
+            self._derived[name] = build()
+        return self._derived[name]
+
+    def with_derived(self, name: str, df: DataFrame) -> "Library":
+        """Use ``df`` as the derived aggregate ``name`` from now on (e.g. a stored copy)."""
+        self._derived[name] = df
+        return self
+
+    def derived_names(self) -> list[str]:
+        return sorted(self._derived)
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Library":
@@ -69,17 +89,14 @@ class Library:
         return self.table(name)
 
     def replace(self, **tables: DataFrame) -> "Library":
-        """A new bundle with some tables swapped; the others are shared."""
-        merged = {n: self.table(n) for n in self._known()}
+        """A new bundle with some tables swapped; the others are shared (or still read lazily).
+
+        Derived aggregates are not carried over: they may depend on the swapped tables.
+        """
+        merged = dict(self._tables)
         merged.update(tables)
         return Library(self.spark, merged, root=self.root)
 
-    def _known(self) -> Iterable[str]:
-        names = set(self._tables)
-        if self.root is not None:
-            names |= set(ALL_TABLES)
-        return sorted(names)
-
 
 def calendar(spark: SparkSession, start, end) -> DataFrame:
     """One row per day from ``start`` to ``end``, both included.
