@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import dashboard, reports
 from ..sources.tables import Library
@@ -48,13 +49,17 @@ STORED_REPORTS: dict[str, Callable[[Library], DataFrame]] = {
 }
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` to ``path`` and return the rows written, counted by the write job itself
+    (``DataFrame.observe``), without reading the output back."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get["rows"])
+
+
 def _write_all(spark: SparkSession, out: str, frames: dict[str, DataFrame], label: str) -> DataFrame:
     run = new_run(out)
-    counts = []
-    for name, df in frames.items():
-        path = f"{run}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+    counts = [(name, write_counted(df, f"{run}/{name}")) for name, df in frames.items()]
     publish(spark, run)
     return spark.createDataFrame(counts, f"{label} string, row_count long")
 
@@ -79,11 +84,7 @@ def export_dashboard(lib: Library, out: str, as_of) -> DataFrame:
     """Write every dashboard dataset at ``as_of`` as one published run; (dataset, row_count)."""
     run = new_run(out)
     shared = share_loan_aggregates(lib.replace(), f"{run}/_aggregates", as_of)
-    counts = []
-    for name, build in DASHBOARD_DATASETS.items():
-        path = f"{run}/{name}"
-        build(shared, as_of).write.mode("overwrite").parquet(path)
-        counts.append((name, lib.spark.read.parquet(path).count()))
+    counts = [(name, write_counted(build(shared, as_of), f"{run}/{name}")) for name, build in DASHBOARD_DATASETS.items()]
     publish(lib.spark, run)
     return lib.spark.createDataFrame(counts, "dataset string, row_count long")
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.schemas import CORE_TABLES, FOREIGN_KEYS, LENGTH_LIMITS, PRIMARY_KEYS, RATING_RANGE
 from ..sources.tables import Library, read_table
+from .export import write_counted
 
 BROKEN = "_broken"
 
@@ -88,10 +89,8 @@ def load_library_extracts(spark: SparkSession, root: str, out: str) -> DataFrame
         # joins run once. A lost executor recomputes its blocks from the extract.
         marked = annotate(lib, table).persist(StorageLevel.MEMORY_AND_DISK)
         q_path, c_path = f"{run}/quarantine/{table}", f"{run}/clean/{table}"
-        marked.where(F.size(BROKEN) > 0).withColumnRenamed(BROKEN, "broken").write.mode("overwrite").parquet(q_path)
-        marked.where(F.size(BROKEN) == 0).drop(BROKEN).write.mode("overwrite").parquet(c_path)
+        quarantined = write_counted(marked.where(F.size(BROKEN) > 0).withColumnRenamed(BROKEN, "broken"), q_path)
+        kept = write_counted(marked.where(F.size(BROKEN) == 0).drop(BROKEN), c_path)
         marked.unpersist()
-        kept = spark.read.parquet(c_path).count()
-        quarantined = spark.read.parquet(q_path).count()
         summary.append((table, kept + quarantined, kept, quarantined))
     return spark.createDataFrame(summary, "table_name string, rows_read long, rows_kept long, rows_quarantined long")
