@@ -19,6 +19,34 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+def sizing(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings for a run over ``input_bytes`` of extracts on ``cores`` cores.
+
+    The initial shuffle partition count is the larger of ``input bytes / target`` (so a full
+    shuffle of the loan table lands near the target per partition) and three tasks per core;
+    adaptive execution then coalesces small partitions and splits skewed ones toward the same
+    target. Scans split files at the target size as well. For 100 TB on 8,000 cores this gives
+    about 400,000 shuffle partitions of about 256 MB.
+    """
+    by_size = -(-int(input_bytes) // int(target_partition_bytes))
+    partitions = max(by_size, 3 * int(cores), 1)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(min(target_partition_bytes, 64 << 20)),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+
+
+def input_size(spark: SparkSession, root: str) -> int:
+    """Bytes under ``root`` (the extract folder), from the file system's summary."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
 def configure(builder: SparkSession.Builder, extra: dict[str, str] | None = None) -> SparkSession.Builder:
     """Apply ``RECOMMENDED_CONF`` (and ``extra``) to a session builder."""
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():

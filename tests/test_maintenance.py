@@ -84,3 +84,12 @@ def test_assign_ids_and_evolve(spark):
     assert sorted((r.name, r.id) for r in again.collect()) == [("x", 101), ("y", 102), ("z", 103)]
     evolved = maintenance.evolve(base, add={"note": "string"}, drop=["n"])
     assert evolved.columns == ["id", "name", "note"] and evolved.collect()[0].note is None
+
+
+def test_sizing_scales_partitions_with_input(spark, tables_dir):
+    from lendwise.session import input_size, sizing
+
+    small = sizing(input_size(spark, tables_dir), cores=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    big = sizing(100 * 10**12, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == -(-100 * 10**12 // (256 << 20))
