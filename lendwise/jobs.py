@@ -442,32 +442,30 @@ def apply_member_rules(spark: SparkSession, root: str, out: str | None = None) -
     return rules.apply_member_rules(lib)
 
 
-def validate_new_loans(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Loan inserts defaulted and checked in the corrected order. Writes the rule set's decisions and log rows under ``out``."""
-    lib = Library.read(spark, root)
-    apply.apply_loan_rule_set(lib, out or scratch_path(spark, 'loan-rules'), corrected=True)
-    return rules.validate_new_loans(lib)
+def validate_new_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Loan inserts defaulted and checked in the corrected order."""
+    return rules.validate_new_loans(Library.read(spark, root))
 
 
-def price_loan_returns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Loan returns priced in the corrected order. Writes the rule set's decisions and log rows under ``out``."""
-    lib = Library.read(spark, root)
-    apply.apply_loan_rule_set(lib, out or scratch_path(spark, 'loan-rules'), corrected=True)
-    return rules.price_loan_returns(lib)
+def price_loan_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Loan returns priced in the corrected order."""
+    return rules.price_loan_returns(Library.read(spark, root))
 
 
 def member_insert_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Roster inserts checked and defaulted. Writes the rule set's decisions and log rows under ``out``."""
+    """Roster inserts checked and defaulted. Appends its log rows to the practice log under ``out``."""
     lib = Library.read(spark, root)
-    apply.apply_member_rule_set(lib, out or scratch_path(spark, 'member-rules'))
-    return rules.member_insert_rules(lib)
+    decisions = rules.member_insert_rules(lib)
+    apply.append_rule_logs(lib, decisions, out or scratch_path(spark, "practice-log"), "members")
+    return decisions
 
 
 def member_update_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Roster updates checked, renames stamped. Writes the rule set's decisions and log rows under ``out``."""
+    """Roster updates checked, renames stamped. Appends its log rows to the practice log under ``out``."""
     lib = Library.read(spark, root)
-    apply.apply_member_rule_set(lib, out or scratch_path(spark, 'member-rules'))
-    return rules.member_update_rules(lib)
+    decisions = rules.member_update_rules(lib)
+    apply.append_rule_logs(lib, decisions, out or scratch_path(spark, "practice-log"), "members")
+    return decisions
 
 
 def member_delete_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -478,24 +476,27 @@ def member_delete_rules(spark: SparkSession, root: str, out: str | None = None)
 
 
 def loan_insert_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Loan inserts in the database's firing order. Writes the rule set's decisions and log rows under ``out``."""
+    """Loan inserts in the database's firing order. Appends its log rows to the practice log under ``out``."""
     lib = Library.read(spark, root)
-    apply.apply_loan_rule_set(lib, out or scratch_path(spark, 'loan-rules'), corrected=False)
-    return rules.loan_insert_rules(lib)
+    decisions = rules.loan_insert_rules(lib)
+    apply.append_rule_logs(lib, decisions, out or scratch_path(spark, "practice-log"), "book_loans")
+    return decisions
 
 
 def loan_update_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Loan updates in the database's firing order. Writes the rule set's decisions and log rows under ``out``."""
+    """Loan updates in the database's firing order. Appends its log rows to the practice log under ``out``."""
     lib = Library.read(spark, root)
-    apply.apply_loan_rule_set(lib, out or scratch_path(spark, 'loan-rules'), corrected=False)
-    return rules.loan_update_rules(lib)
+    decisions = rules.loan_update_rules(lib)
+    apply.append_rule_logs(lib, decisions, out or scratch_path(spark, "practice-log"), "book_loans")
+    return decisions
 
 
 def loan_delete_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Loan deletes checked. Writes the rule set's decisions and log rows under ``out``."""
+    """Loan deletes checked. Appends its log rows to the practice log under ``out``."""
     lib = Library.read(spark, root)
-    apply.apply_loan_rule_set(lib, out or scratch_path(spark, 'loan-rules'), corrected=False)
-    return rules.loan_delete_rules(lib)
+    decisions = rules.loan_delete_rules(lib)
+    apply.append_rule_logs(lib, decisions, out or scratch_path(spark, "practice-log"), "book_loans")
+    return decisions
 
 
 # ---------------------------------------------------------------------------------------------

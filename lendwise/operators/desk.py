@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from ..functions.exprs import date_lit, fine_for_days, late_fine
 from ..functions.schemas import BOOK_LOANS, BOOKS, MEMBERS, PAYMENTS, RESERVATIONS
 from ..session import cut_lineage
-from ..sources.changes import changes_for, with_images
+from ..sources.changes import table_changes
 from ..sources.tables import Library
 from .ordering import ordered_index, running_sum
 
@@ -438,7 +438,7 @@ def limit_open_loans(lib: Library, max_open: int = 4) -> DataFrame:
     insert is tested against is ``max(b, min(b + c, max_open))``: inserts are admitted until the
     limit is reached and none after. ``c`` is a distributed prefix count per member.
     """
-    ch = with_images(changes_for(lib.row_changes, "book_loans"), "book_loans").where(F.col("op") == "INSERT")
+    ch = table_changes(lib, "book_loans").where(F.col("op") == "INSERT")
     ins = ch.select(
         "seq", F.col("new.member_id").alias("member_id"),
         F.when(F.col("new_ok") & F.col("new.return_date").isNull(), 1).otherwise(0).alias("_open"),
@@ -463,7 +463,7 @@ def reject_duplicate_reservation(lib: Library) -> DataFrame:
     A pair with a pending reservation before the feed rejects every insert; otherwise inserts are
     accepted up to and including the pair's first insert with status exactly 'Pending'.
     """
-    ch = with_images(changes_for(lib.row_changes, "reservations"), "reservations").where(F.col("op") == "INSERT")
+    ch = table_changes(lib, "reservations").where(F.col("op") == "INSERT")
     ins = ch.select(
         "seq", F.col("row_key").alias("reservation_id"), F.col("new.member_id").alias("member_id"),
         F.col("new.book_id").alias("book_id"), (F.col("new.status") == "Pending").alias("_pending"),

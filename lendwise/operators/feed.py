@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.schemas import BOOK_LOANS, MEMBER_IMAGE
 from ..functions.exprs import full_name
-from ..sources.changes import changes_for, sets, with_images
+from ..sources.changes import sets, table_changes
 from ..sources.tables import Library
 from .ordering import last_before
 
@@ -27,7 +27,7 @@ MEMBER_COLUMNS = [f.name for f in MEMBER_IMAGE.fields]
 
 def loan_changes(lib: Library) -> DataFrame:
     """Deduplicated loan changes with parsed images."""
-    return with_images(changes_for(lib.row_changes, "book_loans"), "book_loans")
+    return table_changes(lib, "book_loans")
 
 
 def _image_ok(op: F.Column) -> F.Column:
@@ -78,7 +78,7 @@ def merge_members(lib: Library) -> tuple[DataFrame, DataFrame]:
     present row. Presence before a change is given by the last INSERT (present) or DELETE
     (absent) among the key's earlier changes, else by the roster.
     """
-    ch = with_images(changes_for(lib.row_changes, "members"), "members")
+    ch = table_changes(lib, "members")
     ok = _image_ok(F.col("op"))
     bad = ch.where(~ok).select("seq", "op", "row_key", F.lit("bad_image").alias("reason"))
     before = roster(lib)
@@ -176,7 +176,7 @@ def audit_loan_changes(lib: Library) -> DataFrame:
 
 def log_reservation_status(lib: Library) -> DataFrame:
     """A log row for every reservation update whose status changed (exact text, NULL distinct)."""
-    ch = with_images(changes_for(lib.row_changes, "reservations"), "reservations")
+    ch = table_changes(lib, "reservations")
     ups = ch.where((F.col("op") == "UPDATE") & F.col("old_ok") & F.col("new_ok"))
     changed = ups.where(~F.col("old.status").eqNullSafe(F.col("new.status")))
     return changed.select(
@@ -190,7 +190,7 @@ def log_reservation_status(lib: Library) -> DataFrame:
 
 def log_salary_change(lib: Library) -> DataFrame:
     """A log row for every staff update that assigned the salary, changed or not."""
-    ch = with_images(changes_for(lib.row_changes, "staff"), "staff")
+    ch = table_changes(lib, "staff")
     ups = ch.where((F.col("op") == "UPDATE") & sets("salary") & F.col("old_ok") & F.col("new_ok"))
     return ups.select(
         "seq",

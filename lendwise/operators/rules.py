@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import late_fine
-from ..sources.changes import changes_for, sets, with_images
+from ..sources.changes import sets, table_changes
 from ..sources.tables import Library
 from .feed import due_date_message, loan_changes
 
@@ -239,7 +239,7 @@ def apply_loan_rules(lib: Library, corrected: bool = False) -> DataFrame:
 
 
 def _member_changes(lib: Library, op: str) -> DataFrame:
-    ch = with_images(changes_for(lib.row_changes, "members"), "members")
+    ch = table_changes(lib, "members")
     return ch.where(F.col("op") == op)
 
 
@@ -318,7 +318,7 @@ def member_log_rows(lib: Library) -> DataFrame:
 
     Columns: action_type, table_name ('practice_members'), member_id, log_date (commit time).
     """
-    ch = with_images(changes_for(lib.row_changes, "members"), "members").select("seq", "changed_at")
+    ch = table_changes(lib, "members").select("seq", "changed_at")
     judged = apply_member_rules(lib).join(ch, "seq")
     rows = judged.select(
         F.explode("logs").alias("action_type"),

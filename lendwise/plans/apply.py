@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.schemas import BOOK_LOANS, PRACTICE_LOG
 from ..operators import desk, feed, rules
-from ..sources.changes import changes_for, with_images
+from ..sources.changes import store_changes, table_changes
 from ..sources.tables import Library
 from .publish import _fs, current, new_run, publish
 
@@ -79,7 +79,7 @@ def append_change_logs(lib: Library, out: str) -> dict[str, DataFrame]:
 
 
 def _loan_images(lib: Library) -> DataFrame:
-    ch = with_images(changes_for(lib.row_changes, "book_loans"), "book_loans")
+    ch = table_changes(lib, "book_loans")
     return ch.select("seq", "old", "new", "changed_at")
 
 
@@ -87,6 +87,8 @@ def apply_loan_rule_set(lib: Library, out: str, corrected: bool = False) -> Data
     """Judge the loan feed; write accepted changes (new image after defaults and pricing),
     rejected changes with their rule, and append the practice-log rows. The decisions."""
     spark, o = lib.spark, out.rstrip("/")
+    run = new_run(f"{o}/loan_rules")
+    lib = store_changes(lib.replace(), "book_loans", f"{run}/changes")
     decisions = rules.apply_loan_rules(lib, corrected=corrected)
     inserts = rules.loan_insert_rules(lib, corrected=corrected).select("seq", "loan_date", "due_date")
     if corrected:
@@ -110,25 +112,36 @@ def apply_loan_rule_set(lib: Library, out: str, corrected: bool = False) -> Data
         F.col("op") != "DELETE",
         F.struct(*[after.get(c, F.col(f"new.{c}")).cast(BOOK_LOANS[c].dataType).alias(c) for c in LOAN_COLUMNS]),
     )
-    accepted = j.where("accepted").select("seq", "op", "row_key", image.alias("new_row"))
-    rejected = j.where(~F.col("accepted")).select("seq", "op", "row_key", F.col("reason").alias("rule"))
     src = F.when(F.col("op") == "DELETE", F.col("old.member_id")).otherwise(F.col("new.member_id"))
-    log_rows = j.select(
+    # Judge once: the decisions, the image after the rules and the log source are stored, and
+    # every output below reads that stored copy instead of parsing the feed again.
+    judged_path = f"{run}/judged"
+    j.select(*decisions.columns, image.alias("new_row"), src.alias("member_id"), "changed_at").write.parquet(judged_path)
+    judged = spark.read.parquet(judged_path)
+    judged.where("accepted").select("seq", "op", "row_key", "new_row").write.parquet(f"{run}/accepted")
+    judged.where(~F.col("accepted")).select("seq", "op", "row_key", F.col("reason").alias("rule")).write.parquet(
+        f"{run}/rejected"
+    )
+    publish(spark, run)
+    log_rows = judged.select(
         "seq", F.explode("logs").alias("action_type"), F.lit("practice_loans").alias("table_name"),
-        src.alias("member_id"), F.col("changed_at").alias("log_date"),
+        "member_id", F.col("changed_at").alias("log_date"),
     )
-    write_run(spark, f"{o}/loan_rules", {"accepted": accepted, "rejected": rejected})
     append_log(spark, f"{o}/practice_loans_log", log_rows)
-    return decisions
+    return judged.select(*decisions.columns)
 
 
 def apply_member_rule_set(lib: Library, out: str) -> DataFrame:
     """Judge the roster feed; write accepted and rejected changes, and publish the practice log
     with this feed's rows added and the rows of accepted deleted members removed."""
     spark, o = lib.spark, out.rstrip("/")
-    decisions = rules.apply_member_rules(lib)
-    stamps = with_images(changes_for(lib.row_changes, "members"), "members").select("seq", "new", "changed_at")
-    j = decisions.join(stamps, "seq")
+    run = new_run(f"{o}/member_rules")
+    lib = store_changes(lib.replace(), "members", f"{run}/changes")
+    judged_rules = rules.apply_member_rules(lib)
+    stamps = table_changes(lib, "members").select("seq", "new", "changed_at")
+    judged_rules.join(stamps, "seq").write.parquet(f"{run}/judged")
+    j = spark.read.parquet(f"{run}/judged")
+    decisions = j.select(*judged_rules.columns)
     accepted = j.where("accepted").select("seq", "op", "row_key", "new")
     rejected = j.where(~F.col("accepted")).select("seq", "op", "row_key", F.col("reason").alias("rule"))
     new_rows = j.select(
@@ -152,7 +165,9 @@ def apply_member_rule_set(lib: Library, out: str) -> DataFrame:
     log = log.join(deleted, "member_id", "left")
     log = log.where(F.col("_deleted_at").isNull() | (F.col("seq") > F.col("_deleted_at")))
     log = log.select("seq", *[f.name for f in PRACTICE_LOG.fields])
-    write_run(spark, f"{o}/member_rules", {"accepted": accepted, "rejected": rejected})
+    accepted.write.parquet(f"{run}/accepted")
+    rejected.write.parquet(f"{run}/rejected")
+    publish(spark, run)
     write_run(spark, log_root, {"log": log})
     return decisions
 
@@ -166,3 +181,18 @@ def write_desk_result(lib: Library, result: desk.DeskResult, out: str) -> DataFr
     frames = {"outcomes": result.outcomes, **result.tables}
     run = write_run(lib.spark, out, frames)
     return lib.spark.read.parquet(f"{run}/outcomes")
+
+
+def append_rule_logs(lib: Library, decisions: DataFrame, out: str, table: str) -> None:
+    """Append the log rows of one kind of rule decision (``seq``, ``logs``) to the practice log
+    of ``table`` ('book_loans' or 'members') under ``out``."""
+    ch = table_changes(lib, table).select("seq", "op", "row_key", "old", "new", "changed_at")
+    j = decisions.select("seq", "logs").join(ch, "seq")
+    if table == "book_loans":
+        member = F.when(F.col("op") == "DELETE", F.col("old.member_id")).otherwise(F.col("new.member_id"))
+        name = "practice_loans"
+    else:
+        member, name = F.col("row_key"), "practice_members"
+    rows = j.select("seq", F.explode("logs").alias("action_type"), F.lit(name).alias("table_name"),
+                    member.alias("member_id"), F.col("changed_at").alias("log_date"))
+    append_log(lib.spark, f"{out.rstrip('/')}/{name}_log", rows)

@@ -50,3 +50,19 @@ def with_images(changes: DataFrame, table: str) -> DataFrame:
 def sets(col: str) -> Column:
     """True when the UPDATE assigned ``col`` (named in ``set_cols``)."""
     return F.array_contains(F.col("set_cols"), col)
+
+
+def table_changes(lib, table: str) -> DataFrame:
+    """One captured table's deduplicated changes with parsed images, built once per ``Library``.
+
+    Several rule sets and logs read the same changes; a job can store them once
+    (``store_changes``) so that the feed is deduplicated and parsed a single time.
+    """
+    return lib.derived(f"changes:{table}", lambda: with_images(changes_for(lib.row_changes, table), table))
+
+
+def store_changes(lib, table: str, path: str):
+    """Write ``table_changes`` to ``path`` and make ``lib`` read them from there."""
+    table_changes(lib, table).write.mode("overwrite").parquet(path)
+    lib.with_derived(f"changes:{table}", lib.spark.read.parquet(path))
+    return lib

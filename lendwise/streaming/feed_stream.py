@@ -26,7 +26,7 @@ from ..functions.schemas import BOOK_LOANS, ROW_CHANGES
 from ..operators import feed, rules
 from ..plans import export
 from ..plans.publish import _fs, current, new_run, publish
-from ..sources.changes import changes_for, with_images
+from ..sources.changes import changes_for, store_changes, table_changes, with_images
 from ..sources.tables import Library
 
 DECISIONS = "decisions"
@@ -66,11 +66,12 @@ def loan_rules_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
     seen = _written(spark, out, DECISIONS, "seq long, batch long").where(F.col("batch") < batch_id).select("seq")
     fresh = changes_for(batch, "book_loans").join(seen, "seq", "left_anti")
-    lib = Library(spark, {"row_changes": fresh})
+    # Parse the batch's images once; the decisions, audit rows and logs read the stored copy.
+    lib = store_changes(Library(spark, {"row_changes": fresh}), "book_loans", _batch_dir(out, "changes", batch_id))
     decisions = rules.apply_loan_rules(lib)
     decisions.write.mode("overwrite").parquet(_batch_dir(out, DECISIONS, batch_id))
     feed.audit_loan_changes(lib).write.mode("overwrite").parquet(_batch_dir(out, AUDIT, batch_id))
-    stamps = with_images(fresh, "book_loans").select("seq", "changed_at")
+    stamps = table_changes(lib, "book_loans").select("seq", "changed_at")
     logs = decisions.join(stamps, "seq").select(
         F.explode("logs").alias("action_type"),
         F.lit("practice_loans").alias("table_name"),
