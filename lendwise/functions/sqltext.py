@@ -47,3 +47,19 @@ def pct(num: str, den: str, out: str = "DECIMAL(10,2)") -> str:
 
 
 OVERDUE_SQL = f"(return_date > due_date OR (return_date IS NULL AND due_date < {AS_OF_SQL}))"
+
+
+def json_ok(col: str) -> str:
+    """DuckDB: ``col`` is a JSON object (a cut-off or non-object text is not)."""
+    return f"coalesce(json_valid({col}) AND ltrim({col}) LIKE '{{%', false)"
+
+
+def json_field(col: str, field: str, sql_type: str) -> str:
+    """DuckDB: field ``field`` of the JSON object in ``col`` as ``sql_type``; NULL when unreadable."""
+    return f"(CASE WHEN {json_ok(col)} THEN CAST(json_extract_string({col}, '$.{field}') AS {sql_type}) END)"
+
+
+def feed_changes(table: str, op: str | None = None) -> str:
+    """DuckDB: the captured table's changes, each seq once."""
+    where = f"table_name = '{table}'" + (f" AND op = '{op}'" if op else "")
+    return f"(SELECT DISTINCT ON (seq) * FROM row_changes WHERE {where} ORDER BY seq)"

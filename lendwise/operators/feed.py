@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.schemas import BOOK_LOANS, MEMBER_IMAGE
 from ..functions.exprs import full_name
+from ..functions.sqltext import feed_changes, json_field, json_ok
 from ..sources.changes import sets, table_changes
 from ..sources.tables import Library
 from .ordering import last_before
@@ -220,3 +221,41 @@ def log_due_date_changes(lib: Library) -> DataFrame:
         F.col("new.member_id").alias("member_id"),
         F.col("changed_at").alias("log_date"),
     )
+
+
+# DuckDB statements of the same results, over views named after the tables.
+
+_LOAN_FIELDS = [("book_id", "BIGINT"), ("member_id", "BIGINT"), ("loan_date", "DATE"), ("due_date", "DATE"),
+                ("return_date", "DATE"), ("fine", "DECIMAL(7,2)")]
+
+MERGE_LOAN_CHANGES_SQL = f"""
+WITH v AS (SELECT * FROM {feed_changes('book_loans')} c WHERE op = 'DELETE' OR {json_ok('new_row')}),
+last AS (SELECT DISTINCT ON (row_key) * FROM v ORDER BY row_key, seq DESC)
+SELECT row_key AS loan_id, {', '.join(f"{json_field('new_row', f, t)} AS {f}" for f, t in _LOAN_FIELDS)}
+FROM last WHERE op <> 'DELETE'
+UNION ALL
+SELECT * FROM book_loans WHERE loan_id NOT IN (SELECT row_key FROM last)
+"""
+
+LOG_RESERVATION_STATUS_SQL = f"""
+SELECT seq, row_key AS reservation_id, {json_field('old_row', 'status', 'VARCHAR')} AS old_status,
+       {json_field('new_row', 'status', 'VARCHAR')} AS new_status, CAST(changed_at AS DATE) AS change_date
+FROM {feed_changes('reservations', 'UPDATE')} c
+WHERE {json_ok('old_row')} AND {json_ok('new_row')}
+  AND {json_field('old_row', 'status', 'VARCHAR')} IS DISTINCT FROM {json_field('new_row', 'status', 'VARCHAR')}
+"""
+
+LOG_SALARY_CHANGE_SQL = f"""
+SELECT seq, {json_field('new_row', 'staff_id', 'BIGINT')} AS emp_id, {json_field('old_row', 'salary', 'DECIMAL(18,2)')} AS old_salary,
+       {json_field('new_row', 'salary', 'DECIMAL(18,2)')} AS new_salary, changed_at
+FROM {feed_changes('staff', 'UPDATE')} c
+WHERE list_contains(set_cols, 'salary') AND {json_ok('old_row')} AND {json_ok('new_row')}
+"""
+
+LOG_DUE_DATE_CHANGES_SQL = f"""
+SELECT seq, 'Due Date changed from ' || strftime({json_field('old_row', 'due_date', 'DATE')}, '%Y-%m-%d') || ' to '
+            || strftime({json_field('new_row', 'due_date', 'DATE')}, '%Y-%m-%d') AS action_type,
+       'practice_loans' AS table_name, {json_field('new_row', 'member_id', 'BIGINT')} AS member_id, changed_at AS log_date
+FROM {feed_changes('book_loans', 'UPDATE')} c
+WHERE list_contains(set_cols, 'due_date') AND {json_ok('old_row')} AND {json_ok('new_row')}
+"""

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import late_fine
+from ..functions.sqltext import feed_changes, json_field, json_ok
 from ..sources.changes import sets, table_changes
 from ..sources.tables import Library
 from .feed import due_date_message, loan_changes
@@ -373,3 +374,48 @@ def remaining_days(lib: Library) -> DataFrame:
         F.when(F.col("new.return_date").isNotNull(), F.datediff(F.col("new.due_date"), F.col("change_day")))
         .alias("remaining_days"),
     )
+
+
+# DuckDB statements of the same results, over views named after the tables.
+
+LOAN_DELETE_RULES_SQL = f"""
+WITH j AS (SELECT seq, row_key, {json_ok('old_row')} AS ok, {json_field('old_row', 'due_date', 'DATE')} AS due,
+                  {json_field('old_row', 'return_date', 'DATE')} AS ret, CAST(changed_at AS DATE) AS d
+           FROM {feed_changes('book_loans', 'DELETE')} c),
+r AS (SELECT *, CASE WHEN NOT ok THEN 'bad_image' WHEN due > d THEN 'not_due' WHEN ret IS NULL THEN 'open_loan' END
+                AS reason FROM j)
+SELECT seq, row_key AS loan_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN ['Loan Delete'] ELSE []::VARCHAR[] END AS logs
+FROM r
+"""
+
+MEMBER_DELETE_RULES_SQL = f"""
+WITH j AS (SELECT seq, row_key, {json_ok('old_row')} AS ok, {json_field('old_row', 'member_name', 'VARCHAR')} AS name
+           FROM {feed_changes('members', 'DELETE')} c),
+r AS (SELECT *, CASE WHEN NOT ok THEN 'bad_image' WHEN name IS NULL OR name = '' THEN 'unnamed' END AS reason FROM j)
+SELECT seq, row_key AS member_id, reason IS NULL AS accepted, reason FROM r
+"""
+
+MEMBER_INSERT_RULES_SQL = f"""
+WITH j AS (SELECT seq, row_key, {json_ok('new_row')} AS ok, {json_field('new_row', 'join_date', 'DATE')} AS jd,
+                  CAST(changed_at AS DATE) AS d
+           FROM {feed_changes('members', 'INSERT')} c),
+r AS (SELECT *, CASE WHEN NOT ok THEN 'bad_image' WHEN jd > d THEN 'future_join' END AS reason FROM j)
+SELECT seq, row_key AS member_id, CASE WHEN reason IS NULL THEN coalesce(jd, d) ELSE jd END AS join_date,
+       reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN ['Insert', 'Insert'] ELSE []::VARCHAR[] END AS logs
+FROM r
+"""
+
+VALIDATE_NEW_LOANS_SQL = f"""
+WITH j AS (SELECT seq, row_key, {json_ok('new_row')} AS ok, CAST(changed_at AS DATE) AS d,
+                  {json_field('new_row', 'loan_date', 'DATE')} AS ld, {json_field('new_row', 'due_date', 'DATE')} AS dd
+           FROM {feed_changes('book_loans', 'INSERT')} c),
+f AS (SELECT *, coalesce(ld, d) AS fl FROM j),
+g AS (SELECT *, coalesce(dd, CAST(fl + INTERVAL 14 DAY AS DATE)) AS fd FROM f),
+r AS (SELECT *, CASE WHEN NOT ok THEN 'bad_image' WHEN fd < fl THEN 'due_before_loan'
+                     WHEN dayofweek(fl) IN (0, 6) THEN 'weekend_loan' END AS reason FROM g)
+SELECT seq, row_key AS loan_id, CASE WHEN ok THEN fl END AS loan_date, CASE WHEN ok THEN fd END AS due_date,
+       reason IS NULL AS accepted, reason
+FROM r
+"""

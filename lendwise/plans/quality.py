@@ -94,3 +94,29 @@ def load_library_extracts(spark: SparkSession, root: str, out: str) -> DataFrame
         marked.unpersist()
         summary.append((table, kept + quarantined, kept, quarantined))
     return spark.createDataFrame(summary, "table_name string, rows_read long, rows_kept long, rows_quarantined long")
+
+
+def _check_constraints_sql() -> str:
+    parts = []
+    for table in CORE_TABLES:
+        pk = PRIMARY_KEYS[table]
+        parts.append(f"SELECT '{table}' AS table_name, 'pk_null' AS constraint_name, CAST(NULL AS BIGINT) AS row_key "
+                     f"FROM {table} WHERE {pk} IS NULL")
+        parts.append(f"SELECT '{table}', 'pk_duplicate', {pk} FROM {table} WHERE {pk} IS NOT NULL "
+                     f"GROUP BY {pk} HAVING count(*) > 1")
+        for (child, col), (parent, parent_key) in FOREIGN_KEYS.items():
+            if child == table:
+                parts.append(f"SELECT '{table}', 'fk_{col}', {pk} FROM {table} t WHERE t.{col} IS NOT NULL "
+                             f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_key} = t.{col})")
+        for (t, col), width in LENGTH_LIMITS.items():
+            if t == table:
+                parts.append(f"SELECT '{table}', 'length_{col}', {pk} FROM {table} WHERE length({col}) > {width}")
+        if table == "reviews":
+            lo, hi = RATING_RANGE
+            parts.append(f"SELECT '{table}', 'rating_range', {pk} FROM {table} "
+                         f"WHERE rating IS NOT NULL AND rating NOT BETWEEN {lo} AND {hi}")
+    return "\nUNION ALL\n".join(parts)
+
+
+#: DuckDB statement of ``check_constraints`` over views named after the tables.
+CHECK_CONSTRAINTS_SQL = _check_constraints_sql()
