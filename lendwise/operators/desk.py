@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from ..functions.exprs import date_lit, fine_for_days, late_fine
 from ..functions.schemas import BOOK_LOANS, BOOKS, MEMBERS, PAYMENTS, RESERVATIONS
+from ..functions.sqltext import feed_changes, json_field, json_ok
 from ..session import cut_lineage
 from ..sources.changes import table_changes
 from ..sources.tables import Library
@@ -535,3 +536,61 @@ def process_desk_day(lib: Library, as_of) -> DeskResult:
     )
     tables = {n: cur.table(n) for n in ("book_loans", "books", "reservations", "members", "payments")}
     return DeskResult(outcomes.unionByName(other), tables)
+
+
+# DuckDB statements of the same outcomes at as_of 2025-10-01, over views named after the tables.
+
+CLOSE_LOANS_SQL = """
+WITH q AS (SELECT seq, loan_id, return_date FROM desk_requests WHERE kind = 'close'),
+v AS (SELECT q.seq, q.loan_id, q.return_date, l.due_date FROM q JOIN book_loans l ON l.loan_id = q.loan_id
+      WHERE l.return_date IS NULL AND q.return_date IS NOT NULL),
+w AS (SELECT DISTINCT ON (loan_id) * FROM v ORDER BY loan_id, seq)
+SELECT q.seq, q.loan_id, CASE WHEN w.seq IS NOT NULL THEN 'closed' ELSE 'unchanged' END AS outcome,
+       CAST(CASE WHEN w.seq IS NULL THEN NULL WHEN w.return_date > w.due_date THEN 5 * (w.return_date - w.due_date)
+                 ELSE 0 END AS DECIMAL(7,2)) AS fine
+FROM q LEFT JOIN w ON w.seq = q.seq
+"""
+
+RETURN_AND_RESTOCK_SQL = """
+SELECT q.seq, q.loan_id, CASE WHEN l.loan_id IS NOT NULL THEN 'returned' ELSE 'unknown' END AS outcome,
+       CAST(CASE WHEN l.loan_id IS NULL THEN NULL WHEN DATE '2025-10-01' > l.due_date
+                 THEN 10 * (DATE '2025-10-01' - l.due_date) ELSE 0 END AS DECIMAL(7,2)) AS fine
+FROM (SELECT seq, loan_id FROM desk_requests WHERE kind = 'restock') q LEFT JOIN book_loans l ON l.loan_id = q.loan_id
+"""
+
+RECORD_PAYMENTS_SQL = """
+WITH p AS (SELECT d.member_id, count(*) AS payments FROM desk_requests d JOIN members m ON m.member_id = d.member_id
+           WHERE d.kind = 'pay' GROUP BY d.member_id)
+SELECT p.member_id, p.payments,
+       CAST(CAST(greatest(coalesce(m.expiry_date, DATE '2025-10-01'), DATE '2025-10-01') + INTERVAL 12 MONTH AS DATE)
+            + to_months(CAST(12 * (p.payments - 1) AS INTEGER)) AS DATE) AS new_expiry_date
+FROM p JOIN members m ON m.member_id = p.member_id
+"""
+
+REJECT_DUPLICATE_RESERVATION_SQL = f"""
+WITH i AS (SELECT seq, row_key AS reservation_id, {json_field('new_row', 'member_id', 'BIGINT')} AS member_id,
+                  {json_field('new_row', 'book_id', 'BIGINT')} AS book_id, {json_field('new_row', 'status', 'VARCHAR')} AS status
+           FROM {feed_changes('reservations', 'INSERT')} c),
+b AS (SELECT DISTINCT member_id, book_id FROM reservations WHERE status = 'Pending'),
+f AS (SELECT member_id, book_id, min(seq) AS first FROM i WHERE status = 'Pending' GROUP BY 1, 2)
+SELECT i.seq, i.reservation_id, i.member_id, i.book_id,
+       (i.member_id IS NULL OR i.book_id IS NULL
+        OR (NOT EXISTS (SELECT 1 FROM b WHERE b.member_id = i.member_id AND b.book_id = i.book_id)
+            AND (f.first IS NULL OR i.seq <= f.first))) AS accepted
+FROM i LEFT JOIN f ON f.member_id = i.member_id AND f.book_id = i.book_id
+"""
+
+LIMIT_OPEN_LOANS_SQL = f"""
+WITH i AS (SELECT seq, {json_field('new_row', 'member_id', 'BIGINT')} AS member_id,
+                  CASE WHEN {json_ok('new_row')} AND {json_field('new_row', 'return_date', 'DATE')} IS NULL THEN 1 ELSE 0 END AS o
+           FROM {feed_changes('book_loans', 'INSERT')} c),
+b AS (SELECT member_id, count(*) AS n FROM book_loans WHERE return_date IS NULL GROUP BY member_id),
+k AS (SELECT i.*, coalesce(b.n, 0) AS base,
+             coalesce(sum(o) OVER (PARTITION BY i.member_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS earlier
+      FROM i LEFT JOIN b ON b.member_id = i.member_id)
+SELECT seq, member_id,
+       CASE WHEN member_id IS NULL THEN true ELSE greatest(base, least(base + earlier, 4)) < 4 END AS accepted,
+       CAST(CASE WHEN member_id IS NOT NULL THEN greatest(base, least(base + earlier, 4)) END AS BIGINT) AS open_before
+FROM k
+"""

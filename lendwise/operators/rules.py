@@ -419,3 +419,75 @@ SELECT seq, row_key AS loan_id, CASE WHEN ok THEN fl END AS loan_date, CASE WHEN
        reason IS NULL AS accepted, reason
 FROM r
 """
+
+LOAN_INSERT_RULES_SQL = f"""
+WITH j AS (SELECT seq, row_key, {json_ok('new_row')} AS ok, CAST(changed_at AS DATE) AS d,
+                  {json_field('new_row', 'loan_date', 'DATE')} AS ld, {json_field('new_row', 'due_date', 'DATE')} AS dd
+           FROM {feed_changes('book_loans', 'INSERT')} c),
+r AS (SELECT *, CASE WHEN NOT ok THEN 'bad_image' WHEN dd < ld THEN 'due_before_loan'
+                     WHEN dayofweek(ld) IN (0, 6) THEN 'weekend_loan' END AS reason FROM j)
+SELECT seq, row_key AS loan_id,
+       CASE WHEN NOT ok THEN NULL WHEN reason IS NULL THEN coalesce(ld, d) ELSE ld END AS loan_date,
+       CASE WHEN NOT ok THEN NULL
+            WHEN reason IS NULL THEN coalesce(dd, CAST(coalesce(ld, d) + INTERVAL 14 DAY AS DATE)) ELSE dd END AS due_date,
+       reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN ['New Loan'] ELSE []::VARCHAR[] END AS logs
+FROM r
+"""
+
+_UPDATE_FIELDS_SQL = f"""
+SELECT seq, row_key, set_cols, {json_ok('old_row')} AND {json_ok('new_row')} AS ok, CAST(changed_at AS DATE) AS d,
+       {json_field('old_row', 'due_date', 'DATE')} AS od, {json_field('old_row', 'return_date', 'DATE')} AS oret,
+       {json_field('new_row', 'due_date', 'DATE')} AS nd, {json_field('new_row', 'return_date', 'DATE')} AS nr,
+       {json_field('new_row', 'fine', 'DECIMAL(18,2)')} AS nf, list_contains(set_cols, 'return_date') AS r_set
+FROM {feed_changes('book_loans', 'UPDATE')} c
+"""
+
+_UPDATE_LOGS_SQL = """
+CASE WHEN reason IS NULL THEN list_concat(
+    CASE WHEN list_contains(set_cols, 'due_date')
+         THEN ['Due Date changed from ' || strftime(od, '%Y-%m-%d') || ' to ' || strftime(nd, '%Y-%m-%d')]
+         ELSE []::VARCHAR[] END,
+    CASE WHEN od < d AND oret IS NULL THEN ['Overdue Loan'] ELSE []::VARCHAR[] END)
+ELSE []::VARCHAR[] END
+"""
+
+LOAN_UPDATE_RULES_SQL = f"""
+WITH u AS ({_UPDATE_FIELDS_SQL}),
+s AS (SELECT *, CASE WHEN nr > od + 30 THEN nf + 200 ELSE nf END AS fine1 FROM u),
+r AS (SELECT *, CASE WHEN NOT ok THEN 'bad_image' WHEN fine1 > 500 THEN 'fine_limit' END AS reason FROM s)
+SELECT seq, row_key AS loan_id,
+       CASE WHEN NOT ok THEN NULL WHEN r_set AND oret IS NULL THEN d ELSE nr END AS return_date,
+       CAST(CASE WHEN NOT ok THEN NULL WHEN r_set THEN (CASE WHEN nr > nd THEN 10 * (nr - nd) ELSE 0 END)
+                 ELSE fine1 END AS DECIMAL(18,2)) AS fine,
+       reason IS NULL AS accepted, reason, {_UPDATE_LOGS_SQL} AS logs
+FROM r
+"""
+
+PRICE_LOAN_RETURNS_SQL = f"""
+WITH u AS ({_UPDATE_FIELDS_SQL}),
+t AS (SELECT *, CASE WHEN oret IS NULL THEN d ELSE nr END AS ret FROM u WHERE r_set),
+p AS (SELECT *, CASE WHEN ret > nd THEN 10 * (ret - nd) ELSE 0 END AS f0 FROM t),
+q AS (SELECT *, CASE WHEN ret > od + 30 THEN f0 + 200 ELSE f0 END AS f FROM p)
+SELECT seq, row_key AS loan_id, CASE WHEN ok THEN ret END AS return_date,
+       CAST(CASE WHEN ok THEN f END AS DECIMAL(18,2)) AS fine, ok AND NOT coalesce(f > 500, false) AS accepted
+FROM q
+"""
+
+MEMBER_UPDATE_RULES_SQL = f"""
+WITH j AS (SELECT seq, row_key, set_cols, {json_ok('old_row')} AND {json_ok('new_row')} AS ok, CAST(changed_at AS DATE) AS d,
+                  {json_field('old_row', 'member_name', 'VARCHAR')} AS old_name,
+                  {json_field('new_row', 'member_name', 'VARCHAR')} AS new_name,
+                  {json_field('new_row', 'join_date', 'DATE')} AS jd
+           FROM {feed_changes('members', 'UPDATE')} c),
+r AS (SELECT *, CASE WHEN NOT ok THEN 'bad_image' WHEN old_name = new_name THEN 'same_name'
+                     WHEN new_name = '' THEN 'blank_name' END AS reason FROM j)
+SELECT seq, row_key AS member_id, new_name AS member_name,
+       CASE WHEN reason IS NULL AND list_contains(set_cols, 'member_name') AND old_name IS DISTINCT FROM new_name
+            THEN d ELSE jd END AS join_date,
+       reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN list_concat(['Valid Name Update', 'Update'],
+            CASE WHEN old_name <> new_name THEN ['Name Changed'] ELSE []::VARCHAR[] END, ['Update'])
+            ELSE []::VARCHAR[] END AS logs
+FROM r
+"""
