@@ -594,3 +594,15 @@ SELECT seq, member_id,
        CAST(CASE WHEN member_id IS NOT NULL THEN greatest(base, least(base + earlier, 4)) END AS BIGINT) AS open_before
 FROM k
 """
+
+RETURN_AND_RESTOCK_CORRECTED_SQL = """
+WITH q AS (SELECT seq, loan_id FROM desk_requests WHERE kind = 'restock'),
+w AS (SELECT q.loan_id, min(q.seq) AS seq FROM q JOIN book_loans l ON l.loan_id = q.loan_id
+      WHERE l.return_date IS NULL GROUP BY q.loan_id)
+SELECT q.seq, q.loan_id,
+       CASE WHEN w.seq IS NOT NULL THEN 'returned' WHEN l.loan_id IS NOT NULL THEN 'already_returned' ELSE 'unknown' END
+         AS outcome,
+       CAST(CASE WHEN w.seq IS NULL THEN NULL WHEN DATE '2025-10-01' > l.due_date
+                 THEN 10 * (DATE '2025-10-01' - l.due_date) ELSE 0 END AS DECIMAL(7,2)) AS fine
+FROM q LEFT JOIN book_loans l ON l.loan_id = q.loan_id LEFT JOIN w ON w.seq = q.seq
+"""

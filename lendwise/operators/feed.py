@@ -259,3 +259,37 @@ SELECT seq, 'Due Date changed from ' || strftime({json_field('old_row', 'due_dat
 FROM {feed_changes('book_loans', 'UPDATE')} c
 WHERE list_contains(set_cols, 'due_date') AND {json_ok('old_row')} AND {json_ok('new_row')}
 """
+
+MERGE_MEMBER_CHANGES_SQL = f"""
+WITH v AS (SELECT * FROM {feed_changes('members')} c WHERE op = 'DELETE' OR {json_ok('new_row')}),
+e AS (SELECT v.*, m.member_id IS NOT NULL AS in_roster,
+             last_value(CASE WHEN op IN ('INSERT', 'DELETE') THEN op END IGNORE NULLS)
+               OVER (PARTITION BY row_key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_id
+      FROM v LEFT JOIN members m ON m.member_id = v.row_key),
+p AS (SELECT *, CASE WHEN last_id IS NULL THEN in_roster ELSE last_id = 'INSERT' END AS present FROM e),
+lw AS (SELECT DISTINCT ON (row_key) row_key, {json_field('new_row', 'member_name', 'VARCHAR')} AS name,
+              {json_field('new_row', 'join_date', 'DATE')} AS jd
+       FROM p WHERE (op = 'INSERT' AND NOT present) OR (op = 'UPDATE' AND present) ORDER BY row_key, seq DESC),
+li AS (SELECT DISTINCT ON (row_key) row_key, op FROM v WHERE op IN ('INSERT', 'DELETE') ORDER BY row_key, seq DESC),
+k AS (SELECT member_id AS key FROM members UNION SELECT row_key FROM v)
+SELECT k.key AS member_id,
+       CASE WHEN lw.row_key IS NOT NULL THEN lw.name ELSE m.first_name || ' ' || m.last_name END AS member_name,
+       CASE WHEN lw.row_key IS NOT NULL THEN lw.jd ELSE m.join_date END AS join_date
+FROM k LEFT JOIN members m ON m.member_id = k.key LEFT JOIN lw ON lw.row_key = k.key LEFT JOIN li ON li.row_key = k.key
+WHERE CASE WHEN li.op IS NULL THEN m.member_id IS NOT NULL ELSE li.op = 'INSERT' END
+"""
+
+_LOAN_STRUCT = "struct_pack(" + ", ".join(f"{c} := {{t}}.{c}" for c in LOAN_COLUMNS) + ")"
+
+DIFF_LOAN_SNAPSHOTS_SQL = f"""
+WITH a AS ({MERGE_LOAN_CHANGES_SQL}),
+j AS (SELECT b.loan_id AS bk, a.loan_id AS ak, {_LOAN_STRUCT.format(t='b')} AS old_s, {_LOAN_STRUCT.format(t='a')} AS new_s,
+             list_filter([{', '.join(f"CASE WHEN b.{c} IS DISTINCT FROM a.{c} THEN '{c}' END" for c in LOAN_COLUMNS)}],
+                         lambda x: x IS NOT NULL) AS diffs
+      FROM book_loans b FULL JOIN a ON a.loan_id = b.loan_id)
+SELECT coalesce(bk, ak) AS loan_id,
+       CASE WHEN bk IS NULL THEN 'INSERT' WHEN ak IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS op,
+       CASE WHEN bk IS NOT NULL THEN old_s END AS old_row, CASE WHEN ak IS NOT NULL THEN new_s END AS new_row,
+       CASE WHEN bk IS NOT NULL AND ak IS NOT NULL THEN diffs ELSE []::VARCHAR[] END AS changed_cols
+FROM j WHERE bk IS NULL OR ak IS NULL OR len(diffs) > 0
+"""

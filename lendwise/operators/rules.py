@@ -491,3 +491,31 @@ SELECT seq, row_key AS member_id, new_name AS member_name,
             ELSE []::VARCHAR[] END AS logs
 FROM r
 """
+
+_CORRECTED_UPDATES_SQL = f"""
+WITH u AS ({_UPDATE_FIELDS_SQL}),
+t AS (SELECT *, CASE WHEN r_set AND oret IS NULL THEN d ELSE nr END AS ret FROM u),
+p AS (SELECT *, CASE WHEN r_set THEN (CASE WHEN ret > nd THEN 10 * (ret - nd) ELSE 0 END) ELSE nf END AS f0 FROM t),
+q AS (SELECT *, CASE WHEN ret > od + 30 THEN f0 + 200 ELSE f0 END AS f FROM p),
+r AS (SELECT *, CASE WHEN NOT ok THEN 'bad_image' WHEN f > 500 THEN 'fine_limit' END AS reason FROM q)
+SELECT seq, 'UPDATE' AS op, row_key, reason IS NULL AS accepted, reason, {_UPDATE_LOGS_SQL} AS logs FROM r
+"""
+
+APPLY_LOAN_RULES_SQL = f"""
+SELECT seq, 'INSERT' AS op, loan_id AS row_key, accepted, reason, logs FROM ({LOAN_INSERT_RULES_SQL}) i
+UNION ALL SELECT seq, 'UPDATE', loan_id, accepted, reason, logs FROM ({LOAN_UPDATE_RULES_SQL}) u
+UNION ALL SELECT seq, 'DELETE', loan_id, accepted, reason, logs FROM ({LOAN_DELETE_RULES_SQL}) d
+"""
+
+APPLY_LOAN_RULES_CORRECTED_SQL = f"""
+SELECT seq, 'INSERT' AS op, loan_id AS row_key, accepted, reason,
+       CASE WHEN accepted THEN ['New Loan'] ELSE []::VARCHAR[] END AS logs FROM ({VALIDATE_NEW_LOANS_SQL}) i
+UNION ALL SELECT * FROM ({_CORRECTED_UPDATES_SQL}) u
+UNION ALL SELECT seq, 'DELETE', loan_id, accepted, reason, logs FROM ({LOAN_DELETE_RULES_SQL}) d
+"""
+
+APPLY_MEMBER_RULES_SQL = f"""
+SELECT seq, 'INSERT' AS op, member_id AS row_key, accepted, reason, logs FROM ({MEMBER_INSERT_RULES_SQL}) i
+UNION ALL SELECT seq, 'UPDATE', member_id, accepted, reason, logs FROM ({MEMBER_UPDATE_RULES_SQL}) u
+UNION ALL SELECT seq, 'DELETE', member_id, accepted, reason, []::VARCHAR[] FROM ({MEMBER_DELETE_RULES_SQL}) d
+"""

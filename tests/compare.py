@@ -22,6 +22,8 @@ def _norm(v):
         return (3, v.isoformat())
     if isinstance(v, dt.date):
         return (3, v.isoformat())
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return (4, tuple(_norm(x) for x in v))
     if isinstance(v, dict):
