@@ -606,3 +606,25 @@ SELECT q.seq, q.loan_id,
                  THEN 10 * (DATE '2025-10-01' - l.due_date) ELSE 0 END AS DECIMAL(7,2)) AS fine
 FROM q LEFT JOIN book_loans l ON l.loan_id = q.loan_id LEFT JOIN w ON w.seq = q.seq
 """
+
+BORROW_BOOKS_SQL = """
+WITH q AS (SELECT d.seq, d.member_id, d.book_id,
+                  (m.member_id IS NOT NULL AND b.book_id IS NOT NULL) AS known, coalesce(b.stock, 0) AS stock
+           FROM desk_requests d LEFT JOIN members m ON m.member_id = d.member_id
+           LEFT JOIN books b ON b.book_id = d.book_id WHERE d.kind = 'borrow'),
+o AS (SELECT DISTINCT member_id, book_id FROM book_loans WHERE return_date IS NULL),
+p AS (SELECT DISTINCT member_id, book_id FROM reservations WHERE status = 'Pending'),
+e AS (SELECT q.*, o.member_id IS NOT NULL AS on_loan FROM q LEFT JOIN o ON o.member_id = q.member_id AND o.book_id = q.book_id
+      WHERE q.known),
+f AS (SELECT book_id, member_id, min(seq) AS first_seq, any_value(stock) AS stock FROM e WHERE NOT on_loan GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY first_seq) <= stock AS lent FROM f),
+j AS (SELECT e.seq, e.on_loan, r.lent, e.seq = r.first_seq AS first, p.member_id IS NOT NULL AS pending
+      FROM e LEFT JOIN r ON r.book_id = e.book_id AND r.member_id = e.member_id
+      LEFT JOIN p ON p.member_id = e.member_id AND p.book_id = e.book_id),
+x AS (SELECT seq, CASE WHEN on_loan THEN 'already_on_loan' WHEN lent AND first THEN 'loaned' WHEN lent THEN 'already_on_loan'
+                       WHEN first AND NOT pending THEN 'reserved' ELSE 'already_pending' END AS outcome FROM j
+      UNION ALL SELECT seq, 'unknown' FROM q WHERE NOT known)
+SELECT seq, outcome,
+       CASE WHEN outcome = 'loaned' THEN (SELECT coalesce(max(loan_id), 0) FROM book_loans) + seq END AS loan_id
+FROM x
+"""

@@ -101,3 +101,22 @@ def read_published(spark: SparkSession, out: str, name: str) -> DataFrame:
     if run is None:
         raise FileNotFoundError(f"nothing published under {out}")
     return spark.read.parquet(f"{run}/{name}")
+
+
+def _counts_sql(label: str, statements: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {label}, (SELECT count(*) FROM ({sql}) t) AS row_count" for name, sql in statements.items()
+    )
+
+
+#: DuckDB statement of the export summary: each dataset's rows at as_of 2025-10-01.
+EXPORT_DASHBOARD_SQL = _counts_sql(
+    "dataset", {name: getattr(dashboard, f"{name.upper()}_SQL") for name in DASHBOARD_DATASETS}
+)
+
+#: DuckDB statement of the stored-report summary.
+REFRESH_STORED_REPORTS_SQL = _counts_sql(
+    "report",
+    {"genres_report": reports.GENRES_REPORT_SQL, "books_snapshot": "SELECT * FROM books",
+     "total_fine": reports.FINE_BY_MEMBER_SQL},
+)

@@ -120,3 +120,30 @@ def _check_constraints_sql() -> str:
 
 #: DuckDB statement of ``check_constraints`` over views named after the tables.
 CHECK_CONSTRAINTS_SQL = _check_constraints_sql()
+
+
+def _load_summary_sql() -> str:
+    parts = []
+    for table in CORE_TABLES:
+        pk = PRIMARY_KEYS[table]
+        broken = [f"t.{pk} IS NULL",
+                  f"t.{pk} IN (SELECT {pk} FROM {table} WHERE {pk} IS NOT NULL GROUP BY {pk} HAVING count(*) > 1)"]
+        for (child, col), (parent, parent_key) in FOREIGN_KEYS.items():
+            if child == table:
+                broken.append(f"(t.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_key} = t.{col}))")
+        for (t, col), width in LENGTH_LIMITS.items():
+            if t == table:
+                broken.append(f"coalesce(length(t.{col}) > {width}, false)")
+        if table == "reviews":
+            lo, hi = RATING_RANGE
+            broken.append(f"coalesce(t.rating NOT BETWEEN {lo} AND {hi}, false)")
+        flag = " OR ".join(broken)
+        parts.append(
+            f"SELECT '{table}' AS table_name, count(*) AS rows_read, count(*) FILTER (WHERE NOT ({flag})) AS rows_kept, "
+            f"count(*) FILTER (WHERE {flag}) AS rows_quarantined FROM {table} t"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+#: DuckDB statement of the load summary: rows read, kept and quarantined per table.
+LOAD_LIBRARY_EXTRACTS_SQL = _load_summary_sql()
