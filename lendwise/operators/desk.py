@@ -628,3 +628,42 @@ SELECT seq, outcome,
        CASE WHEN outcome = 'loaned' THEN (SELECT coalesce(max(loan_id), 0) FROM book_loans) + seq END AS loan_id
 FROM x
 """
+
+
+def _return_and_promote_sql(corrected: bool) -> str:
+    served = (
+        "SELECT q.* FROM q JOIN first f ON f.seq = q.seq JOIN base b ON b.member_id = q.member_id AND b.book_id = q.book_id"
+        if corrected else "SELECT * FROM q"
+    )
+    closer = "SELECT NULL::BIGINT AS seq, 0 AS n WHERE false" if corrected else """
+        SELECT seq, count(*) AS n FROM (
+          SELECT g.promo_seq, min(q.seq) AS seq FROM given g
+          JOIN q ON q.member_id = g.member_id AND q.book_id = g.book_id AND q.seq > g.promo_seq GROUP BY g.promo_seq) c
+        GROUP BY seq"""
+    return f"""
+WITH q AS (SELECT seq, member_id, book_id FROM desk_requests WHERE kind = 'return'),
+first AS (SELECT member_id, book_id, min(seq) AS seq FROM q GROUP BY 1, 2),
+base AS (SELECT member_id, book_id, count(*) AS n FROM book_loans WHERE return_date IS NULL GROUP BY 1, 2),
+s AS ({served}),
+nth AS (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY seq) AS i FROM s WHERE book_id IS NOT NULL),
+pr AS (SELECT book_id, member_id, reservation_date AS d, reservation_id AS r,
+              row_number() OVER (PARTITION BY book_id, member_id ORDER BY reservation_date NULLS LAST, reservation_id) AS rn
+       FROM reservations WHERE status = 'Pending' AND member_id IS NOT NULL),
+qu AS (SELECT book_id, member_id, row_number() OVER (PARTITION BY book_id ORDER BY d NULLS LAST, r) AS i FROM pr WHERE rn = 1),
+pro AS (SELECT nth.seq, nth.book_id, qu.member_id AS promoted FROM nth LEFT JOIN qu ON qu.book_id = nth.book_id AND qu.i = nth.i),
+given AS (SELECT promoted AS member_id, book_id, seq AS promo_seq FROM pro WHERE promoted IS NOT NULL),
+newc AS ({closer})
+SELECT q.seq,
+       CAST(CASE WHEN f.seq IS NOT NULL {"AND s.seq IS NOT NULL" if corrected else ""} THEN coalesce(b.n, 0) ELSE 0 END
+            + coalesce(nc.n, 0) AS BIGINT) AS closed_loans,
+       pro.promoted AS promoted_member_id,
+       CASE WHEN pro.promoted IS NOT NULL THEN (SELECT coalesce(max(loan_id), 0) FROM book_loans) + q.seq END AS new_loan_id
+FROM q LEFT JOIN first f ON f.seq = q.seq
+LEFT JOIN base b ON b.member_id = q.member_id AND b.book_id = q.book_id
+LEFT JOIN s ON s.seq = q.seq
+LEFT JOIN newc nc ON nc.seq = q.seq LEFT JOIN pro ON pro.seq = q.seq
+"""
+
+
+RETURN_AND_PROMOTE_SQL = _return_and_promote_sql(False)
+RETURN_AND_PROMOTE_CORRECTED_SQL = _return_and_promote_sql(True)
