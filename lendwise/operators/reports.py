@@ -1,7 +1,7 @@
 """Analytical questions over the library tables.
 
 Each function takes a ``Library`` (and ``as_of`` where the answer depends on the day) and returns a
-lazy DataFrame. Some reports reproduce a known quirk of the original SQL on purpose (a NULL-aware
+lazy DataFrame. Some reports reproduce a known quirk of the legacy report SQL on purpose (a NULL-aware
 ``NOT IN``, a ``LEAD`` labelled with the earlier month, an inner join that drops months); those
 take ``corrected=True`` for the evident intent, and the docstring says which is which.
 
@@ -58,7 +58,7 @@ def _window_loans(lib: Library, as_of, months: int) -> DataFrame:
 def loyal_members(lib: Library, as_of, months: int = 12, n: int = 3, corrected: bool = False) -> DataFrame:
     """Top ``n`` borrowers of the last ``months`` months with no positive fine in that window.
 
-    The original excludes fined members with ``NOT IN``: one fined loan with a NULL member_id
+    The legacy report excludes fined members with ``NOT IN``: one fined loan with a NULL member_id
     makes the predicate unknown for everybody and empties the result. That is kept by default
     through a one-row flag; ``corrected=True`` excludes only members who were themselves fined.
     """
@@ -348,7 +348,7 @@ def _paid_and_fined(lib: Library) -> DataFrame:
 def top_revenue_members(lib: Library, n: int = 10, corrected: bool = False) -> DataFrame:
     """Ten members ranked by payments plus fines.
 
-    As the original computes it, a member missing either side has a NULL total, and NULLs sort
+    As the legacy report computes it, a member missing either side has a NULL total, and NULLs sort
     first in a descending order, so such members lead the list; ``corrected=True`` counts a
     missing side as 0. Ties in the limit go to the lower member_id.
     """
@@ -459,7 +459,7 @@ def _growth_text(num: F.Column, den: F.Column) -> F.Column:
 def monthly_loan_growth(lib: Library, as_of, months: int = 12, corrected: bool = False) -> DataFrame:
     """Month-over-month loan growth over the window, one row per month with loans.
 
-    As written originally, each month is labelled with the growth from it to the *next* listed
+    As the legacy report writes it, each month is labelled with the growth from it to the *next* listed
     month (``LEAD``) and the count is not shown; ``corrected=True`` compares each month with the
     previous listed month (``LAG``) and adds ``total_loans``. The window runs over at most
     ``months + 1`` aggregated rows.
@@ -498,7 +498,7 @@ MONTHLY_LOAN_GROWTH_CORRECTED_SQL = _growth_sql(True)
 def monthly_revenue(lib: Library, as_of, months: int = 12, corrected: bool = False) -> DataFrame:
     """Payments (by payment month) plus fines (by loan month) per month of the window.
 
-    The original inner-joins the two monthly sums, so a month present on one side only is
+    The legacy report inner-joins the two monthly sums, so a month present on one side only is
     dropped and an all-NULL fine month gives a NULL total; ``corrected=True`` keeps every month
     and counts a missing side as 0.
     """
@@ -589,7 +589,7 @@ def _loans_per_book(lib: Library) -> DataFrame:
 def popular_books(lib: Library, min_borrows: int = 10, corrected: bool = False) -> DataFrame:
     """Books borrowed at least ``min_borrows`` times, with their mean rating (0 with none).
 
-    The original joins loans and reviews to the book at once, so a book's borrows are its loans
+    The legacy report joins loans and reviews to the book at once, so a book's borrows are its loans
     times its reviews (at least one); ``corrected=True`` counts each loan once.
     """
     reviews = lib.reviews.groupBy("book_id").agg(

@@ -5,7 +5,7 @@ the first rejection stops the change and keeps none of its logs. Here every chan
 its own (``as_of`` is the day it was committed), so each rule set is a projection of column
 expressions over the deduplicated feed: no join, no shuffle beyond the ``seq`` deduplication.
 
-Two orders exist. The *reference order* is the one the database actually fires (rules of one
+Two orders exist. The *firing order* is the one the database actually uses (rules of one
 timing run in name order): loan inserts are validated before defaults are filled, and on a loan
 update the late surcharge is computed before, and then overwritten by, the return pricing. The
 *corrected order* fills defaults before validating and stamps the return before pricing it.
@@ -71,9 +71,9 @@ def _is_weekend(d: Column) -> Column:
 
 
 def loan_insert_rules(lib: Library, corrected: bool = False) -> DataFrame:
-    """Loan inserts judged in the reference order (validate, then fill defaults) or corrected.
+    """Loan inserts judged in the firing order (validate, then fill defaults) or corrected.
 
-    Reference order: reject ``due_before_loan`` then ``weekend_loan`` on the image as given,
+    Firing order: reject ``due_before_loan`` then ``weekend_loan`` on the image as given,
     then a NULL loan_date becomes the commit day and a NULL due_date loan_date + 14, unchecked.
     Corrected (``validate_new_loans``): defaults first, then the same two checks.
     """
@@ -131,7 +131,7 @@ def _surcharge(fine: Column, returned: Column) -> Column:
 
 
 def loan_update_rules(lib: Library) -> DataFrame:
-    """Loan updates in the reference firing order.
+    """Loan updates in the database's firing order.
 
     1) surcharge on the image's fine; 2) reject ``fine_limit`` on that fine; 3) when the update
     assigns return_date, the fine is re-priced at 10 per late day, discarding the surcharge;

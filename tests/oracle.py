@@ -1,4 +1,4 @@
-"""Brute-force references: the feed, rule and desk semantics replayed one change or request at a time.
+"""Brute-force replays: the feed, rule and desk semantics replayed one change or request at a time.
 
 They read the extracts with pyarrow and walk the rows in seq order in plain Python, exactly as the
 operations are specified, so the Spark operators can be compared with them on small tables.
