@@ -293,3 +293,31 @@ SELECT coalesce(bk, ak) AS loan_id,
        CASE WHEN bk IS NOT NULL AND ak IS NOT NULL THEN diffs ELSE []::VARCHAR[] END AS changed_cols
 FROM j WHERE bk IS NULL OR ak IS NULL OR len(diffs) > 0
 """
+
+
+def _json_text_sql(col: str) -> str:
+    """DuckDB: the seven loan fields of image ``col`` as compact JSON text, NULL fields kept."""
+    def value(field: str, kind: str) -> str:
+        if kind == "DATE":
+            return f"""coalesce('"' || strftime({json_field(col, field, 'DATE')}, '%Y-%m-%d') || '"', 'null')"""
+        if kind == "MONEY":
+            return f"coalesce(printf('%.2f', {json_field(col, field, 'DECIMAL(7,2)')}), 'null')"
+        return f"coalesce(CAST({json_field(col, field, 'BIGINT')} AS VARCHAR), 'null')"
+
+    kinds = {"loan_id": "BIGINT", "book_id": "BIGINT", "member_id": "BIGINT", "loan_date": "DATE",
+             "due_date": "DATE", "return_date": "DATE", "fine": "MONEY"}
+    pieces = [f"""'{"," if i else "{"}"{f}":' || {value(f, k)}""" for i, (f, k) in enumerate(kinds.items())]
+    return " || ".join(pieces) + " || '}'"
+
+
+AUDIT_LOAN_CHANGES_SQL = f"""
+SELECT seq, op AS event_type,
+       CASE WHEN op = 'DELETE' THEN {json_field('old_row', 'book_id', 'BIGINT')} ELSE {json_field('new_row', 'book_id', 'BIGINT')} END
+         AS book_id,
+       CASE WHEN op = 'DELETE' THEN {json_field('old_row', 'member_id', 'BIGINT')} ELSE {json_field('new_row', 'member_id', 'BIGINT')} END
+         AS member_id,
+       changed_at AS event_time,
+       CASE WHEN {json_ok('old_row')} THEN {_json_text_sql('old_row')} ELSE old_row END AS old_data,
+       CASE WHEN {json_ok('new_row')} THEN {_json_text_sql('new_row')} ELSE new_row END AS new_data
+FROM {feed_changes('book_loans')} c
+"""
