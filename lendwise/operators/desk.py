@@ -667,3 +667,30 @@ LEFT JOIN newc nc ON nc.seq = q.seq LEFT JOIN pro ON pro.seq = q.seq
 
 RETURN_AND_PROMOTE_SQL = _return_and_promote_sql(False)
 RETURN_AND_PROMOTE_CORRECTED_SQL = _return_and_promote_sql(True)
+
+_ISSUE_OUTCOME = """CASE WHEN q.loan_id IS NULL OR k.taken OR list_contains(w.keys, q.loan_id) THEN 'rejected_key'
+            WHEN NOT k.ok THEN 'rejected_unknown'
+            WHEN k.busy OR list_contains(w.books, q.book_id) THEN 'book_on_loan' ELSE 'issued' END"""
+
+#: The issue requests walked one at a time in seq order (a recursive statement carrying the
+#: loan ids and books claimed so far): a statement of the answer, not a plan for large batches.
+ISSUE_LOANS_SQL = f"""
+WITH RECURSIVE
+q AS (SELECT row_number() OVER (ORDER BY seq) AS n, seq, loan_id, book_id, member_id FROM desk_requests WHERE kind = 'issue'),
+k AS (SELECT q.n,
+             (q.book_id IS NOT NULL AND q.member_id IS NOT NULL
+              AND EXISTS (SELECT 1 FROM books b WHERE b.book_id = q.book_id)
+              AND EXISTS (SELECT 1 FROM members m WHERE m.member_id = q.member_id)) AS ok,
+             EXISTS (SELECT 1 FROM book_loans l WHERE l.loan_id = q.loan_id) AS taken,
+             EXISTS (SELECT 1 FROM book_loans l WHERE l.book_id = q.book_id AND l.return_date IS NULL) AS busy
+      FROM q),
+walk(n, seq, outcome, keys, books) AS (
+  SELECT 0::BIGINT, NULL::BIGINT, NULL::VARCHAR, []::BIGINT[], []::BIGINT[]
+  UNION ALL
+  SELECT q.n, q.seq, {_ISSUE_OUTCOME},
+         CASE WHEN {_ISSUE_OUTCOME} = 'issued' THEN list_append(w.keys, q.loan_id) ELSE w.keys END,
+         CASE WHEN {_ISSUE_OUTCOME} = 'issued' THEN list_append(w.books, q.book_id) ELSE w.books END
+  FROM walk w JOIN q ON q.n = w.n + 1 JOIN k ON k.n = q.n
+)
+SELECT seq, outcome FROM walk WHERE n > 0
+"""
