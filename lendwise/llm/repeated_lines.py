@@ -17,10 +17,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwise.llm.stored import row_id, store
+from lendwise.llm.stored import broadcast_if_small, row_id, store
 
 #: Lines of one side of a comparison that a task holds at once.
 BLOCK_LINES = 2000
+#: Up to so many removed lines are sent to every task, 12 bytes each, rather than shuffling all texts.
+FEW_LINES = 1_000_000
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -146,7 +148,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 40) -
 
     # The text of each distinct long line comes from its first place.
     leads = firsts.select("digest", "first.id", "first.no")
-    distinct = lines.where(F.length("line") >= max(shortest, edits + 1)).join(leads, ["digest", "id", "no"]).dropDuplicates(["digest"])
+    distinct = lines.where(F.length("line") >= max(shortest, edits + 1)).join(leads, ["digest", "id", "no"]).dropDuplicates(["digest", "id", "no"])
     distinct = store(distinct, "lines")
     keys = distinct.select("digest", "line").mapInArrow(_index_lines(edits), "key long, digest long, indexed boolean")
     group = Window.partitionBy("key")
@@ -156,12 +158,16 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 40) -
     )
     blocks = F.ceil(F.col("n") / BLOCK_LINES).cast("int")
     own = F.pmod(F.xxhash64("digest"), blocks).cast("int")
-    meeting = store(meeting, "meeting").select("key", "digest", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    meeting = store(meeting, "meeting")
+    compared = distinct.join(broadcast_if_small(meeting.select("digest").distinct()), "digest", "left_semi")
+    meeting = meeting.select("key", "digest", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     meeting = meeting.select("key", "digest", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    later = meeting.join(distinct, "digest").groupBy("key", "i", "j").applyInArrow(_later_lines(edits), "digest long").distinct()
+    later = meeting.join(compared, "digest").groupBy("key", "i", "j").applyInArrow(_later_lines(edits), "digest long").distinct()
 
     fates = firsts.join(later.withColumn("later", F.lit(True)), "digest", "left")
     first = (F.col("first.id") == F.col("id")) & (F.col("first.no") == F.col("no"))
-    gone = places.join(fates, "digest").where(F.col("later").isNotNull() | ~first).groupBy("id").agg(F.collect_set("no").alias("gone"))
-    joined = rows.join(store(gone, "gone"), "id", "left").select("doc_id", "text", "gone")
+    gone = store(places.join(fates, "digest").where(F.col("later").isNotNull() | ~first).select("id", "no"), "gone")
+    few = gone.limit(FEW_LINES + 1).count() <= FEW_LINES
+    gone = gone.groupBy("id").agg(F.collect_set("no").alias("gone"))
+    joined = rows.join(F.broadcast(gone) if few else gone, "id", "left").select("doc_id", "text", "gone")
     return joined.mapInArrow(_keep_lines, "doc_id long, n_lines long, n_removed long, kept_text string")

@@ -41,6 +41,11 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(ids: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark short rows (ids, numbers) for broadcast if there are at most ``rows``; else Spark shuffles the join."""
+    return F.broadcast(ids) if ids.limit(rows + 1).count() <= rows else ids
+
+
 def row_id(column: str = "doc_id"):
     """The id as a number, with ``NO_ID`` for null."""
     return F.coalesce(F.col(column).cast("long"), F.lit(NO_ID))
