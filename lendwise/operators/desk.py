@@ -171,7 +171,8 @@ def return_and_promote(lib: Library, as_of, rate: int = 5, corrected: bool = Fal
     the promoted member's reservations of the book all become 'Completed'. ``corrected=True``
     serves only a pair's first return and only when the pair held an open loan before the batch
     (a promoted member returns in a later batch), and completes only pending reservations.
-    Reservations with no member cannot be lent to and are left out of the queue.
+    A reservation with no member cannot be served: once it is first in the queue, copies go back
+    on the shelf and nobody behind it is promoted.
     """
     req = _requests(lib, "return").select("seq", "member_id", "book_id")
     first_of_pair = req.groupBy("member_id", "book_id").agg(F.min("seq").alias("seq"))
@@ -183,15 +184,13 @@ def return_and_promote(lib: Library, as_of, rate: int = 5, corrected: bool = Fal
         serving = req.join(effective.select("seq"), "seq", "left_semi")
     by_book = serving.where(F.col("book_id").isNotNull())
     nth = ordered_index(by_book, [F.col("seq").asc()], keys=["book_id"], name="i")
-    pending = lib.reservations.where((F.col("status") == "Pending") & F.col("member_id").isNotNull())
-    queue = pending.groupBy("book_id", "member_id").agg(
-        F.min(
-            F.struct(
-                F.col("reservation_date").isNull().alias("n"), F.col("reservation_date").alias("d"),
-                F.col("reservation_id").alias("r"),
-            )
-        ).alias("key")
+    place = F.struct(
+        F.col("reservation_date").isNull().alias("n"), F.col("reservation_date").alias("d"), F.col("reservation_id").alias("r")
     )
+    queue = lib.reservations.where(F.col("status") == "Pending").groupBy("book_id", "member_id").agg(F.min(place).alias("key"))
+    blocked = queue.where(F.col("member_id").isNull()).select("book_id", F.col("key").alias("_stop"))
+    queue = queue.where(F.col("member_id").isNotNull()).join(blocked, "book_id", "left")
+    queue = queue.where(F.col("_stop").isNull() | (F.col("key") < F.col("_stop"))).drop("_stop")
     queue = ordered_index(
         queue, [F.col("key.n").asc(), F.col("key.d").asc(), F.col("key.r").asc()], keys=["book_id"], name="i"
     )
@@ -363,14 +362,13 @@ def record_payments(lib: Library, as_of) -> DeskResult:
 # Issue by loan id
 
 
-def issue_loans(lib: Library, as_of, max_rounds: int = 64) -> DeskResult:
+def issue_loans(lib: Library, as_of) -> DeskResult:
     """Insert requested loans for books with no open loan; outcomes rejected_key,
     rejected_unknown, book_on_loan or issued.
 
     Requests that pass the fixed checks compete for their loan id and their book; the earliest
     unsettled request of both is issued, and later rivals of an issued request are rejected.
-    Each round settles at least the earliest open request; ``max_rounds`` bounds a pathological
-    chain and raises rather than return a partial answer.
+    Each round settles at least the earliest open request, so the rounds come to an end.
     """
     req = _known(_requests(lib, "issue").select("seq", "loan_id", "book_id", "member_id", "due_date"), lib)
     taken = lib.book_loans.select("loan_id").distinct().withColumn("_taken", F.lit(True))
@@ -379,7 +377,7 @@ def issue_loans(lib: Library, as_of, max_rounds: int = 64) -> DeskResult:
     key_ok = F.col("loan_id").isNotNull() & F.col("_taken").isNull()
     cand = req.where(key_ok & F.col("known") & F.col("_busy").isNull()).select("seq", "loan_id", "book_id")
     state = cut_lineage(cand.withColumn("st", F.lit("U")))
-    for _ in range(max_rounds):
+    while True:
         active = state.where(F.col("st").isin("U", "I"))
         mk = active.groupBy("loan_id").agg(F.min("seq").alias("_mk"))
         mb = active.groupBy("book_id").agg(F.min("seq").alias("_mb"))
@@ -400,8 +398,6 @@ def issue_loans(lib: Library, as_of, max_rounds: int = 64) -> DeskResult:
         state = cut_lineage(s)
         if state.where(F.col("st") == "U").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"issue requests still unsettled after {max_rounds} rounds")
     issued = state.where(F.col("st") == "I").select("seq", "loan_id", "book_id")
     first_key = issued.groupBy("loan_id").agg(F.min("seq").alias("_key_seq"))
     first_book = issued.groupBy("book_id").agg(F.min("seq").alias("_book_seq"))
@@ -648,8 +644,10 @@ s AS ({served}),
 nth AS (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY seq) AS i FROM s WHERE book_id IS NOT NULL),
 pr AS (SELECT book_id, member_id, reservation_date AS d, reservation_id AS r,
               row_number() OVER (PARTITION BY book_id, member_id ORDER BY reservation_date NULLS LAST, reservation_id) AS rn
-       FROM reservations WHERE status = 'Pending' AND member_id IS NOT NULL),
-qu AS (SELECT book_id, member_id, row_number() OVER (PARTITION BY book_id ORDER BY d NULLS LAST, r) AS i FROM pr WHERE rn = 1),
+       FROM reservations WHERE status = 'Pending'),
+line AS (SELECT book_id, member_id, row_number() OVER (PARTITION BY book_id ORDER BY d NULLS LAST, r) AS i FROM pr WHERE rn = 1),
+qu AS (SELECT * FROM line a WHERE NOT EXISTS (
+         SELECT 1 FROM line z WHERE z.book_id = a.book_id AND z.member_id IS NULL AND z.i <= a.i)),
 pro AS (SELECT nth.seq, nth.book_id, qu.member_id AS promoted FROM nth LEFT JOIN qu ON qu.book_id = nth.book_id AND qu.i = nth.i),
 given AS (SELECT promoted AS member_id, book_id, seq AS promo_seq FROM pro WHERE promoted IS NOT NULL),
 newc AS ({closer})

@@ -103,7 +103,7 @@ LOYAL_MEMBERS_CORRECTED_SQL = _loyal_sql(True)
 
 def members_never_borrowed(lib: Library) -> DataFrame:
     """Members whose id appears on no loan."""
-    return lib.members.join(lib.book_loans.select("member_id"), "member_id", "left_anti").select(
+    return lib.members.join(lib.book_loans.select("member_id").distinct(), "member_id", "left_anti").select(
         "member_id", "first_name", "last_name", "email"
     )
 
@@ -645,7 +645,7 @@ SELECT book_id, title, year, total_borrows, rank_in_year FROM r WHERE rank_in_ye
 
 def books_not_on_loan(lib: Library) -> DataFrame:
     """Books with no open loan, whatever their stock."""
-    open_loans = lib.book_loans.where(is_open()).select("book_id")
+    open_loans = lib.book_loans.where(is_open()).select("book_id").distinct()
     return lib.books.join(open_loans, "book_id", "left_anti").select("book_id", "title")
 
 
@@ -854,8 +854,8 @@ WITH s AS (SELECT min(loan_date) AS lo, max(loan_date) AS hi FROM book_loans),
 d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM s),
 l AS (SELECT loan_date, count(*) AS n FROM book_loans WHERE loan_date IS NOT NULL GROUP BY 1)
 SELECT d.date, CAST(year(d.date) AS INTEGER) AS year, CAST(month(d.date) AS INTEGER) AS month,
-       CAST(day(d.date) AS INTEGER) AS day, rpad(strftime(d.date, '%B'), 9, ' ') AS month_name,
-       CAST(dayofweek(d.date) AS INTEGER) AS week_num, strftime(d.date, '%A') AS week_name,
+       CAST(day(d.date) AS INTEGER) AS day, strftime(d.date, '%b') AS month_name,
+       CAST(dayofweek(d.date) AS INTEGER) AS week_num, rpad(strftime(d.date, '%A'), 9, ' ') AS week_name,
        CAST(coalesce(l.n, 0) AS BIGINT) AS loans
 FROM d LEFT JOIN l ON l.loan_date = d.date
 """

@@ -101,8 +101,8 @@ class Library:
 def calendar(spark: SparkSession, start, end) -> DataFrame:
     """One row per day from ``start`` to ``end``, both included.
 
-    Columns: date, year, month, day, month_name (full English name padded to 9 characters),
-    week_num (day of week, Sunday = 0) and week_name (full weekday name). Built with
+    Columns: date, year, month, day, month_name (short English name), week_num
+    (day of week, Sunday = 0) and week_name (full weekday name padded to 9 characters). Built with
     ``sequence`` rather than row-by-row recursion, split into yearly ranges so that no single
     array holds the whole span.
     """
@@ -117,9 +117,9 @@ def calendar(spark: SparkSession, start, end) -> DataFrame:
         F.year("date").alias("year"),
         F.month("date").alias("month"),
         F.dayofmonth("date").alias("day"),
-        F.rpad(F.date_format("date", "MMMM"), 9, " ").alias("month_name"),
+        F.date_format("date", "MMM").alias("month_name"),
         (F.dayofweek("date") - 1).alias("week_num"),
-        F.date_format("date", "EEEE").alias("week_name"),
+        F.rpad(F.date_format("date", "EEEE"), 9, " ").alias("week_name"),
     )
 
 
@@ -140,7 +140,7 @@ def calendar_between(bounds: DataFrame, lo: str, hi: str) -> DataFrame:
         F.year("date").alias("year"),
         F.month("date").alias("month"),
         F.dayofmonth("date").alias("day"),
-        F.rpad(F.date_format("date", "MMMM"), 9, " ").alias("month_name"),
+        F.date_format("date", "MMM").alias("month_name"),
         (F.dayofweek("date") - 1).alias("week_num"),
-        F.date_format("date", "EEEE").alias("week_name"),
+        F.rpad(F.date_format("date", "EEEE"), 9, " ").alias("week_name"),
     )

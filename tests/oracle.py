@@ -310,10 +310,10 @@ def return_and_promote(root: str) -> dict:
         promoted = None
         if b is not None:
             queue = sorted(
-                (r for r in res if r["book_id"] == b and r["status"] == "Pending" and r["member_id"] is not None),
+                (r for r in res if r["book_id"] == b and r["status"] == "Pending"),
                 key=lambda r: (r["reservation_date"] is None, r["reservation_date"] or AS_OF, r["reservation_id"]),
             )
-            if queue:
+            if queue and queue[0]["member_id"] is not None:
                 promoted = queue[0]["member_id"]
                 loans.append({"member_id": promoted, "book_id": b, "return_date": None})
                 for r in res:
@@ -443,11 +443,11 @@ def return_and_promote_corrected(root: str) -> dict:
         served.add(key)
         closed = open_pairs[key]
         queue = sorted(
-            (r for r in res if r["book_id"] == q["book_id"] and r["status"] == "Pending" and r["member_id"] is not None),
+            (r for r in res if r["book_id"] == q["book_id"] and r["status"] == "Pending"),
             key=lambda r: (r["reservation_date"] is None, r["reservation_date"] or AS_OF, r["reservation_id"]),
         )
         promoted = None
-        if queue:
+        if queue and queue[0]["member_id"] is not None:
             promoted = queue[0]["member_id"]
             for r in res:
                 if r["member_id"] == promoted and r["book_id"] == q["book_id"] and r["status"] == "Pending":
