@@ -19,7 +19,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.llm.stored import components, row_id, store
+from lendwise.llm.stored import broadcast_if_small, components, row_id, store
 
 #: Notes kept from steps 0-63, then from 64-127, 128-255 and so on.
 NOTES = 64
@@ -155,7 +155,7 @@ def edited_fingerprints(docs: DataFrame, part_chars: int = 6_000_000) -> DataFra
     own = F.struct("part", F.lit(True).alias("own"))
     also = F.struct(F.col("guest.part").alias("part"), F.col("guest.own").alias("own"))
     guests = guests.select("id", F.struct("part", "own").alias("guest"))
-    copied = placed.join(guests, "id", "left").withColumn("to", F.explode(F.array_compact(F.array(own, F.when(F.col("guest").isNotNull(), also)))))
+    copied = placed.join(broadcast_if_small(guests), "id", "left").withColumn("to", F.explode(F.array_compact(F.array(own, F.when(F.col("guest").isNotNull(), also)))))
     dealt = copied.select("doc_id", "id", "text", "to.part", "to.own").repartition("part")
     ordered = dealt.sortWithinPartitions("part", F.desc("own"), "id", "text").select("doc_id", "text", "part", "own")
     return ordered.mapInArrow(
