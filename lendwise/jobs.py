@@ -414,32 +414,29 @@ def log_salary_change(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def log_due_date_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Loan due-date assignment log. Appended to the ``due_date_log`` under ``out``; returns this feed's rows."""
+    """Loan due-date assignment log. Appended to the ``practice_loans_log`` under ``out``; returns this feed's rows."""
     lib = Library.read(spark, root)
     rows = feed.log_due_date_changes(lib)
-    apply.append_log(spark, f"{out or scratch_path(spark, 'logs')}/due_date_log", rows)
+    apply.append_log(spark, f"{out or scratch_path(spark, 'logs')}/practice_loans_log", rows, ("seq", "action_type"))
     return rows
 
 
 def apply_loan_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Loan changes through the loan rules in the database's firing order. Writes the rule set's decisions and log rows under ``out``."""
     lib = Library.read(spark, root)
-    apply.apply_loan_rule_set(lib, out or scratch_path(spark, 'loan-rules'), corrected=False)
-    return rules.apply_loan_rules(lib)
+    return apply.apply_loan_rule_set(lib, out or scratch_path(spark, 'loan-rules'), corrected=False)
 
 
 def apply_loan_rules_corrected(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Loan changes through the loan rules in the corrected order. Writes the rule set's decisions and log rows under ``out``."""
     lib = Library.read(spark, root)
-    apply.apply_loan_rule_set(lib, out or scratch_path(spark, 'loan-rules'), corrected=True)
-    return rules.apply_loan_rules(lib, corrected=True)
+    return apply.apply_loan_rule_set(lib, out or scratch_path(spark, 'loan-rules'), corrected=True)
 
 
 def apply_member_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Roster changes through the roster rules. Writes the rule set's decisions and log rows under ``out``."""
     lib = Library.read(spark, root)
-    apply.apply_member_rule_set(lib, out or scratch_path(spark, 'member-rules'))
-    return rules.apply_member_rules(lib)
+    return apply.apply_member_rule_set(lib, out or scratch_path(spark, 'member-rules'))
 
 
 def validate_new_loans(spark: SparkSession, root: str) -> DataFrame:
@@ -471,7 +468,7 @@ def member_update_rules(spark: SparkSession, root: str, out: str | None = None)
 def member_delete_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Roster deletes checked. Writes the rule set's decisions and log rows under ``out``."""
     lib = Library.read(spark, root)
-    apply.apply_member_rule_set(lib, out or scratch_path(spark, 'member-rules'))
+    apply.apply_member_rule_set(lib, out or scratch_path(spark, "practice-log"))
     return rules.member_delete_rules(lib)
 
 
@@ -590,12 +587,10 @@ def stream_loan_rules(spark: SparkSession, root: str, out: str | None = None, ch
 
 def stream_refresh(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
                    as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Run the refresh stream over the feed until it has consumed every file; the merged loans."""
+    """Take in the whole feed, then republish the changed tables and all reports; the merged loans."""
     out = out or scratch_path(spark, "refresh")
-    q = feed_stream.start_refresh(spark, root, root, out, checkpoint or f"{out}/_checkpoint", as_of,
-                                  name_glob=FEED_FILE)
-    q.awaitTermination()
-    return feed_stream.current_loans(spark, out)
+    feed_stream.refresh(spark, root, root, out, checkpoint or f"{out}/_checkpoint", as_of, name_glob=FEED_FILE)
+    return feed_stream.current_table(spark, out, "book_loans")
 
 
 def process_desk_day(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:

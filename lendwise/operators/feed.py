@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.schemas import BOOK_LOANS, MEMBER_IMAGE
+from ..functions.schemas import BOOK_LOANS, CORE_TABLES, IMAGE_SCHEMAS, MEMBER_IMAGE, MEMBERS
 from ..functions.exprs import full_name
 from ..functions.sqltext import feed_changes, json_field, json_ok
 from ..sources.changes import sets, table_changes
@@ -36,10 +36,21 @@ def _image_ok(op: F.Column) -> F.Column:
     return F.when(op == "DELETE", F.lit(True)).otherwise(F.col("new_ok"))
 
 
-def merge_loans(lib: Library) -> tuple[DataFrame, DataFrame]:
-    """(merged loan table, quarantined changes whose image does not parse)."""
-    ch = loan_changes(lib)
+def merge_table(lib: Library, table: str) -> tuple[DataFrame, DataFrame]:
+    """(``table`` after its captured changes, quarantined changes whose image cannot be read).
+
+    The last change of each key wins. Columns that the images lack keep the extract's values; such
+    partial images change rows of the extract but add none. An image with a number too large for
+    its column counts as unreadable.
+    """
+    schema, image = CORE_TABLES[table], IMAGE_SCHEMAS[table]
+    key, *columns = schema.names
+    ch = table_changes(lib, table)
     ok = _image_ok(F.col("op"))
+    for field in image.fields:
+        if field.dataType != schema[field.name].dataType:
+            new = F.col(f"new.{field.name}")
+            ok = ok & (new.isNull() | new.try_cast(schema[field.name].dataType).isNotNull())
     quarantined = ch.where(~ok).select(
         "seq", "table_name", "op", "row_key", "new_row", "changed_at", F.lit("bad_image").alias("reason")
     )
@@ -49,17 +60,22 @@ def merge_loans(lib: Library) -> tuple[DataFrame, DataFrame]:
         .agg(F.max(F.struct("seq", "op", "new")).alias("c"))
         .select(F.col("row_key").alias("_key"), F.col("c.op").alias("_op"), F.col("c.new").alias("_new"))
     )
-    base = lib.book_loans
-    j = base.join(last, base["loan_id"] == last["_key"], "full")
+    base = lib.table(table)
+    j = base.join(last, base[key] == last["_key"], "full")
     touched = F.col("_key").isNotNull()
-    cols = [
-        F.when(touched, F.col("_key")).otherwise(F.col("loan_id")).alias("loan_id")
-    ] + [
-        F.when(touched, F.col(f"_new.{c}")).otherwise(F.col(c)).cast(BOOK_LOANS[c].dataType).alias(c)
-        for c in LOAN_COLUMNS[1:]
-    ]
-    merged = j.where(~touched | (F.col("_op") != "DELETE")).select(*cols)
-    return merged, quarantined
+    kept = F.col("_op") != "DELETE"
+    if set(image.names) != set(schema.names):
+        kept = kept & F.col(key).isNotNull()
+    cols = [F.when(touched, F.col("_key")).otherwise(F.col(key)).alias(key)]
+    for c in columns:
+        changed = F.when(touched, F.col(f"_new.{c}").try_cast(schema[c].dataType)).otherwise(F.col(c)) if c in image.names else F.col(c)
+        cols.append(changed.alias(c))
+    return j.where(~touched | kept).select(*cols), quarantined
+
+
+def merge_loans(lib: Library) -> tuple[DataFrame, DataFrame]:
+    """(merged loan table, quarantined changes whose image does not parse)."""
+    return merge_table(lib, "book_loans")
 
 
 def merge_loan_changes(lib: Library) -> DataFrame:
@@ -72,8 +88,11 @@ def roster(lib: Library) -> DataFrame:
     return lib.members.select("member_id", full_name().alias("member_name"), "join_date")
 
 
-def merge_members(lib: Library) -> tuple[DataFrame, DataFrame]:
-    """(roster after the member changes, misses and unparsable changes).
+def _merged_members(lib: Library) -> tuple[DataFrame, DataFrame]:
+    """(members after the member changes, misses and unparsable changes).
+
+    Besides the columns of the member table, a row has ``member_name`` and ``_renamed``: whether a
+    change gave it another name than its first and last name make.
 
     INSERT adds the image if the key is absent, UPDATE replaces a present row, DELETE removes a
     present row. Presence before a change is given by the last INSERT (present) or DELETE
@@ -82,7 +101,7 @@ def merge_members(lib: Library) -> tuple[DataFrame, DataFrame]:
     ch = table_changes(lib, "members")
     ok = _image_ok(F.col("op"))
     bad = ch.where(~ok).select("seq", "op", "row_key", F.lit("bad_image").alias("reason"))
-    before = roster(lib)
+    before = lib.members.withColumn("member_name", full_name())
     exists = before.select(F.col("member_id").alias("row_key"), F.lit(True).alias("_in_roster"))
     valid = ch.where(ok).join(exists, "row_key", "left")
     valid = valid.withColumn("_id_op", F.when(F.col("op").isin("INSERT", "DELETE"), F.col("op")))
@@ -103,14 +122,36 @@ def merge_members(lib: Library) -> tuple[DataFrame, DataFrame]:
     in_roster = F.col("member_id").isNotNull()
     alive = F.when(F.col("last_id").isNull(), in_roster).otherwise(F.col("last_id.op") == "INSERT")
     written = F.col("last_write").isNotNull()
+    name = F.col("last_write.new.member_name")
     out = j.where(alive).select(
         F.coalesce(F.col("member_id"), F.col("row_key")).alias("member_id"),
-        F.when(written, F.col("last_write.new.member_name")).otherwise(F.col("member_name")).alias("member_name"),
+        F.when(written, name).otherwise(F.col("member_name")).alias("member_name"),
         F.when(written, F.col("last_write.new.join_date")).otherwise(F.col("join_date")).alias("join_date"),
+        (written & ~name.eqNullSafe(F.col("member_name"))).alias("_renamed"),
+        *[c for c in MEMBERS.names if c not in ("member_id", "join_date")],
     )
     return out, bad.unionByName(misses)
 
 
+def merge_members(lib: Library) -> tuple[DataFrame, DataFrame]:
+    """(roster after the member changes, misses and unparsable changes)."""
+    merged, misses = _merged_members(lib)
+    return merged.select(*MEMBER_COLUMNS), misses
+
+
+def merge_member_table(lib: Library) -> DataFrame:
+    """The member table after the member changes.
+
+    A changed name is cut at its first blank into first and last name; without a blank the last name
+    is empty. Columns that the roster does not carry keep their values, and are NULL for new members.
+    """
+    merged, _ = _merged_members(lib)
+    first = F.substring_index("member_name", " ", 1)
+    rest = F.expr("substring(member_name, length(substring_index(member_name, ' ', 1)) + 2)")
+    names = {"first_name": first, "last_name": rest}
+    return merged.select(*[F.when(F.col("_renamed"), names[c]).otherwise(F.col(c)).alias(c) if c in names else c for c in MEMBERS.names])
+
+
 def merge_member_changes(lib: Library) -> DataFrame:
     """The member roster after the member changes."""
     return merge_members(lib)[0]

@@ -2,13 +2,15 @@
 
 Tables an operator rewrites (the merged loan table, the roster, the tables after a counter day)
 are written as one published run (``publish``), so a reader sees the old tables or the new
-ones, never a mix. Logs grow by appending: ``append_log`` adds only the rows whose ``seq`` the
+ones, never a mix. Logs grow by appending: ``append_log`` adds only the rows whose keys the
 log does not hold yet, so running the same changes again appends nothing. The practice log of
-the roster rules is also purged of deleted members, so it is rewritten as a published run.
+the members is also purged of deleted members, so it is rewritten as a published run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +37,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and any(s.getPath().getName().endswith(".parquet") for s in fs.listStatus(p))
 
 
-def append_log(spark: SparkSession, path: str, rows: DataFrame, key: str = "seq") -> DataFrame:
-    """Append the rows whose ``key`` is new to the log at ``path``; the whole log after it."""
+def _unseen(rows: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` the log does not hold; NULL equals NULL."""
+    seen = log.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    return rows.join(seen, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_anti")
+
+
+def append_log(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str] = ("seq",)) -> DataFrame:
+    """Append the rows whose ``keys`` are new to the log at ``path``; the whole log after it."""
     fresh = rows
     if _exists(spark, path):
-        seen = spark.read.parquet(path).select(key).distinct()
-        fresh = rows.join(seen, key, "left_anti")
+        fresh = _unseen(rows, spark.read.parquet(path), keys)
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
@@ -63,15 +70,23 @@ def apply_member_feed(lib: Library, out: str) -> DataFrame:
     return lib.spark.read.parquet(f"{run}/roster")
 
 
-def append_change_logs(lib: Library, out: str) -> dict[str, DataFrame]:
-    """Append the audit, reservation status, salary and due-date logs of the feed under ``out``."""
-    spark, o = lib.spark, out.rstrip("/")
-    return {
-        "audit_log": append_log(spark, f"{o}/audit_log", feed.audit_loan_changes(lib)),
-        "reservation_status_log": append_log(spark, f"{o}/reservation_status_log", feed.log_reservation_status(lib)),
-        "salary_audit_log": append_log(spark, f"{o}/salary_audit_log", feed.log_salary_change(lib)),
-        "due_date_log": append_log(spark, f"{o}/due_date_log", feed.log_due_date_changes(lib)),
-    }
+def update_member_log(spark: SparkSession, out: str, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+    """Publish the members' practice log under ``out`` with ``rows`` added and deleted members purged.
+
+    ``rows`` has seq and the log's columns; those the log holds already are not added again.
+    ``deleted`` (member_id) lists members whose delete was accepted. They are remembered beside the
+    log, so no later run brings their rows back.
+    """
+    root = f"{out.rstrip('/')}/practice_members_log"
+    log = rows.select("seq", *PRACTICE_LOG.names)
+    gone = deleted.select("member_id") if deleted is not None else spark.createDataFrame([], "member_id long")
+    prev = current(spark, root)
+    if prev:
+        old = spark.read.parquet(f"{prev}/log")
+        log = old.unionByName(_unseen(log, old, ("seq", "action_type")))
+        gone = gone.unionByName(spark.read.parquet(f"{prev}/deleted"))
+    gone = gone.distinct()
+    write_run(spark, root, {"log": log.join(gone, "member_id", "left_anti").select("seq", *PRACTICE_LOG.names), "deleted": gone})
 
 
 # ---------------------------------------------------------------------------------------------
@@ -127,7 +142,7 @@ def apply_loan_rule_set(lib: Library, out: str, corrected: bool = False) -> Data
         "seq", F.explode("logs").alias("action_type"), F.lit("practice_loans").alias("table_name"),
         "member_id", F.col("changed_at").alias("log_date"),
     )
-    append_log(spark, f"{o}/practice_loans_log", log_rows)
+    append_log(spark, f"{o}/practice_loans_log", log_rows, ("seq", "action_type"))
     return judged.select(*decisions.columns)
 
 
@@ -148,27 +163,11 @@ def apply_member_rule_set(lib: Library, out: str) -> DataFrame:
         "seq", F.explode("logs").alias("action_type"), F.lit("practice_members").alias("table_name"),
         F.col("row_key").alias("member_id"), F.col("changed_at").alias("log_date"),
     )
-    log_root = f"{o}/practice_members_log"
-    prev = current(spark, log_root)
-    if prev:
-        old = spark.read.parquet(f"{prev}/log")
-        new_rows = new_rows.join(old.select("seq").distinct(), "seq", "left_anti")
-        log = old.unionByName(new_rows)
-    else:
-        log = new_rows
-    # A delete purges the member's rows written before it; rows of a later re-insert stay.
-    deleted = (
-        decisions.where((F.col("op") == "DELETE") & F.col("accepted"))
-        .groupBy(F.col("row_key").alias("member_id"))
-        .agg(F.max("seq").alias("_deleted_at"))
-    )
-    log = log.join(deleted, "member_id", "left")
-    log = log.where(F.col("_deleted_at").isNull() | (F.col("seq") > F.col("_deleted_at")))
-    log = log.select("seq", *[f.name for f in PRACTICE_LOG.fields])
     accepted.write.parquet(f"{run}/accepted")
     rejected.write.parquet(f"{run}/rejected")
     publish(spark, run)
-    write_run(spark, log_root, {"log": log})
+    deleted = accepted.where("op = 'DELETE'").select(F.col("row_key").alias("member_id"))
+    update_member_log(spark, o, new_rows, deleted)
     return decisions
 
 
@@ -195,4 +194,7 @@ def append_rule_logs(lib: Library, decisions: DataFrame, out: str, table: str) -
         member, name = F.col("row_key"), "practice_members"
     rows = j.select("seq", F.explode("logs").alias("action_type"), F.lit(name).alias("table_name"),
                     member.alias("member_id"), F.col("changed_at").alias("log_date"))
-    append_log(lib.spark, f"{out.rstrip('/')}/{name}_log", rows)
+    if table == "members":
+        update_member_log(lib.spark, out, rows)
+    else:
+        append_log(lib.spark, f"{out.rstrip('/')}/{name}_log", rows, ("seq", "action_type"))

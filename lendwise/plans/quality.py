@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,19 +78,19 @@ def load_library_extracts(spark: SparkSession, root: str, out: str) -> DataFrame
 
     Writes ``<out>/clean/<table>`` with the rows that break nothing (unchanged) and
     ``<out>/quarantine/<table>`` with the other rows and the names of the constraints they break
-    (``broken``). Returns one row per table: table_name, rows_read, rows_kept, rows_quarantined.
+    (``broken``); ``<out>/checked/<table>`` has all rows with those names. Returns one row per table: table_name, rows_read, rows_kept, rows_quarantined.
     """
     lib = Library(spark, {t: read_table(spark, root, t) for t in CORE_TABLES})
     run = f"{out.rstrip('/')}/load-{uuid.uuid4().hex[:12]}"
     summary = []
     for table in CORE_TABLES:
-        # Both writes read the annotated rows; keep them on executors (spilling to disk) so the
-        # joins run once. A lost executor recomputes its blocks from the extract.
-        marked = annotate(lib, table).persist(StorageLevel.MEMORY_AND_DISK)
+        # Both writes read the annotated rows; they are stored first so that the joins run once.
+        annotated = annotate(lib, table)
+        annotated.write.parquet(f"{run}/checked/{table}")
+        marked = spark.read.schema(annotated.schema).parquet(f"{run}/checked/{table}")
         q_path, c_path = f"{run}/quarantine/{table}", f"{run}/clean/{table}"
         quarantined = write_counted(marked.where(F.size(BROKEN) > 0).withColumnRenamed(BROKEN, "broken"), q_path)
         kept = write_counted(marked.where(F.size(BROKEN) == 0).drop(BROKEN), c_path)
-        marked.unpersist()
         summary.append((table, kept + quarantined, kept, quarantined))
     return spark.createDataFrame(summary, "table_name string, rows_read long, rows_kept long, rows_quarantined long")
 

@@ -10,23 +10,25 @@ replayed batch changes nothing:
   A batch replayed after a crash rewrites the same folder with the same rows; a redelivered
   change in a later batch is dropped. The rules judge each change alone, so the union of the
   batches equals the batch job over the whole feed, whatever the arrival order.
-* ``stream_refresh`` keeps the loan table as a last-writer-wins register per loan_id: every row
-  carries the ``seq`` of the change that wrote it, and deletes leave a tombstone. Merging a
-  batch keeps, per key, the change with the highest ``seq`` seen so far, so late arrivals and
-  redeliveries cannot move a row backwards and merging is idempotent. After each batch the
-  stored reports and the dashboard datasets are recomputed over the merged table and published.
+* The refresh stream only files the captured changes, one folder per batch. When it has read what
+  has arrived, ``refresh_tables`` merges all filed changes into the extracts of loans, members,
+  reservations and staff, each ``seq`` once and in ``seq`` order. So late arrivals, redeliveries
+  and replayed batches leave the same tables, and the tables and reports are written once per
+  refresh, however many batches it took.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ..functions.schemas import BOOK_LOANS, ROW_CHANGES
+from ..functions.schemas import CORE_TABLES, ROW_CHANGES
 from ..operators import feed, rules
 from ..plans import export
-from ..plans.publish import _fs, current, new_run, publish
-from ..sources.changes import changes_for, store_changes, table_changes, with_images
+from ..plans.apply import write_run
+from ..plans.publish import _fs, current
+from ..sources.changes import changes_for, store_changes, table_changes
 from ..sources.tables import Library
 
 DECISIONS = "decisions"
@@ -102,64 +104,46 @@ def decisions_so_far(spark: SparkSession, out: str) -> DataFrame:
 # Continuous refresh
 
 
-LOAN_STATE = "loan_state"
+CAPTURED = "captured"
+TABLES = "tables"
 
 
-def _initial_state(loans: DataFrame) -> DataFrame:
-    return loans.select(*[f.name for f in BOOK_LOANS.fields], F.lit(None).cast("long").alias("_seq"),
-                        F.lit(False).alias("_deleted"))
+def start_capture(spark: SparkSession, feed_path: str, out: str, checkpoint: str, files_per_batch: int | None = None,
+                  name_glob: str | None = None):
+    """File the changes that have arrived since the last run under ``out``; returns the ``StreamingQuery``."""
+    stream = read_feed_stream(spark, feed_path, files_per_batch, name_glob)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, bid: df.write.mode("overwrite").parquet(_batch_dir(out, CAPTURED, bid))
+    )
+    return writer.trigger(availableNow=True).start()
 
 
-def merge_into_state(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Last-writer-wins merge of loan changes into the loan state (rows with ``_seq``, tombstones)."""
-    ch = with_images(changes_for(changes, "book_loans"), "book_loans")
-    ch = ch.where((F.col("op") == "DELETE") | F.col("new_ok"))
-    cols = [f.name for f in BOOK_LOANS.fields]
-    incoming = ch.select(
-        F.col("row_key").alias("loan_id"),
-        *[F.col(f"new.{c}").cast(BOOK_LOANS[c].dataType).alias(c) for c in cols[1:]],
-        F.col("seq").alias("_seq"),
-        (F.col("op") == "DELETE").alias("_deleted"),
-    )
-    both = state.unionByName(incoming)
-    ranked = both.groupBy("loan_id").agg(
-        F.max(F.struct(F.coalesce(F.col("_seq"), F.lit(-1)).alias("k"), *cols[1:], "_seq", "_deleted")).alias("w")
-    )
-    return ranked.select("loan_id", *[F.col(f"w.{c}").alias(c) for c in cols[1:]], F.col("w._seq").alias("_seq"),
-                         F.col("w._deleted").alias("_deleted"))
+def refresh_tables(spark: SparkSession, root: str, out: str) -> Library:
+    """Publish the four captured tables with all filed changes merged; the library that holds them."""
+    base = Library.read(spark, root)
+    filed = _written(spark, out, CAPTURED, StructType([*ROW_CHANGES.fields, StructField("batch", LongType())]))
+    changed = base.replace(row_changes=filed.drop("batch"))
+    merged = {t: feed.merge_table(changed, t)[0] for t in ("book_loans", "reservations", "staff")}
+    merged["members"] = feed.merge_member_table(changed)
+    run = write_run(spark, f"{out.rstrip('/')}/{TABLES}", merged)
+    return base.replace(**{t: spark.read.schema(CORE_TABLES[t]).parquet(f"{run}/{t}") for t in merged})
 
 
-def current_loans(spark: SparkSession, out: str) -> DataFrame:
-    """The loan table as the refresh stream last published it (tombstones removed)."""
-    run = current(spark, f"{out.rstrip('/')}/{LOAN_STATE}")
+def current_table(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """A captured table as the last refresh published it."""
+    run = current(spark, f"{out.rstrip('/')}/{TABLES}")
     if run is None:
-        raise FileNotFoundError(f"no loan state under {out}")
-    return spark.read.parquet(f"{run}/loans").where(~F.col("_deleted")).drop("_seq", "_deleted")
+        raise FileNotFoundError(f"no refreshed tables under {out}")
+    return spark.read.schema(CORE_TABLES[table]).parquet(f"{run}/{table}")
 
 
-def refresh_batch(batch: DataFrame, batch_id: int, root: str, out: str, as_of) -> None:
-    """Merge one micro-batch into the loan state, then republish stored reports and dashboard."""
-    spark = batch.sparkSession
-    state_root = f"{out.rstrip('/')}/{LOAN_STATE}"
-    prev = current(spark, state_root)
-    base = Library.read(spark, root)
-    state = spark.read.parquet(f"{prev}/loans") if prev else _initial_state(base.book_loans)
-    merged = merge_into_state(state, batch)
-    run = new_run(state_root)
-    merged.write.mode("overwrite").parquet(f"{run}/loans")
-    publish(spark, run)
-    loans = spark.read.parquet(f"{run}/loans").where(~F.col("_deleted")).drop("_seq", "_deleted")
-    lib = base.replace(book_loans=loans)
+def refresh(spark: SparkSession, feed_path: str, root: str, out: str, checkpoint: str, as_of,
+            files_per_batch: int | None = None, name_glob: str | None = None) -> None:
+    """Take in the changes that have arrived, then republish tables, stored reports and dashboard.
+
+    Meant to be run on a schedule. A run that was cut short is made good by the next one.
+    """
+    start_capture(spark, feed_path, out, checkpoint, files_per_batch, name_glob).awaitTermination()
+    lib = refresh_tables(spark, root, out)
     export.refresh_stored_reports(lib, f"{out.rstrip('/')}/stored")
     export.export_dashboard(lib, f"{out.rstrip('/')}/dashboard", as_of)
-
-
-def start_refresh(spark: SparkSession, feed_path: str, root: str, out: str, checkpoint: str, as_of,
-                  available_now: bool = True, files_per_batch: int | None = None, name_glob: str | None = None):
-    """Start the refresh stream; returns the ``StreamingQuery``."""
-    stream = read_feed_stream(spark, feed_path, files_per_batch, name_glob)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, bid: refresh_batch(df, bid, root, out, as_of)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="12 hours")
-    return writer.start()

@@ -2,10 +2,14 @@
 
 import os
 import tempfile
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from lendwise import jobs
+from lendwise.functions.schemas import CORE_TABLES, ROW_CHANGES
+from lendwise.operators import dashboard, feed
 from lendwise.plans import export, quality
 from lendwise.plans.publish import current
 from lendwise.sources.tables import Library
@@ -126,14 +130,55 @@ def test_refresh_stream_equals_batch_merge(spark, tables_dir):
     landing = _fresh("lendwise-landing-")
     out, ckpt = _fresh("lendwise-refresh-out-"), _fresh("lendwise-refresh-ckpt-")
     os.link(files[0], f"{landing}/part-0.parquet")
-    feed_stream.start_refresh(spark, landing, tables_dir, out, ckpt, oracle.AS_OF, files_per_batch=1).awaitTermination()
+    feed_stream.refresh(spark, landing, tables_dir, out, ckpt, oracle.AS_OF, files_per_batch=1)
     for i, f in enumerate(files[1:], start=1):
         os.link(f, f"{landing}/part-{i}.parquet")
-    feed_stream.start_refresh(spark, landing, tables_dir, out, ckpt, oracle.AS_OF, files_per_batch=1).awaitTermination()
-    got = feed_stream.current_loans(spark, out)
-    want = jobs.merge_loan_changes(spark, tables_dir)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert export.read_published(spark, f"{out}/dashboard", "kpi_cards").count() == 1
+    os.link(files[0], f"{landing}/again.parquet")  # a redelivery
+    feed_stream.refresh(spark, landing, tables_dir, out, ckpt, oracle.AS_OF, files_per_batch=1)
+    lib = Library.read(spark, tables_dir)
+    want = {t: feed.merge_table(lib, t)[0] for t in ("book_loans", "reservations", "staff")}
+    want["members"] = feed.merge_member_table(lib)
+    for table, rows in want.items():
+        got = feed_stream.current_table(spark, out, table)
+        assert got.exceptAll(rows).count() == 0 and rows.exceptAll(got).count() == 0, table
+    merged = lib.replace(**want)
+    cards = export.read_published(spark, f"{out}/dashboard", "kpi_cards")
+    assert cards.collect() == dashboard.kpi_cards(merged, oracle.AS_OF).select(*cards.columns).collect()
+
+
+def test_feed_changes_salaries_reservations_and_names(spark):
+    """A made-up feed of one change per case."""
+    def table(name, *rows):
+        return spark.createDataFrame(rows, CORE_TABLES[name])
+
+    def change(seq, name, op, key, new):
+        return (seq, name, op, key, None, new, None, None, None)
+
+    member = (None,) * 4 + ("Gold", date(2024, 1, 1), None)
+    lib = Library(spark, {
+        "staff": table("staff", (1, "Ann", "Desk", None, Decimal(10)), (2, "Bo", "Desk", None, None)),
+        "reservations": table("reservations", (1, 5, 7, None, "Pending")),
+        "members": table("members", (1, "Ann", "Lee Roy", *member[2:]), (2, "Bo", "Day", *member[2:]), (3, "Cy", "Oak", *member[2:])),
+        "row_changes": spark.createDataFrame([
+            change(1, "staff", "UPDATE", 1, '{"staff_id": 1, "salary": 20.5}'),
+            change(2, "staff", "UPDATE", 2, '{"staff_id": 2, "salary": 99999999999.0}'),  # too large for the column
+            change(3, "staff", "UPDATE", 9, '{"staff_id": 9, "salary": 5}'),  # no such row
+            change(5, "reservations", "UPDATE", 1, '{"reservation_id": 1, "book_id": 5, "member_id": 7, "status": "Completed"}'),
+            change(4, "reservations", "UPDATE", 1, '{"reservation_id": 1, "book_id": 5, "member_id": 7, "status": "Cancelled"}'),
+            change(6, "members", "UPDATE", 1, '{"member_id": 1, "member_name": "Ann Lee Roy", "join_date": "2024-02-02"}'),
+            change(7, "members", "UPDATE", 2, '{"member_id": 2, "member_name": "Bo van Day", "join_date": "2024-01-01"}'),
+            change(8, "members", "DELETE", 3, None),
+            change(9, "members", "INSERT", 4, '{"member_id": 4, "member_name": "Dee", "join_date": null}'),
+        ], ROW_CHANGES),
+    })
+    staff, misfits = feed.merge_table(lib, "staff")
+    assert {r.staff_id: (r.staff_name, r.salary) for r in staff.collect()} == {1: ("Ann", Decimal("20.50")), 2: ("Bo", None)}
+    assert [r.seq for r in misfits.collect()] == [2]
+    assert [r.status for r in feed.merge_table(lib, "reservations")[0].collect()] == ["Completed"]
+    got = {r.member_id: (r.first_name, r.last_name, r.membership_type, r.join_date) for r in feed.merge_member_table(lib).collect()}
+    assert got == {
+        1: ("Ann", "Lee Roy", "Gold", date(2024, 2, 2)), 2: ("Bo", "van Day", "Gold", date(2024, 1, 1)), 4: ("Dee", "", None, None),
+    }
 
 
 def test_rule_logs_append_once_and_purge_deleted_members(spark, tables_dir):
@@ -150,11 +195,24 @@ def test_rule_logs_append_once_and_purge_deleted_members(spark, tables_dir):
     want += sum(len(v[4]) for v in oracle.loan_delete_rules(tables_dir).values())
     assert first == want
 
-    decisions = apply.apply_member_rule_set(lib, out)
-    log = spark.read.parquet(f"{current(spark, out + '/practice_members_log')}/log")
-    deleted = decisions.where("op = 'DELETE' AND accepted").groupBy("row_key").agg(F.max("seq").alias("d"))
-    left = log.join(deleted, log["member_id"] == deleted["row_key"]).where(F.col("seq") < F.col("d")).count()
-    assert left == 0
+
+def test_member_log_keeps_no_row_of_deleted_members(spark, tables_dir):
+    out = _fresh("lendwise-member-log-")
+
+    def log():
+        return spark.read.parquet(f"{current(spark, out + '/practice_members_log')}/log")
+
+    def run_all():
+        jobs.member_insert_rules(spark, tables_dir, out=out)
+        jobs.member_update_rules(spark, tables_dir, out=out)
+        return jobs.member_delete_rules(spark, tables_dir, out=out)
+
+    deleted = run_all().where("accepted").select("member_id")
+    first = log()
+    assert first.count() > 0
+    assert first.join(deleted, "member_id", "left_semi").count() == 0
+    run_all()
+    assert log().exceptAll(first).count() == 0 and first.exceptAll(log()).count() == 0
 
 
 def test_desk_results_are_published(spark, tables_dir):
