@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.llm.benchmark_leaks import find_leaks
-from lendwise.llm.quality_classifier import fit_quality, score_quality
+from lendwise.llm.quality_classifier import fit_quality, labelled_sample, score_quality
 from lendwise.llm.repeated_lines import remove_repeated_lines
 from lendwise.llm.similar_documents import similar_documents
 from lendwise.llm.source_mixture import mix_sources
@@ -25,9 +25,8 @@ def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; it learns from the labels table."""
-    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    scored = score_quality(docs, fit_quality(labelled))
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    scored = score_quality(docs, fit_quality(labelled_sample(docs, labels)))
     return _matching(docs, scored.where("score < 0.5"), "left_anti")
 
 

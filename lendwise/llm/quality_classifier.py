@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendwise.llm.stored import store
+
 _LEVEL = 3
 
 
@@ -79,6 +81,18 @@ def _calibrate(figures: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.
     return centre, spread, weights
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = 10_000) -> DataFrame:
+    """Texts to learn from: (text, quality) of the documents of up to ``rows`` labels.
+
+    ``docs`` has doc_id and text, ``labels`` doc_id and quality; others are ignored, and so are labels
+    without an id or other than 0 and 1. Labels are drawn by a hash of doc_id, so both keep their
+    share. The few drawn are sent to every task; the texts of the corpus are not shuffled.
+    """
+    known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
+    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
+    return store(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "quality"), "labelled")
+
+
 def fit_quality(
     labelled: DataFrame, dictionary_rows: int = 400, calibration_rows: int = 1500, dictionary_bytes: int = 131072, piece: int = 1024,
 ) -> QualityModel:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendwise.llm.benchmark_leaks import find_leaks
 from lendwise.llm.edit_fingerprints import edited_fingerprints
-from lendwise.llm.quality_classifier import fit_quality, score_quality
+from lendwise.llm.quality_classifier import fit_quality, labelled_sample, score_quality
 from lendwise.llm.repeated_lines import remove_repeated_lines
 from lendwise.llm.repeated_passages import remove_repeated_passages
 from lendwise.llm.similar_documents import similar_documents
@@ -73,8 +73,8 @@ def _held_out() -> Column:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of each document; a third of the labels is held out to measure it."""
     docs = _table(spark, root, "documents")
-    labels = _table(spark, root, "labels").where(~_held_out()).select("doc_id", "quality")
-    scored = score_quality(docs, fit_quality(docs.select("doc_id", "text").join(labels, "doc_id")))
+    labels = _table(spark, root, "labels").where(~_held_out())
+    scored = score_quality(docs, fit_quality(labelled_sample(docs, labels)))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
