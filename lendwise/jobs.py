@@ -9,10 +9,12 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators import dashboard, desk, feed, maintenance, measures, reports, rules
-from .plans import apply, export, quality
+from .operators import dashboard, desk, feed, history, maintenance, measures, reports, rules
+from .plans import apply, cleaning, export, quality
 from .session import scratch_path
+from .sources.changes import store_changes
 from .sources.tables import Library
 from .streaming import feed_stream
 
@@ -374,6 +376,11 @@ def nationality_stats(spark: SparkSession, root: str) -> DataFrame:
 # Change feed
 
 
+def _parsed(spark: SparkSession, root: str, table: str) -> Library:
+    """The library with the changes of ``table`` parsed and stored, for jobs that read them more than once."""
+    return store_changes(Library.read(spark, root), table, scratch_path(spark, "changes"))
+
+
 def merge_loan_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge the loan change feed; publishes the merged table and quarantine under ``out``."""
     return apply.apply_loan_feed(Library.read(spark, root), out or scratch_path(spark, "loan-merge"))
@@ -384,6 +391,26 @@ def merge_member_changes(spark: SparkSession, root: str, out: str | None = None)
     return apply.apply_member_feed(Library.read(spark, root), out or scratch_path(spark, "roster-merge"))
 
 
+def merge_reservation_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the reservation changes; publishes the merged table and quarantine under ``out``."""
+    return apply.apply_reservation_feed(Library.read(spark, root), out or scratch_path(spark, "reservation-merge"))
+
+
+def merge_staff_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the salary changes; publishes the staff table, the misses and quarantine under ``out``."""
+    return apply.apply_staff_feed(Library.read(spark, root), out or scratch_path(spark, "staff-merge"))
+
+
+def loan_state_as_of(spark: SparkSession, root: str, until: str = feed.STATE_TIME) -> DataFrame:
+    """The loan table at commit time ``until``."""
+    return feed.loan_state_as_of(Library.read(spark, root), until)
+
+
+def apply_optional_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Member and loan changes through the optional rules. Logs accepted member deletes under ``out``."""
+    return apply.apply_optional_rule_set(Library.read(spark, root), out or scratch_path(spark, "optional-rules"))
+
+
 def diff_loan_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The change feed between the loan table and its merged successor."""
     return feed.diff_merged_loans(Library.read(spark, root))
@@ -391,7 +418,7 @@ def diff_loan_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_loan_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Audit rows for every loan change. Appended to the ``audit_log`` under ``out``; returns this feed's rows."""
-    lib = Library.read(spark, root)
+    lib = _parsed(spark, root, "book_loans")
     rows = feed.audit_loan_changes(lib)
     apply.append_log(spark, f"{out or scratch_path(spark, 'logs')}/audit_log", rows)
     return rows
@@ -399,7 +426,7 @@ def audit_loan_changes(spark: SparkSession, root: str, out: str | None = None) -
 
 def log_reservation_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Reservation status change log. Appended to the ``reservation_status_log`` under ``out``; returns this feed's rows."""
-    lib = Library.read(spark, root)
+    lib = _parsed(spark, root, "reservations")
     rows = feed.log_reservation_status(lib)
     apply.append_log(spark, f"{out or scratch_path(spark, 'logs')}/reservation_status_log", rows)
     return rows
@@ -407,7 +434,7 @@ def log_reservation_status(spark: SparkSession, root: str, out: str | None = Non
 
 def log_salary_change(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Staff salary update log. Appended to the ``salary_audit_log`` under ``out``; returns this feed's rows."""
-    lib = Library.read(spark, root)
+    lib = _parsed(spark, root, "staff")
     rows = feed.log_salary_change(lib)
     apply.append_log(spark, f"{out or scratch_path(spark, 'logs')}/salary_audit_log", rows)
     return rows
@@ -415,7 +442,7 @@ def log_salary_change(spark: SparkSession, root: str, out: str | None = None) ->
 
 def log_due_date_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Loan due-date assignment log. Appended to the ``practice_loans_log`` under ``out``; returns this feed's rows."""
-    lib = Library.read(spark, root)
+    lib = _parsed(spark, root, "book_loans")
     rows = feed.log_due_date_changes(lib)
     apply.append_log(spark, f"{out or scratch_path(spark, 'logs')}/practice_loans_log", rows, ("seq", "action_type"))
     return rows
@@ -451,7 +478,7 @@ def price_loan_returns(spark: SparkSession, root: str) -> DataFrame:
 
 def member_insert_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Roster inserts checked and defaulted. Appends its log rows to the practice log under ``out``."""
-    lib = Library.read(spark, root)
+    lib = _parsed(spark, root, "members")
     decisions = rules.member_insert_rules(lib)
     apply.append_rule_logs(lib, decisions, out or scratch_path(spark, "practice-log"), "members")
     return decisions
@@ -459,7 +486,7 @@ def member_insert_rules(spark: SparkSession, root: str, out: str | None = None)
 
 def member_update_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Roster updates checked, renames stamped. Appends its log rows to the practice log under ``out``."""
-    lib = Library.read(spark, root)
+    lib = _parsed(spark, root, "members")
     decisions = rules.member_update_rules(lib)
     apply.append_rule_logs(lib, decisions, out or scratch_path(spark, "practice-log"), "members")
     return decisions
@@ -467,14 +494,13 @@ def member_update_rules(spark: SparkSession, root: str, out: str | None = None)
 
 def member_delete_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Roster deletes checked. Writes the rule set's decisions and log rows under ``out``."""
-    lib = Library.read(spark, root)
-    apply.apply_member_rule_set(lib, out or scratch_path(spark, "practice-log"))
-    return rules.member_delete_rules(lib)
+    judged = apply.apply_member_rule_set(Library.read(spark, root), out or scratch_path(spark, "practice-log"))
+    return judged.where("op = 'DELETE'").select("seq", F.col("row_key").alias("member_id"), "accepted", "reason")
 
 
 def loan_insert_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Loan inserts in the database's firing order. Appends its log rows to the practice log under ``out``."""
-    lib = Library.read(spark, root)
+    lib = _parsed(spark, root, "book_loans")
     decisions = rules.loan_insert_rules(lib)
     apply.append_rule_logs(lib, decisions, out or scratch_path(spark, "practice-log"), "book_loans")
     return decisions
@@ -482,7 +508,7 @@ def loan_insert_rules(spark: SparkSession, root: str, out: str | None = None) ->
 
 def loan_update_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Loan updates in the database's firing order. Appends its log rows to the practice log under ``out``."""
-    lib = Library.read(spark, root)
+    lib = _parsed(spark, root, "book_loans")
     decisions = rules.loan_update_rules(lib)
     apply.append_rule_logs(lib, decisions, out or scratch_path(spark, "practice-log"), "book_loans")
     return decisions
@@ -490,7 +516,7 @@ def loan_update_rules(spark: SparkSession, root: str, out: str | None = None) ->
 
 def loan_delete_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Loan deletes checked. Appends its log rows to the practice log under ``out``."""
-    lib = Library.read(spark, root)
+    lib = _parsed(spark, root, "book_loans")
     decisions = rules.loan_delete_rules(lib)
     apply.append_rule_logs(lib, decisions, out or scratch_path(spark, "practice-log"), "book_loans")
     return decisions
@@ -555,6 +581,16 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_constraints(Library.read(spark, root))
 
 
+def check_constraints_by_table(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of each declared constraint of each table."""
+    return quality.check_constraints_by_table(Library.read(spark, root))
+
+
+def prepare_extracts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Unify category spellings and set double-posted payments aside; the corrections made."""
+    return cleaning.prepare_extracts(Library.read(spark, root), out or scratch_path(spark, "prepared"))
+
+
 def load_library_extracts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the extracts, quarantine broken rows, write clean tables; rows per table."""
     return quality.load_library_extracts(spark, root, out or scratch_path(spark, "load"))
@@ -624,3 +660,18 @@ def return_and_restock_corrected(spark: SparkSession, root: str, as_of=DEFAULT_A
     """Returns by loan id, serving only the first request for a loan open before the batch. Publishes the outcomes and new tables under ``out``."""
     lib = Library.read(spark, root)
     return apply.write_desk_result(lib, desk.return_and_restock(lib, as_of, corrected=True), out or scratch_path(spark, "return-and-restock-corrected"))
+
+
+def kpi_history(spark: SparkSession, root: str) -> DataFrame:
+    """The headline figures at the end of every day of the loan history."""
+    return history.kpi_history(Library.read(spark, root))
+
+
+def demand_against_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Per book the most copies out at once and the days without a copy."""
+    return history.demand_against_stock(Library.read(spark, root))
+
+
+def reservation_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Each waiting member's place in a book's queue and the day a copy is due back."""
+    return history.reservation_queue(Library.read(spark, root))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.schemas import BOOK_LOANS, CORE_TABLES, IMAGE_SCHEMAS, MEMBER_IMAGE, MEMBERS
+from ..functions.schemas import BOOK_LOANS, CORE_TABLES, MEMBER_IMAGE, MEMBERS, STAFF
 from ..functions.exprs import full_name
 from ..functions.sqltext import feed_changes, json_field, json_ok
 from ..sources.changes import sets, table_changes
@@ -39,18 +39,11 @@ def _image_ok(op: F.Column) -> F.Column:
 def merge_table(lib: Library, table: str) -> tuple[DataFrame, DataFrame]:
     """(``table`` after its captured changes, quarantined changes whose image cannot be read).
 
-    The last change of each key wins. Columns that the images lack keep the extract's values; such
-    partial images change rows of the extract but add none. An image with a number too large for
-    its column counts as unreadable.
+    For tables whose images carry every column: the last change of each key wins.
     """
-    schema, image = CORE_TABLES[table], IMAGE_SCHEMAS[table]
-    key, *columns = schema.names
+    key, *columns = CORE_TABLES[table].names
     ch = table_changes(lib, table)
     ok = _image_ok(F.col("op"))
-    for field in image.fields:
-        if field.dataType != schema[field.name].dataType:
-            new = F.col(f"new.{field.name}")
-            ok = ok & (new.isNull() | new.try_cast(schema[field.name].dataType).isNotNull())
     quarantined = ch.where(~ok).select(
         "seq", "table_name", "op", "row_key", "new_row", "changed_at", F.lit("bad_image").alias("reason")
     )
@@ -63,14 +56,9 @@ def merge_table(lib: Library, table: str) -> tuple[DataFrame, DataFrame]:
     base = lib.table(table)
     j = base.join(last, base[key] == last["_key"], "full")
     touched = F.col("_key").isNotNull()
-    kept = F.col("_op") != "DELETE"
-    if set(image.names) != set(schema.names):
-        kept = kept & F.col(key).isNotNull()
     cols = [F.when(touched, F.col("_key")).otherwise(F.col(key)).alias(key)]
-    for c in columns:
-        changed = F.when(touched, F.col(f"_new.{c}").try_cast(schema[c].dataType)).otherwise(F.col(c)) if c in image.names else F.col(c)
-        cols.append(changed.alias(c))
-    return j.where(~touched | kept).select(*cols), quarantined
+    cols += [F.when(touched, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in columns]
+    return j.where(~touched | (F.col("_op") != "DELETE")).select(*cols), quarantined
 
 
 def merge_loans(lib: Library) -> tuple[DataFrame, DataFrame]:
@@ -78,6 +66,35 @@ def merge_loans(lib: Library) -> tuple[DataFrame, DataFrame]:
     return merge_table(lib, "book_loans")
 
 
+def merge_staff(lib: Library) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(staff after the salary changes, changes to absent staff, changes that cannot be read).
+
+    Images carry only the salary, so a change never adds a row: after a delete the row stays gone,
+    and later changes to it are misses.
+    """
+    ch = table_changes(lib, "staff")
+    salary = F.col("new.salary").try_cast(STAFF["salary"].dataType)
+    ok = _image_ok(F.col("op")) & ((F.col("op") == "DELETE") | F.col("new.salary").isNull() | salary.isNotNull())
+    unread = ch.where(~ok).select("seq", "table_name", "op", "row_key", "new_row", "changed_at", F.lit("bad_image").alias("reason"))
+    valid = ch.where(ok).select("seq", "op", "row_key", salary.alias("salary"))
+    last = valid.groupBy("row_key").agg(
+        F.max(F.struct("seq", "salary")).alias("_last"), F.min(F.when(F.col("op") == "DELETE", F.col("seq"))).alias("_gone")
+    )
+    joined = lib.staff.withColumnRenamed("salary", "_salary").join(last, F.col("staff_id") == F.col("row_key"), "left")
+    salary = F.when(F.col("_last").isNotNull(), F.col("_last.salary")).otherwise(F.col("_salary"))
+    staff = joined.where("_gone is null").withColumn("salary", salary).select(*STAFF.names)
+    present = lib.staff.select(F.col("staff_id").alias("row_key"), F.lit(True).alias("_present")).distinct()
+    judged = valid.join(present, "row_key", "left").join(last.select("row_key", "_gone"), "row_key")
+    misses = judged.where("_present is null or seq > _gone").select("seq", "op", "row_key", F.lit("absent").alias("reason"))
+    return staff, misses, unread
+
+
+def loan_state_as_of(lib: Library, until) -> DataFrame:
+    """The loan table as it stood at commit time ``until``, whenever the changes arrived."""
+    committed = lib.row_changes.where(F.col("changed_at") <= F.lit(str(until)).cast("timestamp_ntz"))
+    return merge_table(lib.replace(row_changes=committed), "book_loans")[0]
+
+
 def merge_loan_changes(lib: Library) -> DataFrame:
     """The loan table after all committed changes with a readable image."""
     return merge_loans(lib)[0]
@@ -269,13 +286,32 @@ def log_due_date_changes(lib: Library) -> DataFrame:
 _LOAN_FIELDS = [("book_id", "BIGINT"), ("member_id", "BIGINT"), ("loan_date", "DATE"), ("due_date", "DATE"),
                 ("return_date", "DATE"), ("fine", "DECIMAL(7,2)")]
 
-MERGE_LOAN_CHANGES_SQL = f"""
-WITH v AS (SELECT * FROM {feed_changes('book_loans')} c WHERE op = 'DELETE' OR {json_ok('new_row')}),
+_RESERVATION_FIELDS = [("book_id", "BIGINT"), ("member_id", "BIGINT"), ("reservation_date", "DATE"), ("status", "VARCHAR")]
+
+#: The commit time at which ``LOAN_STATE_AS_OF_SQL`` looks at the loan table.
+STATE_TIME = "2025-08-15 12:00:00"
+
+
+def _merge_sql(table: str, key: str, fields: list[tuple[str, str]], when: str = "true") -> str:
+    return f"""
+WITH v AS (SELECT * FROM {feed_changes(table)} c WHERE {when} AND (op = 'DELETE' OR {json_ok('new_row')})),
 last AS (SELECT DISTINCT ON (row_key) * FROM v ORDER BY row_key, seq DESC)
-SELECT row_key AS loan_id, {', '.join(f"{json_field('new_row', f, t)} AS {f}" for f, t in _LOAN_FIELDS)}
+SELECT row_key AS {key}, {', '.join(f"{json_field('new_row', f, t)} AS {f}" for f, t in fields)}
 FROM last WHERE op <> 'DELETE'
 UNION ALL
-SELECT * FROM book_loans WHERE loan_id NOT IN (SELECT row_key FROM last)
+SELECT * FROM {table} WHERE {key} NOT IN (SELECT row_key FROM last)
+"""
+
+
+MERGE_LOAN_CHANGES_SQL = _merge_sql("book_loans", "loan_id", _LOAN_FIELDS)
+LOAN_STATE_AS_OF_SQL = _merge_sql("book_loans", "loan_id", _LOAN_FIELDS, f"changed_at <= TIMESTAMP '{STATE_TIME}'")
+MERGE_RESERVATION_CHANGES_SQL = _merge_sql("reservations", "reservation_id", _RESERVATION_FIELDS)
+
+MERGE_STAFF_CHANGES_SQL = f"""
+WITH v AS (SELECT * FROM {feed_changes('staff')} c WHERE op = 'DELETE' OR {json_ok('new_row')}),
+last AS (SELECT DISTINCT ON (row_key) row_key, {json_field('new_row', 'salary', 'DECIMAL(10,2)')} AS pay FROM v ORDER BY row_key, seq DESC)
+SELECT staff_id, staff_name, position, hire_date, CASE WHEN row_key IS NULL THEN salary ELSE pay END AS salary
+FROM staff LEFT JOIN last ON row_key = staff_id WHERE staff_id NOT IN (SELECT row_key FROM v WHERE op = 'DELETE')
 """
 
 LOG_RESERVATION_STATUS_SQL = f"""

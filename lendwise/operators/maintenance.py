@@ -27,19 +27,20 @@ def append_rows(df: DataFrame, rows: DataFrame, defaults: Mapping[str, Column] |
 def insert_if_absent(df: DataFrame, rows: DataFrame, keys: Sequence[str], order: str | None = None) -> DataFrame:
     """Insert the rows whose key is not in ``df``; of several rows with one new key, the first.
 
-    ``order`` names the column that says which row comes first (e.g. ``seq``). A NULL key part
-    never matches, so such rows are always inserted.
+    ``order`` names the column that says which row comes first (e.g. ``seq``); without it, any one
+    of them is inserted. A NULL key part never matches, so such rows are always inserted.
     """
     fresh = rows.join(df.select(*keys).distinct(), list(keys), "left_anti")
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
+    keyed = fresh.where(has_key)
     if order:
-        has_key = F.lit(True)
-        for k in keys:
-            has_key = has_key & F.col(k).isNotNull()
-        keyed = fresh.where(has_key)
         first = keyed.groupBy(*keys).agg(F.min(order).alias(order))
         keyed = keyed.join(first, [*keys, order], "left_semi")
-        fresh = keyed.unionByName(fresh.where(~has_key))
-        fresh = fresh.drop(order) if order not in df.columns else fresh
+    fresh = keyed.dropDuplicates(list(keys)).unionByName(fresh.where(~has_key))
+    if order and order not in df.columns:
+        fresh = fresh.drop(order)
     return append_rows(df, fresh)
 
 

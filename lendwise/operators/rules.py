@@ -376,8 +376,58 @@ def remaining_days(lib: Library) -> DataFrame:
     )
 
 
+def apply_optional_rules(lib: Library, days: int = 30) -> DataFrame:
+    """All optional rules over the roster's updates and deletes and the loan updates.
+
+    One row per change: seq, table_name, op, row_key, accepted, the first ``reason`` that fires, and
+    ``remaining_days`` of accepted loan updates that assign a return date. A change whose old image
+    (on updates also the new one) does not parse is refused as ``bad_image``.
+    """
+    bad = (~F.col("old_ok") | ((F.col("op") == "UPDATE") & ~F.col("new_ok")), "bad_image")
+    update = F.col("op") == "UPDATE"
+    members = table_changes(lib, "members").where(F.col("op").isin("UPDATE", "DELETE"))
+    member_reason = _first_reason(
+        bad, (update & (F.col("old.join_date") != F.col("new.join_date")), "join_date_frozen"),
+        (~update & (F.col("old.join_date") > F.date_sub(F.col("change_day"), days)), "new_member"),
+    )
+    loans = table_changes(lib, "book_loans").where(update)
+    loan_reason = _first_reason(
+        bad, (F.col("old.loan_date") != F.col("new.loan_date"), "loan_date_frozen"),
+        ((sets("due_date") | sets("loan_date")) & F.col("old.return_date").isNotNull(), "returned_loan"),
+    )
+    left = F.when(sets("return_date") & F.col("new.return_date").isNotNull(), F.datediff(F.col("new.due_date"), F.col("change_day")))
+
+    def judged(ch: DataFrame, reason: Column, days_left: Column) -> DataFrame:
+        ch = ch.withColumn("reason", reason)
+        accepted = F.col("reason").isNull()
+        return ch.select("seq", "table_name", "op", "row_key", accepted.alias("accepted"), "reason",
+                         F.when(accepted, days_left).cast("int").alias("remaining_days"))
+
+    return judged(members, member_reason, F.lit(None)).unionByName(judged(loans, loan_reason, left))
+
+
 # DuckDB statements of the same results, over views named after the tables.
 
+_OLD_JOIN, _NEW_JOIN = (json_field(row, "join_date", "DATE") for row in ("old_row", "new_row"))
+_OLD_LOAN, _NEW_LOAN = (json_field(row, "loan_date", "DATE") for row in ("old_row", "new_row"))
+
+APPLY_OPTIONAL_RULES_SQL = f"""
+WITH c AS (SELECT *, CAST(changed_at AS DATE) AS d, NOT {json_ok('old_row')} OR (op = 'UPDATE' AND NOT {json_ok('new_row')}) AS bad
+           FROM (SELECT * FROM {feed_changes('members')} a UNION ALL SELECT * FROM {feed_changes('book_loans')} b)
+           WHERE op = 'UPDATE' OR (op = 'DELETE' AND table_name = 'members')),
+r AS (SELECT *, CASE WHEN bad THEN 'bad_image'
+                     WHEN table_name = 'members' AND op = 'UPDATE' AND {_OLD_JOIN} <> {_NEW_JOIN} THEN 'join_date_frozen'
+                     WHEN table_name = 'members' AND op = 'DELETE' AND {_OLD_JOIN} > d - 30 THEN 'new_member'
+                     WHEN table_name = 'book_loans' AND {_OLD_LOAN} <> {_NEW_LOAN} THEN 'loan_date_frozen'
+                     WHEN table_name = 'book_loans' AND list_has_any(set_cols, ['due_date', 'loan_date'])
+                          AND {json_field('old_row', 'return_date', 'DATE')} IS NOT NULL THEN 'returned_loan' END AS reason FROM c)
+SELECT seq, table_name, op, row_key, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL AND table_name = 'book_loans' AND list_contains(set_cols, 'return_date')
+                 AND {json_field('new_row', 'return_date', 'DATE')} IS NOT NULL
+            THEN CAST({json_field('new_row', 'due_date', 'DATE')} - d AS INTEGER) END AS remaining_days
+FROM r
+"""
+
 LOAN_DELETE_RULES_SQL = f"""
 WITH j AS (SELECT seq, row_key, {json_ok('old_row')} AS ok, {json_field('old_row', 'due_date', 'DATE')} AS due,
                   {json_field('old_row', 'return_date', 'DATE')} AS ret, CAST(changed_at AS DATE) AS d

@@ -70,6 +70,29 @@ def apply_member_feed(lib: Library, out: str) -> DataFrame:
     return lib.spark.read.parquet(f"{run}/roster")
 
 
+def apply_reservation_feed(lib: Library, out: str) -> DataFrame:
+    """Merge the reservation feed; publish the merged table and the quarantined changes. The table."""
+    merged, quarantined = feed.merge_table(lib, "reservations")
+    run = write_run(lib.spark, out, {"reservations": merged, "quarantine": quarantined})
+    return lib.spark.read.parquet(f"{run}/reservations")
+
+
+def apply_staff_feed(lib: Library, out: str) -> DataFrame:
+    """Merge the salary changes; publish the staff table, the misses and the quarantined changes. The table."""
+    staff, misses, quarantined = feed.merge_staff(lib)
+    run = write_run(lib.spark, out, {"staff": staff, "misses": misses, "quarantine": quarantined})
+    return lib.spark.read.parquet(f"{run}/staff")
+
+
+def apply_optional_rule_set(lib: Library, out: str) -> DataFrame:
+    """Judge the feed by the optional rules; store the decisions and log the accepted member deletes."""
+    run = write_run(lib.spark, f"{out.rstrip('/')}/optional_rules", {"decisions": rules.apply_optional_rules(lib)})
+    decisions = lib.spark.read.parquet(f"{run}/decisions")
+    deletes = decisions.where("accepted and op = 'DELETE'").select("seq", F.array(F.lit("Delete")).alias("logs"))
+    append_rule_logs(lib, deletes, out, "members")
+    return decisions
+
+
 def update_member_log(spark: SparkSession, out: str, rows: DataFrame, deleted: DataFrame | None = None) -> None:
     """Publish the members' practice log under ``out`` with ``rows`` added and deleted members purged.
 

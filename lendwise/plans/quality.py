@@ -73,6 +73,22 @@ def check_constraints(lib: Library) -> DataFrame:
     return out
 
 
+def declared_constraints() -> list[tuple[str, str]]:
+    """(table, constraint) of every declared constraint."""
+    keys = [(table, name) for table in CORE_TABLES for name in ("pk_null", "pk_duplicate")]
+    foreign = [(table, f"fk_{column}") for table, column in FOREIGN_KEYS]
+    widths = [(table, f"length_{column}") for table, column in LENGTH_LIMITS]
+    return [*keys, *foreign, *widths, ("reviews", "rating_range")]
+
+
+def check_constraints_by_table(lib: Library) -> DataFrame:
+    """Violations of every declared constraint, 0 included: table_name, constraint_name, violations."""
+    pair = ["table_name", "constraint_name"]
+    declared = lib.spark.createDataFrame(declared_constraints(), "table_name string, constraint_name string")
+    found = check_constraints(lib).groupBy(*pair).agg(F.count(F.lit(1)).alias("violations"))
+    return declared.join(found, pair, "left").select(*pair, F.coalesce("violations", F.lit(0)).alias("violations"))
+
+
 def load_library_extracts(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Read the nine extracts with their declared schemas, write clean tables and quarantine.
 
@@ -121,6 +137,14 @@ def _check_constraints_sql() -> str:
 CHECK_CONSTRAINTS_SQL = _check_constraints_sql()
 
 
+CHECK_CONSTRAINTS_BY_TABLE_SQL = f"""
+WITH v AS ({CHECK_CONSTRAINTS_SQL}),
+d(table_name, constraint_name) AS (VALUES {', '.join(str(pair) for pair in declared_constraints())})
+SELECT d.table_name, d.constraint_name, count(v.table_name) AS violations
+FROM d LEFT JOIN v ON v.table_name = d.table_name AND v.constraint_name = d.constraint_name GROUP BY ALL
+"""
+
+
 def _load_summary_sql() -> str:
     parts = []
     for table in CORE_TABLES:

@@ -123,7 +123,8 @@ def refresh_tables(spark: SparkSession, root: str, out: str) -> Library:
     base = Library.read(spark, root)
     filed = _written(spark, out, CAPTURED, StructType([*ROW_CHANGES.fields, StructField("batch", LongType())]))
     changed = base.replace(row_changes=filed.drop("batch"))
-    merged = {t: feed.merge_table(changed, t)[0] for t in ("book_loans", "reservations", "staff")}
+    merged = {t: feed.merge_table(changed, t)[0] for t in ("book_loans", "reservations")}
+    merged["staff"] = feed.merge_staff(changed)[0]
     merged["members"] = feed.merge_member_table(changed)
     run = write_run(spark, f"{out.rstrip('/')}/{TABLES}", merged)
     return base.replace(**{t: spark.read.schema(CORE_TABLES[t]).parquet(f"{run}/{t}") for t in merged})

@@ -136,7 +136,8 @@ def test_refresh_stream_equals_batch_merge(spark, tables_dir):
     os.link(files[0], f"{landing}/again.parquet")  # a redelivery
     feed_stream.refresh(spark, landing, tables_dir, out, ckpt, oracle.AS_OF, files_per_batch=1)
     lib = Library.read(spark, tables_dir)
-    want = {t: feed.merge_table(lib, t)[0] for t in ("book_loans", "reservations", "staff")}
+    want = {t: feed.merge_table(lib, t)[0] for t in ("book_loans", "reservations")}
+    want["staff"] = feed.merge_staff(lib)[0]
     want["members"] = feed.merge_member_table(lib)
     for table, rows in want.items():
         got = feed_stream.current_table(spark, out, table)
@@ -156,13 +157,15 @@ def test_feed_changes_salaries_reservations_and_names(spark):
 
     member = (None,) * 4 + ("Gold", date(2024, 1, 1), None)
     lib = Library(spark, {
-        "staff": table("staff", (1, "Ann", "Desk", None, Decimal(10)), (2, "Bo", "Desk", None, None)),
+        "staff": table("staff", (1, "Ann", "Desk", None, Decimal(10)), (2, "Bo", "Desk", None, None), (3, "Cy", "Desk", None, None)),
         "reservations": table("reservations", (1, 5, 7, None, "Pending")),
-        "members": table("members", (1, "Ann", "Lee Roy", *member[2:]), (2, "Bo", "Day", *member[2:]), (3, "Cy", "Oak", *member[2:])),
+        "members": table("members", (1, "Ann", "Lee Roy", *member[1:]), (2, "Bo", "Day", *member[1:]), (3, "Cy", "Oak", *member[1:])),
         "row_changes": spark.createDataFrame([
             change(1, "staff", "UPDATE", 1, '{"staff_id": 1, "salary": 20.5}'),
             change(2, "staff", "UPDATE", 2, '{"staff_id": 2, "salary": 99999999999.0}'),  # too large for the column
             change(3, "staff", "UPDATE", 9, '{"staff_id": 9, "salary": 5}'),  # no such row
+            change(10, "staff", "DELETE", 3, None),
+            change(11, "staff", "INSERT", 3, '{"staff_id": 3, "salary": 5}'),  # gone by then
             change(5, "reservations", "UPDATE", 1, '{"reservation_id": 1, "book_id": 5, "member_id": 7, "status": "Completed"}'),
             change(4, "reservations", "UPDATE", 1, '{"reservation_id": 1, "book_id": 5, "member_id": 7, "status": "Cancelled"}'),
             change(6, "members", "UPDATE", 1, '{"member_id": 1, "member_name": "Ann Lee Roy", "join_date": "2024-02-02"}'),
@@ -171,9 +174,10 @@ def test_feed_changes_salaries_reservations_and_names(spark):
             change(9, "members", "INSERT", 4, '{"member_id": 4, "member_name": "Dee", "join_date": null}'),
         ], ROW_CHANGES),
     })
-    staff, misfits = feed.merge_table(lib, "staff")
+    staff, misses, misfits = feed.merge_staff(lib)
     assert {r.staff_id: (r.staff_name, r.salary) for r in staff.collect()} == {1: ("Ann", Decimal("20.50")), 2: ("Bo", None)}
     assert [r.seq for r in misfits.collect()] == [2]
+    assert sorted(r.seq for r in misses.collect()) == [3, 11]
     assert [r.status for r in feed.merge_table(lib, "reservations")[0].collect()] == ["Completed"]
     got = {r.member_id: (r.first_name, r.last_name, r.membership_type, r.join_date) for r in feed.merge_member_table(lib).collect()}
     assert got == {

@@ -24,6 +24,8 @@ def test_append_insert_update_delete(spark):
     assert sorted((tuple(r) for r in inserted.collect()), key=str) == sorted(
         [(1, "a", 1), (2, "b", 2), (4, "d", 4), (None, "z", 0)], key=str)
 
+    assert maintenance.insert_if_absent(base, rows.drop("seq"), ["id"]).where("id = 4").count() == 1
+
     ups = spark.createDataFrame([(1, 5, "p"), (1, 6, "q"), (9, 1, "r")], "id long, seq long, name string")
     updated, misses = maintenance.update_by_key(base, ups, "id")
     assert sorted(tuple(r) for r in updated.collect()) == [(1, "q", 1), (2, "b", 2)]
