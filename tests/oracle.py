@@ -296,9 +296,12 @@ def borrow_books(root: str) -> dict:
     return out
 
 
-def return_and_promote(root: str) -> dict:
+def return_and_promote(root: str, tables: dict | None = None) -> dict:
+    """Outcomes by seq; ``tables`` receives the loans, the reservations and the stock left behind."""
     loans = [dict(r) for r in rows(root, "book_loans")]
     res = [dict(r) for r in rows(root, "reservations")]
+    stock = {r["book_id"]: r["stock"] for r in rows(root, "books")}
+    top = max((ln["loan_id"] for ln in loans), default=0)
     out = {}
     for q in requests(root, "return"):
         m, b = q["member_id"], q["book_id"]
@@ -306,6 +309,10 @@ def return_and_promote(root: str) -> dict:
         for ln in loans:
             if m is not None and b is not None and ln["member_id"] == m and ln["book_id"] == b and ln["return_date"] is None:
                 ln["return_date"] = AS_OF
+                if ln["due_date"] is None:
+                    ln["fine"] = None
+                elif ln["due_date"] <= AS_OF:
+                    ln["fine"] = Decimal(5 * (AS_OF - ln["due_date"]).days)
                 closed += 1
         promoted = None
         if b is not None:
@@ -315,11 +322,16 @@ def return_and_promote(root: str) -> dict:
             )
             if queue and queue[0]["member_id"] is not None:
                 promoted = queue[0]["member_id"]
-                loans.append({"member_id": promoted, "book_id": b, "return_date": None})
+                loans.append({"loan_id": top + q["seq"], "book_id": b, "member_id": promoted, "loan_date": AS_OF,
+                              "due_date": AS_OF + dt.timedelta(days=14), "return_date": None, "fine": Decimal(0)})
                 for r in res:
                     if r["member_id"] == promoted and r["book_id"] == b:
                         r["status"] = "Completed"
+            elif stock.get(b) is not None:
+                stock[b] += 1
         out[q["seq"]] = (closed, promoted)
+    if tables is not None:
+        tables.update(book_loans=loans, reservations=res, stock=stock)
     return out
 
 
@@ -344,8 +356,9 @@ def issue_loans(root: str) -> dict:
     return out
 
 
-def close_loans(root: str) -> dict:
-    loans = {r["loan_id"]: dict(r) for r in rows(root, "book_loans")}
+def close_loans(root: str, loans: dict | None = None) -> dict:
+    """Outcomes by seq; ``loans`` (by loan_id) is changed in place."""
+    loans = {r["loan_id"]: dict(r) for r in rows(root, "book_loans")} if loans is None else loans
     out = {}
     for q in requests(root, "close"):
         ln = loans.get(q["loan_id"])
@@ -353,8 +366,8 @@ def close_loans(root: str) -> dict:
             out[q["seq"]] = ("unchanged", None)
             continue
         ln["return_date"] = q["return_date"]
-        fine = _price(q["return_date"], ln["due_date"], Decimal("5.00"))
-        out[q["seq"]] = ("closed", fine)
+        ln["fine"] = _price(q["return_date"], ln["due_date"], Decimal("5.00"))
+        out[q["seq"]] = ("closed", ln["fine"])
     return out
 
 

@@ -199,3 +199,51 @@ def test_shelf_stock_reading(spark, tables_dir):
     lib = Library.read(spark, tables_dir)
     shelf = {r.book_id: r.available_copies for r in dashboard.book_availability(lib, stock_is="shelf").collect()}
     assert shelf == {r["book_id"]: r["stock"] for r in oracle.rows(tables_dir, "books")}
+
+
+def _same_rows(df, want):
+    """``df`` holds exactly the rows of ``want`` (dicts), money compared by value."""
+    def key(row):
+        return tuple(str(_dec(v)) if isinstance(v, Decimal) else str(v) for v in (row[c] for c in df.columns))
+
+    assert sorted(key(r.asDict()) for r in df.collect()) == sorted(key(r) for r in want)
+
+
+def test_close_loans_table(spark, tables_dir):
+    loans = {r["loan_id"]: dict(r) for r in oracle.rows(tables_dir, "book_loans")}
+    oracle.close_loans(tables_dir, loans)
+    _same_rows(desk.close_loans(Library.read(spark, tables_dir)).tables["book_loans"], loans.values())
+
+
+def test_return_and_promote_tables(spark, tables_dir):
+    want = {}
+    oracle.return_and_promote(tables_dir, want)
+    got = desk.return_and_promote(Library.read(spark, tables_dir), oracle.AS_OF).tables
+    _same_rows(got["reservations"], want["reservations"])
+    assert {r.book_id: r.stock for r in got["books"].collect()} == want["stock"]
+    _same_rows(got["book_loans"], want["book_loans"])
+
+
+def test_issue_loans_table(spark, tables_dir):
+    outcomes = oracle.issue_loans(tables_dir)
+    new = [
+        {"loan_id": q["loan_id"], "book_id": q["book_id"], "member_id": q["member_id"], "loan_date": oracle.AS_OF,
+         "due_date": q["due_date"], "return_date": None, "fine": None}
+        for q in oracle.requests(tables_dir, "issue") if outcomes[q["seq"]] == "issued"
+    ]
+    got = desk.issue_loans(Library.read(spark, tables_dir), oracle.AS_OF).tables["book_loans"]
+    _same_rows(got, [*oracle.rows(tables_dir, "book_loans"), *new])
+
+
+def test_record_payments_tables(spark, tables_dir):
+    moved = oracle.record_payments(tables_dir)
+    top = max(r["payment_id"] for r in oracle.rows(tables_dir, "payments"))
+    new = [
+        {"payment_id": top + q["seq"], "member_id": q["member_id"], "amount": q["amount"], "payment_date": oracle.AS_OF,
+         "payment_type": "Online"}
+        for q in oracle.requests(tables_dir, "pay") if q["member_id"] in moved
+    ]
+    got = desk.record_payments(Library.read(spark, tables_dir), oracle.AS_OF).tables
+    _same_rows(got["payments"], [*oracle.rows(tables_dir, "payments"), *new])
+    expiry = {r["member_id"]: r["expiry_date"] for r in oracle.rows(tables_dir, "members")} | {m: day for m, (_, day) in moved.items()}
+    assert {r.member_id: r.expiry_date for r in got["members"].collect()} == expiry
