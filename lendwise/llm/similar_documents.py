@@ -23,6 +23,8 @@ from lendwise.llm.words import WordBlock, mix, window_hashes, word_blocks
 _SIGNATURES = "signature long, id long, band int, spare int"
 #: Shingles of one side of a comparison that a task holds at once.
 BLOCK_SHINGLES = 1_000_000
+#: Documents of one side of a comparison; a task holds a few matrices of twice as many rows and columns.
+BLOCK_DOCUMENTS = 2000
 _WHOLE = np.uint64(0xA0761D6478BD642F)
 
 
@@ -162,7 +164,7 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
         has = np.zeros((n, width), dtype=np.float32)
         has[owner[a:b], column[a:b] - start] = 1
         common += has @ has.T
-    return common.astype(np.int64)  # exact: counts stay far below 2**24
+    return common.astype(np.int32)  # exact: counts stay far below 2**24
 
 
 def _links(size: int, percent: int):
@@ -192,6 +194,18 @@ def _links(size: int, percent: int):
     return rows
 
 
+def dealt_blocks(placed: DataFrame) -> DataFrame:
+    """Cut families into blocks that fit a task: (id, family, i, j), where all of one (family, i, j) meet.
+
+    ``placed`` has id, family and the number ``n`` of shingles. Every two documents of a family meet.
+    """
+    needed = F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)
+    blocks = placed.groupBy("family").agg(F.ceil(needed).cast("int").alias("blocks"))
+    placed = placed.join(blocks, "family").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    placed = placed.select("id", "family", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return placed.select("id", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by similar shingle sets.
 
@@ -222,10 +236,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     sizes = members.where("first = id").groupBy("id").agg(F.sum("n_shingles").alias("n"))
     placed = families.select(F.col("node").alias("id"), F.col("component").alias("family")).join(sizes, "id")
-    blocks = placed.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = placed.join(blocks, "family").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    placed = placed.select("id", "family", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    placed = placed.select("id", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    placed = dealt_blocks(placed)
     texts = rows.select("id", "text").join(placed, "id")
     links = texts.groupBy("family", "i", "j").applyInArrow(_links(size, percent), "a long, b long")
     linked = components(links)

@@ -13,7 +13,7 @@ from lendwise.llm import edit_fingerprints, repeated_lines, source_mixture
 from lendwise.llm.benchmark_leaks import find_leaks
 from lendwise.llm.quality_classifier import fit_quality, score_quality
 from lendwise.llm.repeated_passages import remove_repeated_passages
-from lendwise.llm.similar_documents import similar_documents
+from lendwise.llm.similar_documents import BLOCK_DOCUMENTS, dealt_blocks, similar_documents
 from lendwise.llm.stored import components
 from lendwise.llm.token_counts import count_tokens
 from lendwise.llm.url_filters import judge_urls
@@ -85,6 +85,15 @@ def test_similar_documents_equal_all_pairs(docs, rows, nothing, percent):
     assert similar_documents(nothing).count() == 0
 
 
+def test_many_short_documents_of_a_family_are_compared_in_blocks(spark):
+    placed = spark.range(9000).selectExpr("id", "0L family", "6L n")
+    blocks = {}
+    for r in dealt_blocks(placed).collect():
+        blocks.setdefault((r.i, r.j), set()).add(r.id)
+    assert max(map(len, blocks.values())) < 2.3 * BLOCK_DOCUMENTS
+    assert all(any({a, b} <= ids for ids in blocks.values()) for a in range(0, 9000, 900) for b in range(0, 9000, 700))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)]
     found = components(spark.createDataFrame(edges, "a long, b long")).collect()
