@@ -1,13 +1,19 @@
-"""Remove lines that occurred earlier in the corpus, exactly or with a few characters changed.
+"""Remove lines that occurred earlier in the corpus, exactly or with a few characters or words changed.
 
 A line cut into one segment more than the allowed number of edits keeps at least one segment
 unchanged, close to its old place. So each distinct line is indexed by its segments, and probed with
 the substrings of other lines that could be such a segment, given both lengths. Lines that meet are
 compared by edit distance.
+
+The same is done with words for letters, where the allowed number of edits grows with the line. Lines
+of three times ``RUN`` words and more would need very many segments. They are indexed by short word
+sequences instead: so many words allow so few edits that ``RUN`` words in a row are unchanged, and
+the lowest hash among the sequences in such a run is the same in both lines.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from os.path import commonprefix
 
@@ -18,11 +24,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.llm.stored import broadcast_if_small, row_id, store
+from lendwise.llm.words import word_blocks
 
 #: Lines of one side of a comparison that a task holds at once.
 BLOCK_LINES = 2000
 #: Up to so many removed lines are sent to every task, 12 bytes each, rather than shuffling all texts.
 FEW_LINES = 1_000_000
+#: Near lines have at least so many neighbouring words in common if two or more words may differ.
+RUN = 7
+_SEQUENCE = 5
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
+
+def word_edits(words: int) -> int:
+    """Words that may be put in, left out or replaced in a line of ``words`` words: about one in seven."""
+    return max(1, words // RUN - 1) if words >= RUN else 0
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -69,26 +85,47 @@ def _segments(length: int, edits: int) -> list[tuple[int, int]]:
 
 def line_keys(line: str, edits: int) -> tuple[list[int], list[int]]:
     """Keys under which ``line`` is indexed, and the other keys with which it looks for shorter or equal lines."""
-    data = line.encode("utf-32-le", "surrogatepass")
-    key = lambda length, i, start, n: xxhash.xxh3_64_intdigest(data[4 * start : 4 * (start + n)], seed=length * 64 + i)
-    index = [key(len(line), i, start, n) for i, (start, n) in enumerate(_segments(len(line), edits))]
+    return _segment_keys(line.encode("utf-32-le", "surrogatepass"), len(line), edits)
+
+
+def _segment_keys(data: bytes, size: int, edits: int) -> tuple[list[int], list[int]]:
+    """The keys of a sequence of ``size`` letters or words, each of equally many bytes."""
+    unit = len(data) // size
+    key = lambda length, i, start, n: xxhash.xxh3_64_intdigest(data[unit * start : unit * (start + n)], seed=length * 64 + i)
+    index = [key(size, i, start, n) for i, (start, n) in enumerate(_segments(size, edits))]
     probes = []
     for fewer in range(edits + 1):
-        length = len(line) - fewer
+        length = size - fewer
         for i, (start, n) in enumerate(_segments(length, edits)):
             left = edits - i  # edits that may lie after this segment
             first = max(0, start - i, start + fewer - left)
-            last = min(len(line) - n, start + i, start + fewer + left)
+            last = min(size - n, start + i, start + fewer + left)
             probes += [key(length, i, at, n) for at in range(first, last + 1) if fewer or at != start]
     return index, probes
 
 
+def word_keys(lines: pa.Array) -> Iterator[tuple[list[int], list[int]]]:
+    """For each line the keys by which it meets lines with few other words, as ``line_keys`` gives them."""
+    for block in word_blocks(lines):
+        sequences, _ = block.windows(_SEQUENCE)
+        for begin, end in zip(block.bounds[:-1], block.bounds[1:]):
+            size, index, probes = int(end - begin), [], []
+            if RUN <= size <= 3 * RUN:  # the longest of them looks for lines with one word fewer
+                index, probes = _segment_keys(block.hashes[begin:end].tobytes(), size, 1)
+            if size >= 3 * RUN:
+                own = sequences[begin : end - _SEQUENCE + 1]
+                width = RUN - _SEQUENCE + 1
+                index = index + np.unique(np.lib.stride_tricks.sliding_window_view(own, width).min(axis=1)).tolist()
+            yield index, probes
+
+
 def _index_lines(edits: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, counts, indexed = [], [], []
-            for line in batch["line"].to_pylist():
+            for line, (by_word, word_probes) in zip(batch["line"].to_pylist(), word_keys(batch["line"])):
                 index, probes = line_keys(line, edits)
+                index, probes = index + by_word, probes + word_probes
                 keys += index + probes
                 indexed += [True] * len(index) + [False] * len(probes)
                 counts.append(len(index) + len(probes))
@@ -105,10 +142,18 @@ def _later_lines(edits: int):
     def rows(table: pa.Table) -> pa.Table:
         places = list(zip(table["id"].to_pylist(), table["no"].to_pylist(), table["digest"].to_pylist(), table["line"].to_pylist()))
         places.sort(key=lambda p: p[:3])
-        later = [
-            digest for k, (_, _, digest, line) in enumerate(places)
-            if any(other != digest and within_edits(earlier, line, edits) for _, _, other, earlier in places[:k])
-        ]
+        letters: dict[str, str] = {}  # a letter for each word, so that lines compare as short texts
+        spelt = ["".join(letters.setdefault(w, chr(len(letters) % 0x10FFFF + 1)) for w in _WORD.findall(line)) for *_, line in places]
+        known = [frozenset(words) for words in spelt]
+
+        def near(i: int, k: int) -> bool:
+            a, b = spelt[i], spelt[k]
+            most = word_edits(min(len(a), len(b)))
+            if abs(len(a) - len(b)) <= most and len(known[i] - known[k]) <= most and within_edits(a, b, most):
+                return True
+            return within_edits(places[i][3], places[k][3], edits)
+
+        later = [p[2] for k, p in enumerate(places) if any(places[i][2] != p[2] and near(i, k) for i in range(k))]
         return pa.table({"digest": pa.array(later, pa.int64())})
 
     return rows
@@ -135,8 +180,8 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 40) -
 
     Returns (doc_id, n_lines, n_removed, kept_text) per row of ``docs`` (doc_id, text; others are
     ignored). Places are ordered by doc_id, null last, and line number. Lines of at least ``shortest``
-    characters are also repeats if up to ``edits`` characters differ from a line whose first place is
-    earlier; shorter ones only if they are equal. Blank lines stay. Lines are judged on the texts as
+    characters are also repeats if up to ``edits`` characters, or up to ``word_edits`` words, differ from
+    a line whose first place is earlier; shorter ones only if they are equal. Blank lines stay. Lines are judged on the texts as
     given, whatever else is removed. Null and empty texts have no lines. Of rows that share a doc_id,
     equal lines with one number are one place.
     """

@@ -135,6 +135,25 @@ def test_near_lines_are_removed(spark, nothing):
     assert repeated_lines.remove_repeated_lines(nothing).count() == 0
 
 
+def test_long_lines_with_other_words_are_removed(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(4, 12)))
+    lines, want = [], []
+    for size in [8, 13, 14, 20, 21, 22, 27, 28, 35, 60, 100, 230] * 3:
+        first, most = [word() for _ in range(size)], repeated_lines.word_edits(size)
+        put_in, left_out, replaced, other = (list(first) for _ in range(4))
+        put_in.insert(rng.randrange(size), word())
+        del left_out[rng.randrange(size)]
+        for line, changes in ((replaced, most), (other, 2 * most + 3)):
+            for at in rng.sample(range(size), changes):
+                line[at] = word()
+        lines += [first, put_in, left_out, replaced, other]
+        want += [0, 1, 1, 1, 0]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in repeated_lines.remove_repeated_lines(docs, shortest=20).collect()}
+    assert [got[i] for i in range(len(lines))] == want
+
+
 def test_token_counts_and_their_cache(spark, docs, rows, nothing, scratch_dir):
     from tokenizers import Tokenizer
 
