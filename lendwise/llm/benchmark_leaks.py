@@ -1,17 +1,14 @@
 """Find passages of benchmark items in documents, exact or slightly changed.
 
-Windows as long as an item are laid over each document wherever it shares a word shingle with the
-item; a window that shares none has similarity 0. Each window gets a SimHash fingerprint, which is
-looked up by blocks: two fingerprints within the radius agree on at least one block up to a few
-bits, and the index of item blocks lists those neighbours. What is found is compared exactly by
-weighted shingles, each counting as often as it occurs.
+A window as long as the item is laid at every place of a document. Running counts of the document's
+word shingles that the item has tell which windows share enough of them to be similar. Those are
+compared exactly by weighted shingles, each counting as often as it occurs.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +18,6 @@ from pyspark.sql import functions as F
 from lendwise.llm.words import window_hashes, word_blocks
 
 _FOUND = "doc_id long, item_id long, start long, n_words long, similarity double"
-_BLOCKS, _BITS = 4, 16
-
-
-def _simhash(words: np.ndarray) -> int:
-    """64-bit fingerprint: each bit is the majority of that bit over the words' hashes."""
-    bits = np.unpackbits(words.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    return int.from_bytes(np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(words)).tobytes(), "big")
 
 
 def _similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -36,59 +26,52 @@ def _similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """Benchmark items by their shingles and by blocks of their fingerprints."""
+    """Benchmark items by their shingles."""
 
-    def __init__(self, items: list[tuple[int, str]], size: int, radius: int) -> None:
-        self.size, self.radius = size, radius
-        self.ids, self.words, self.prints = [], [], []
+    def __init__(self, items: list[tuple[int, str]], size: int) -> None:
+        self.size = size
+        self.ids, self.lengths, self.shingles = [], [], []
         texts = pa.array([text for _, text in items], pa.string())
         for block in word_blocks(texts, lower=True, letters_only=True):
             for i in range(len(block)):
                 words = block.hashes[block.bounds[i] : block.bounds[i + 1]]
                 if len(words) >= size:
                     self.ids.append(items[block.first + i][0])
-                    self.words.append(words)
-                    self.prints.append(_simhash(words))
-        self.shingles = [window_hashes(w, size) for w in self.words]
-        places = [(int(h), i, at) for i, s in enumerate(self.shingles) for at, h in enumerate(s)]
-        self.places: dict[int, list[tuple[int, int]]] = {}
-        for h, i, at in places:
-            self.places.setdefault(h, []).append((i, at))
-        self.known = np.array(sorted(self.places), dtype=np.uint64)
-        flips = [sum(1 << b for b in c) for n in range(radius // _BLOCKS + 1) for c in combinations(range(_BITS), n)]
-        self.blocks: dict[tuple[int, int], list[int]] = {}
-        for i, fingerprint in enumerate(self.prints):
-            for k in range(_BLOCKS):
-                for flip in flips:
-                    self.blocks.setdefault((k, (fingerprint >> k * _BITS & 0xFFFF) ^ flip), []).append(i)
-
-    def within_radius(self, fingerprint: int) -> set[int]:
-        """All items whose fingerprint differs in at most ``radius`` bits."""
-        near = {i for k in range(_BLOCKS) for i in self.blocks.get((k, fingerprint >> k * _BITS & 0xFFFF), ())}
-        return {i for i in near if (self.prints[i] ^ fingerprint).bit_count() <= self.radius}
-
-    def leaks(self, words: np.ndarray, shingles: np.ndarray, hits: np.ndarray, least: float) -> dict[int, tuple[float, int]]:
+                    self.lengths.append(len(words))
+                    self.shingles.append(window_hashes(words, size))
+        self.holders: dict[int, list[int]] = {}
+        for i, shingles in enumerate(self.shingles):
+            for h in np.unique(shingles).tolist():
+                self.holders.setdefault(h, []).append(i)
+        self.known = np.array(sorted(self.holders), dtype=np.uint64)
+
+    def leaks(self, shingles: np.ndarray, hits: np.ndarray, least: float) -> dict[int, tuple[float, int]]:
         """Best window for each item found in one document: item to (similarity, start)."""
-        windows = set()
+        places: dict[int, list[int]] = {}
         for at in hits.tolist():
-            for i, place in self.places[int(shingles[at])]:
-                n = len(self.words[i])
-                slack = 1 + n // 20  # words put in or left out shift what follows
-                for start in range(at - place - slack, at - place + slack + 1):
-                    begin = max(0, min(start, len(words) - n))
-                    windows.add((begin, min(n, len(words))))
+            for i in self.holders[int(shingles[at])]:
+                places.setdefault(i, []).append(at)
         best: dict[int, tuple[float, int]] = {}
-        for start, n in sorted(windows):
-            for i in self.within_radius(_simhash(words[start : start + n])):
-                similarity = _similarity(shingles[start : start + n - self.size + 1], self.shingles[i])
+        for i, own in places.items():
+            item = self.shingles[i]
+            width = min(len(item), len(shingles))
+            # Shared shingles s of w and m make s / (w + m - s) of the union.
+            needed = least * (width + len(item)) / (1 + least) - 1e-6
+            if len(own) < needed:
+                continue
+            shared = np.zeros(len(shingles) + 1, dtype=np.int64)
+            shared[np.array(own) + 1] = 1
+            shared = np.cumsum(shared)
+            for start in np.flatnonzero(shared[width:] - shared[:-width] >= needed).tolist():
+                similarity = _similarity(shingles[start : start + width], item)
                 if similarity >= least and similarity > best.get(i, (0.0, 0))[0]:
                     best[i] = (similarity, start)
         return best
 
 
-def _search(items: list[tuple[int, str]], size: int, radius: int, least: float):
+def _search(items: list[tuple[int, str]], size: int, least: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(items, size, radius)
+        index = ItemIndex(items, size)
         for batch in batches:
             found = []
             ids = batch["doc_id"].to_pylist()
@@ -99,8 +82,8 @@ def _search(items: list[tuple[int, str]], size: int, radius: int, least: float):
                 docs = np.searchsorted(block.bounds, hits, side="right") - 1
                 for doc in np.unique(docs):
                     begin, end = block.bounds[doc], block.bounds[doc + 1]
-                    own = index.leaks(block.hashes[begin:end], shingles[begin : end - size + 1], hits[docs == doc] - begin, least)
-                    found += [(ids[block.first + doc], index.ids[i], int(s), len(index.words[i]), v) for i, (v, s) in own.items()]
+                    own = index.leaks(shingles[begin : end - size + 1], hits[docs == doc] - begin, least)
+                    found += [(ids[block.first + doc], index.ids[i], int(s), index.lengths[i], v) for i, (v, s) in own.items()]
             columns = list(zip(*found)) or [()] * 5
             types = [pa.int64()] * 4 + [pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "item_id", "start", "n_words", "similarity"])
@@ -108,7 +91,7 @@ def _search(items: list[tuple[int, str]], size: int, radius: int, least: float):
     return rows
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, size: int = 5, least: float = 0.8, radius: int = 15, at_once: int = 2000) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, size: int = 5, least: float = 0.8, at_once: int = 2000) -> DataFrame:
     """Benchmark items found in documents: one row per document and item.
 
     ``docs`` has doc_id and text, ``items`` item_id and text; others are ignored. Returns doc_id,
@@ -124,7 +107,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = 5, least: float =
     found, part = None, []
 
     def searched(part: list) -> DataFrame:
-        return rows.mapInArrow(_search(part, size, radius, least), _FOUND)
+        return rows.mapInArrow(_search(part, size, least), _FOUND)
 
     for item in wanted.distinct().toLocalIterator():
         part.append((item.item_id, item.text))

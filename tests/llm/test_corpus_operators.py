@@ -181,6 +181,21 @@ def test_benchmark_passages_are_found(spark, nothing):
     assert find_leaks(docs, table.limit(0)).count() == 0
 
 
+def test_changed_benchmark_passages_are_found_up_to_the_limit(spark):
+    rng = random.Random(9)
+    prose = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n)]
+    items = [prose(rng.choice([22, 59])) for _ in range(1500)]
+    texts = []
+    for words in items:
+        changed = (len(words) - 4) // 9  # shingles lost at the end; one more brings the similarity below 0.8
+        texts.append(" ".join(prose(20) + words[: len(words) - changed] + prose(20)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    found = find_leaks(docs, table).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(len(items))}
+    assert min(r.similarity for r in found) < 0.81
+
+
 def test_quality_scores_tell_held_out_texts_apart(spark, nothing):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice(["th", "er", "on", "an", "re"]) for _ in range(rng.randrange(1, 4)))
