@@ -32,7 +32,7 @@ BLOCK_LINES = 2000
 FEW_LINES = 1_000_000
 #: Near lines have at least so many neighbouring words in common if two or more words may differ.
 RUN = 7
-_SEQUENCE = 5
+_SEQUENCE = 6
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -149,8 +149,12 @@ def _later_lines(edits: int):
         def near(i: int, k: int) -> bool:
             a, b = spelt[i], spelt[k]
             most = word_edits(min(len(a), len(b)))
-            if abs(len(a) - len(b)) <= most and len(known[i] - known[k]) <= most and within_edits(a, b, most):
-                return True
+            if abs(len(a) - len(b)) <= most and len(known[i] - known[k]) <= most:
+                tried = min(2, most)  # the work grows with the limit, so long lines start with a low one
+                while not within_edits(a, b, tried) and tried < most:
+                    tried = min(4 * tried, most)
+                if within_edits(a, b, tried):
+                    return True
             return within_edits(places[i][3], places[k][3], edits)
 
         later = [p[2] for k, p in enumerate(places) if any(places[i][2] != p[2] and near(i, k) for i in range(k))]
@@ -199,7 +203,9 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 40) -
     group = Window.partitionBy("key")
     meeting = (
         keys.withColumn("met", F.max("indexed").over(group) & (F.min("digest").over(group) < F.max("digest").over(group)))
-        .withColumn("n", F.count("*").over(group)).where("met").select("key", "digest", "n").distinct()
+        .withColumn("n", F.count("*").over(group)).withColumn("lines", F.bit_xor(F.xxhash64("digest")).over(group))
+        # Long near copies share very many keys: keys with the same lines count as one.
+        .where("met").select(F.xxhash64("lines", "n").alias("key"), "digest", "n").distinct()
     )
     blocks = F.ceil(F.col("n") / BLOCK_LINES).cast("int")
     own = F.pmod(F.xxhash64("digest"), blocks).cast("int")
