@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendwise.llm.benchmark_leaks import find_leaks
 from lendwise.llm.edit_fingerprints import edited_fingerprints
+from lendwise.llm.license_scans import FAMILIES, scan_licenses
 from lendwise.llm.quality_classifier import fit_quality, labelled_sample, score_quality
 from lendwise.llm.repeated_lines import remove_repeated_lines
 from lendwise.llm.repeated_passages import remove_repeated_passages
@@ -105,3 +106,16 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block each page by ``URL_RULES`` and by the verdicts on its aliases."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(_table(spark, root, "pages"), rules)
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licence families and identifiers named in each document, and how freely it may be used."""
+    found = scan_licenses(_table(spark, root, "documents"))
+    family = F.filter("notices", lambda n: n["label"].isin(*FAMILIES.values()))
+    places = found.withColumn("family", family).withColumn("words", F.col("family.word"))
+    return places.select(
+        "doc_id", "n_words", F.size("family").cast("long").alias("n_base"),
+        F.array_min("words").alias("first_word"), F.array_max("words").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("family.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score",
+    )
