@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import dashboard, desk, feed, history, maintenance, measures, reports, rules
+from .operators import dashboard, desk, desk_day, feed, history, maintenance, measures, reports, rules
 from .plans import apply, cleaning, export, quality
 from .session import scratch_path
 from .sources.changes import store_changes
@@ -630,9 +630,9 @@ def stream_refresh(spark: SparkSession, root: str, out: str | None = None, check
 
 
 def process_desk_day(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
-    """One outcome per counter request of the day, all kinds together. Publishes the outcomes and new tables under ``out``."""
+    """One outcome per counter request of the day, all kinds served in seq order. Publishes the outcomes and new tables under ``out``."""
     lib = Library.read(spark, root)
-    return apply.write_desk_result(lib, desk.process_desk_day(lib, as_of), out or scratch_path(spark, "process-desk-day"))
+    return apply.write_desk_result(lib, desk_day.process_desk_day(lib, as_of), out or scratch_path(spark, "process-desk-day"))
 
 
 def list_with_total(spark: SparkSession, root: str) -> DataFrame:

@@ -478,62 +478,6 @@ def reject_duplicate_reservation(lib: Library) -> DataFrame:
     return j.select("seq", "reservation_id", "member_id", "book_id", accepted.alias("accepted"))
 
 
-# ---------------------------------------------------------------------------------------------
-# A whole counter day
-
-
-#: Kinds of counter request in the order ``process_desk_day`` serves them.
-DAY_PHASES = ("close", "restock", "return", "issue", "borrow", "pay")
-
-
-def process_desk_day(lib: Library, as_of) -> DeskResult:
-    """Apply one day's mixed requests, giving one outcome per request and the new tables.
-
-    Requests of one kind are served in ``seq`` order by that kind's operator. Kinds are served
-    in the phases of ``DAY_PHASES``, each phase reading the tables the previous one produced:
-    returns first (they put copies back), then issues and borrows (which take copies), then
-    payments (which touch members only). Two requests of different kinds on the same book are
-    therefore ordered by phase, not by ``seq``. Output: seq, kind, outcome, loan_id.
-    """
-    cur = lib
-    parts: list[DataFrame] = []
-
-    def step(result: DeskResult, kind: str, outcome: Column, loan: Column) -> None:
-        nonlocal cur
-        parts.append(result.outcomes.select("seq", F.lit(kind).alias("kind"), outcome.alias("outcome"),
-                                            loan.cast("long").alias("loan_id")))
-        cur = cur.replace(**{k: v for k, v in result.tables.items() if k in ("book_loans", "books", "reservations",
-                                                                            "members", "payments")})
-
-    r = close_loans(cur)
-    step(r, "close", F.col("outcome"), F.col("loan_id"))
-    r = return_and_restock(cur, as_of)
-    step(r, "restock", F.col("outcome"), F.col("loan_id"))
-    r = return_and_promote(cur, as_of)
-    step(r, "return", F.when(F.col("promoted_member_id").isNotNull(), "promoted").otherwise("returned"),
-         F.col("new_loan_id"))
-    r = issue_loans(cur, as_of)
-    issued = r.outcomes.join(_requests(lib, "issue").select("seq", "loan_id"), "seq")
-    step(DeskResult(issued, r.tables), "issue", F.col("outcome"), F.when(F.col("outcome") == "issued", F.col("loan_id")))
-    r = borrow_books(cur, as_of)
-    step(r, "borrow", F.col("outcome"), F.col("loan_id"))
-    pay = _requests(lib, "pay").select("seq", "member_id")
-    known = lib.members.select("member_id", F.lit(True).alias("_ok"))
-    paid = pay.join(known, "member_id", "left")
-    r = record_payments(cur, as_of)
-    step(DeskResult(paid, r.tables), "pay", F.when(F.col("_ok"), "paid").otherwise("rejected"), F.lit(None))
-
-    outcomes = parts[0]
-    for p in parts[1:]:
-        outcomes = outcomes.unionByName(p)
-    served = lib.desk_requests.where(F.col("kind").isin(*DAY_PHASES)).select("seq")
-    other = lib.desk_requests.join(served, "seq", "left_anti").select(
-        "seq", "kind", F.lit("unknown_kind").alias("outcome"), F.lit(None).cast("long").alias("loan_id")
-    )
-    tables = {n: cur.table(n) for n in ("book_loans", "books", "reservations", "members", "payments")}
-    return DeskResult(outcomes.unionByName(other), tables)
-
-
 # DuckDB statements of the same outcomes at as_of 2025-10-01, over views named after the tables.
 
 CLOSE_LOANS_SQL = """

@@ -482,3 +482,80 @@ def return_and_restock_corrected(root: str) -> dict:
         else:
             out[q["seq"]] = ("already_returned", None)
     return out
+
+
+def desk_day(root: str) -> tuple[dict, dict]:
+    """Outcomes by seq after applying all counter requests in order, and the loans, stock and reservations left."""
+    members = {r["member_id"] for r in rows(root, "members")}
+    stock = {r["book_id"]: r["stock"] for r in rows(root, "books")}
+    loans = {r["loan_id"]: dict(r) for r in rows(root, "book_loans")}
+    res = [dict(r) for r in rows(root, "reservations")]
+    asked = sorted(rows(root, "desk_requests"), key=lambda r: r["seq"])
+    top = max([0, *loans, *(q["loan_id"] or 0 for q in asked)])
+    top_res = max([0, *(r["reservation_id"] for r in res)])
+    out = {}
+
+    def lend(loan_id, q, member, due, fine):
+        loans[loan_id] = {"loan_id": loan_id, "book_id": q["book_id"], "member_id": member, "loan_date": AS_OF, "due_date": due,
+                          "return_date": None, "fine": fine}
+        return loan_id
+
+    for q in asked:
+        m, b, ln = q["member_id"], q["book_id"], loans.get(q["loan_id"])
+        held = [x for x in loans.values() if x["return_date"] is None and x["book_id"] == b and b is not None]
+        own = [x for x in held if x["member_id"] == m and m is not None]
+        queue = sorted((r for r in res if b is not None and r["book_id"] == b and r["status"] == "Pending"),
+                       key=lambda r: (r["reservation_date"] is None, r["reservation_date"] or AS_OF, r["reservation_id"]))
+        outcome, loan_id = "unknown_kind", None
+        if q["kind"] == "pay":
+            outcome = "paid" if m in members else "rejected"
+        elif q["kind"] == "borrow":
+            if m not in members or b not in stock:
+                outcome = "unknown"
+            elif own:
+                outcome = "already_on_loan"
+            elif stock[b]:
+                stock[b] -= 1
+                outcome, loan_id = "loaned", lend(top + q["seq"], q, m, AS_OF + dt.timedelta(days=14), Decimal(0))
+            elif any(r["member_id"] == m for r in queue):
+                outcome = "already_pending"
+            else:
+                outcome = "reserved"
+                res.append({"reservation_id": top_res + q["seq"], "book_id": b, "member_id": m, "reservation_date": AS_OF, "status": "Pending"})
+        elif q["kind"] == "return":
+            outcome = "unknown" if b is None else "restocked"
+            for x in own:
+                x["return_date"] = AS_OF
+                if x["due_date"] is None or x["due_date"] <= AS_OF:
+                    x["fine"] = None if x["due_date"] is None else Decimal(5 * (AS_OF - x["due_date"]).days)
+            if queue and queue[0]["member_id"] is not None:
+                first = queue[0]["member_id"]
+                outcome, loan_id = "promoted", lend(top + q["seq"], q, first, AS_OF + dt.timedelta(days=14), Decimal(0))
+                for r in res:
+                    if r["member_id"] == first and r["book_id"] == b:
+                        r["status"] = "Completed"
+            elif stock.get(b) is not None:
+                stock[b] += 1
+        elif q["kind"] == "issue":
+            if q["loan_id"] is None or ln:
+                outcome = "rejected_key"
+            elif m not in members or b not in stock:
+                outcome = "rejected_unknown"
+            elif held:
+                outcome = "book_on_loan"
+            else:
+                outcome, loan_id = "issued", lend(q["loan_id"], q, m, q["due_date"], None)
+        elif q["kind"] == "close":
+            outcome, loan_id = "unchanged", q["loan_id"]
+            if ln and q["return_date"] and ln["return_date"] is None:
+                outcome = "closed"
+                ln.update(return_date=q["return_date"], fine=_price(q["return_date"], ln["due_date"], Decimal("5.00")))
+        elif q["kind"] == "restock":
+            outcome, loan_id = "unknown", q["loan_id"]
+            if ln:
+                outcome = "returned"
+                ln.update(return_date=AS_OF, fine=_price(AS_OF, ln["due_date"], Decimal("10.00")))
+                if stock.get(ln["book_id"]) is not None:
+                    stock[ln["book_id"]] += 1
+        out[q["seq"]] = (q["kind"], outcome, loan_id)
+    return out, {"book_loans": list(loans.values()), "stock": stock, "reservations": res}

@@ -16,6 +16,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendwise import jobs
+from lendwise.operators import desk_day
+from lendwise.sources.tables import Library
 
 from . import oracle
 
@@ -68,13 +70,15 @@ def _day(seed: int) -> str:
                                         ("payment_type", pa.string())]), [])
     reqs = []
     for seq in range(1, rnd.randint(8, 30)):
-        kind = rnd.choice(["borrow", "borrow", "return", "issue", "pay"])
+        kind = rnd.choice(["borrow", "borrow", "return", "issue", "pay", "close", "restock"])
         r = {"seq": seq, "kind": kind, "requested_at": dt.datetime(2025, 10, 1, 9) + dt.timedelta(minutes=seq)}
         if kind in ("borrow", "return"):
             r.update(member_id=some(members, 99), book_id=some(books, 9))
         elif kind == "issue":
             r.update(loan_id=rnd.choice([None, 100, 200, 201, 202]), book_id=some(books, 9),
                      member_id=some(members, 99), due_date=D0 + dt.timedelta(days=40))
+        elif kind in ("close", "restock"):
+            r.update(loan_id=rnd.choice([None, 100, 101, 102, 200, 201, 999]), return_date=rnd.choice([None, D0, D0 + dt.timedelta(days=30)]))
         else:
             r.update(member_id=some(members, 99), amount=Decimal("3.00"))
         reqs.append(r)
@@ -112,3 +116,24 @@ def test_random_counter_days(spark, seed):
     assert got == oracle.record_payments(root)
     got = {r.seq: (r.member_id, r.accepted, r.open_before) for r in jobs.limit_open_loans(spark, root).collect()}
     assert got == oracle.limit_open_loans(root)
+
+
+def _same_day(root, result):
+    outcomes, left = oracle.desk_day(root)
+    assert {r.seq: (r.kind, r.outcome, r.loan_id) for r in result.outcomes.collect()} == outcomes
+    assert {r.book_id: r.stock for r in result.tables["books"].collect()} == left["stock"]
+    for name in ("book_loans", "reservations"):
+        got = [tuple(r[c] for c in sorted(r.asDict())) for r in result.tables[name].collect()]
+        want = [tuple(r[c] for c in sorted(r)) for r in left[name]]
+        assert sorted(got, key=str) == sorted([tuple(v.quantize(oracle.CENT) if isinstance(v, Decimal) else v for v in r) for r in want], key=str)
+
+
+@pytest.mark.parametrize("seed", range(int(os.environ.get("LENDWISE_CASES", "6"))))
+def test_mixed_days_in_request_order(spark, seed):
+    root = _day(seed + 100)
+    slices = [1_000_000, 3][seed % 2]  # some days are served in very short slices
+    _same_day(root, desk_day.process_desk_day(Library.read(spark, root), oracle.AS_OF, slices))
+
+
+def test_whole_day_in_request_order(spark, tables_dir):
+    _same_day(tables_dir, desk_day.process_desk_day(Library.read(spark, tables_dir), oracle.AS_OF))
