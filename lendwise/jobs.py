@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import dashboard, desk, desk_day, feed, history, maintenance, measures, reports, rules
+from .operators import dashboard, desk, desk_day, feed, history, maintenance, measures, reports, rules, segments
 from .plans import apply, cleaning, export, quality
 from .session import scratch_path
 from .sources.changes import store_changes
@@ -675,3 +675,19 @@ def demand_against_stock(spark: SparkSession, root: str) -> DataFrame:
 def reservation_queue(spark: SparkSession, root: str) -> DataFrame:
     """Each waiting member's place in a book's queue and the day a copy is due back."""
     return history.reservation_queue(Library.read(spark, root))
+
+
+def borrow_within_limit(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, max_open: int = 4, out: str | None = None) -> DataFrame:
+    """Outcome of each borrow request where members may hold ``max_open`` loans. Publishes the outcomes and new tables under ``out``."""
+    lib = Library.read(spark, root)
+    return apply.write_desk_result(lib, desk.borrow_within_limit(lib, as_of, max_open), out or scratch_path(spark, "borrow-within-limit"))
+
+
+def figures_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Members joined, payments and loans by month, quarter, year and in total."""
+    return segments.figures_by_period(Library.read(spark, root))
+
+
+def overdue_segments(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of overdue loans in every segment of members, genres, loan lengths and weekdays."""
+    return segments.overdue_segments(Library.read(spark, root), as_of)

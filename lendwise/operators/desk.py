@@ -48,6 +48,8 @@ class DeskResult:
 
     outcomes: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    #: Rounds that it took to settle requests that depend on each other, where that happens in rounds.
+    rounds: int = 0
 
 
 def _requests(lib: Library, kind: str) -> DataFrame:
@@ -127,7 +129,12 @@ def borrow_books(lib: Library, as_of) -> DeskResult:
         .when(first & F.col("_pending").isNull(), "reserved")
         .otherwise("already_pending")
     )
-    judged = judged.withColumn("outcome", outcome).crossJoin(_max_id(lib.book_loans, "loan_id"))
+    return _borrowed(lib, judged.withColumn("outcome", outcome), req, as_of)
+
+
+def _borrowed(lib: Library, judged: DataFrame, req: DataFrame, as_of) -> DeskResult:
+    """The result of borrow requests with their outcomes; requests of ``req`` that are not known are 'unknown'."""
+    judged = judged.crossJoin(_max_id(lib.book_loans, "loan_id"))
     judged = judged.withColumn(
         "loan_id", F.when(F.col("outcome") == "loaned", F.col("_max_id") + F.col("seq"))
     ).drop("_max_id")
@@ -154,6 +161,68 @@ def borrow_books(lib: Library, as_of) -> DeskResult:
     )
 
 
+def _cutoff(taken: DataFrame, key: str, capacity: str) -> DataFrame:
+    """Per ``key`` the request that takes the last of its ``capacity`` places, if that many are taken."""
+    nth = ordered_index(taken, [F.col("seq").asc()], keys=[key], name="nth")
+    return nth.where(F.col("nth") == F.col(capacity)).select(key, F.col("seq").alias(f"_last_{capacity}"))
+
+
+def _with_limits(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    """Adds to each request whether copies, room for its member and its pair were left if ``taken`` were the loans made."""
+    first = taken.groupBy("member_id", "book_id").agg(F.min("seq").alias("_first"))
+    j = rows.join(_cutoff(taken, "book_id", "copies"), "book_id", "left").join(_cutoff(taken, "member_id", "room"), "member_id", "left")
+    j = j.join(first, ["member_id", "book_id"], "left")
+    left = lambda c: (F.col(c) > 0) & F.coalesce(F.col("seq") <= F.col(f"_last_{c}"), F.lit(True))
+    j = j.withColumn("has_copy", left("copies")).withColumn("has_room", left("room"))
+    j = j.withColumn("is_first", F.coalesce(F.col("seq") <= F.col("_first"), F.lit(True)))
+    return j.drop("_last_copies", "_last_room", "_first")
+
+
+def borrow_within_limit(lib: Library, as_of, max_open: int = 4) -> DeskResult:
+    """Serve borrow requests while no member may hold more than ``max_open`` open loans.
+
+    Outcomes are those of ``borrow_books`` and limit_reached: a copy is there, but the member may take no
+    more, so it stays for later requests. One refusal can thus free a copy for someone else, whose loan
+    then uses up room of their own, and so on. The requests are settled from both sides: if too many
+    loans are assumed, the ones still possible are certain, and if only the certain ones are assumed, the
+    ones still possible are all that can be. Each round narrows the gap by at least the earliest open
+    request; ``rounds`` tells how many it took. Only counts per book and member are taken, in ``seq`` order.
+    """
+    req = _known(_requests(lib, "borrow").select("seq", "member_id", "book_id"), lib)
+    open_loans = lib.book_loans.where(F.col("return_date").isNull())
+    on_loan = open_loans.select("member_id", "book_id").distinct().withColumn("_on_loan", F.lit(True))
+    held = open_loans.groupBy("member_id").agg(F.count(F.lit(1)).alias("_held"))
+    known = req.where("known").join(on_loan, ["member_id", "book_id"], "left").join(held, "member_id", "left")
+    known = known.join(lib.books.select("book_id", F.coalesce("stock", F.lit(0)).cast("long").alias("copies")), "book_id")
+    known = cut_lineage(known.withColumn("room", F.lit(max_open) - F.coalesce("_held", F.lit(0))).drop("_held"))
+
+    able = known.where(F.col("_on_loan").isNull() & (F.col("copies") > 0) & (F.col("room") > 0))
+    able = able.select("seq", "member_id", "book_id", "copies", "room")
+    loaned = able  # more than can be lent, then fewer, and so on
+    rounds, gap = 0, True
+    while gap:
+        fits = F.col("has_copy") & F.col("has_room") & F.col("is_first")
+        certain = cut_lineage(_with_limits(able, loaned).where(fits).select(*able.columns))
+        possible = cut_lineage(_with_limits(able, certain).where(fits).select(*able.columns))
+        gap = certain.count() < possible.count()
+        loaned, rounds = possible, rounds + 1
+
+    pending = lib.reservations.where(F.col("status") == "Pending").select("member_id", "book_id").distinct()
+    judged = _with_limits(known, loaned).join(loaned.select("seq", F.lit(True).alias("_loaned")), "seq", "left")
+    outcome = (
+        F.when(F.col("_on_loan").isNotNull() | ~F.col("is_first"), "already_on_loan")
+        .when(F.col("_loaned"), "loaned")
+        .when(F.col("has_copy"), "limit_reached")
+    )
+    judged = cut_lineage(judged.withColumn("outcome", outcome).select("seq", "member_id", "book_id", "outcome"))
+    queued = judged.where(F.col("outcome").isNull()).groupBy("member_id", "book_id").agg(F.min("seq").alias("seq"))
+    queued = queued.join(pending, ["member_id", "book_id"], "left_anti").select("seq", F.lit("reserved").alias("_queued"))
+    judged = judged.join(queued, "seq", "left").withColumn("outcome", F.coalesce("outcome", "_queued", F.lit("already_pending")))
+    result = _borrowed(lib, judged, req, as_of)
+    result.rounds = rounds
+    return result
+
+
 # ---------------------------------------------------------------------------------------------
 # Return with promotion
 

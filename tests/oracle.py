@@ -270,11 +270,15 @@ def requests(root: str, kind: str) -> list[dict]:
     return sorted((r for r in rows(root, "desk_requests") if r["kind"] == kind), key=lambda r: r["seq"])
 
 
-def borrow_books(root: str) -> dict:
+def borrow_books(root: str, max_open: int | None = None) -> dict:
+    """Outcomes by seq; ``max_open`` is the number of open loans at which a member may take no more."""
     members = {r["member_id"] for r in rows(root, "members")}
     books = {r["book_id"]: r["stock"] for r in rows(root, "books")}
     stock = {b: (s or 0) for b, s in books.items()}
     open_pairs = {(r["member_id"], r["book_id"]) for r in rows(root, "book_loans") if r["return_date"] is None}
+    held = {}
+    for r in rows(root, "book_loans"):
+        held[r["member_id"]] = held.get(r["member_id"], 0) + (r["return_date"] is None)
     pending = {(r["member_id"], r["book_id"]) for r in rows(root, "reservations") if r["status"] == "Pending"}
     out = {}
     for q in requests(root, "borrow"):
@@ -283,10 +287,13 @@ def borrow_books(root: str) -> dict:
             o = "unknown"
         elif (m, b) in open_pairs:
             o = "already_on_loan"
+        elif stock[b] > 0 and max_open is not None and held.get(m, 0) >= max_open:
+            o = "limit_reached"
         elif stock[b] > 0:
             o = "loaned"
             stock[b] -= 1
             open_pairs.add((m, b))
+            held[m] = held.get(m, 0) + 1
         elif (m, b) in pending:
             o = "already_pending"
         else:

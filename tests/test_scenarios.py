@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendwise import jobs
-from lendwise.operators import desk_day
+from lendwise.operators import desk, desk_day
 from lendwise.sources.tables import Library
 
 from . import oracle
@@ -137,3 +137,21 @@ def test_mixed_days_in_request_order(spark, seed):
 
 def test_whole_day_in_request_order(spark, tables_dir):
     _same_day(tables_dir, desk_day.process_desk_day(Library.read(spark, tables_dir), oracle.AS_OF))
+
+
+@pytest.mark.parametrize("seed", range(int(os.environ.get("LENDWISE_CASES", "6"))))
+def test_borrowing_within_a_limit(spark, seed):
+    root = _day(seed + 200)
+    for limit in (1, 2):
+        got = {r.seq: r.outcome for r in jobs.borrow_within_limit(spark, root, max_open=limit).collect()}
+        assert got == oracle.borrow_books(root, limit)
+
+
+def test_whole_day_of_borrowing_within_a_limit(spark, tables_dir):
+    result = desk.borrow_within_limit(Library.read(spark, tables_dir), oracle.AS_OF)
+    outcomes = {r.seq: (r.outcome, r.loan_id) for r in result.outcomes.collect()}
+    assert {seq: outcome for seq, (outcome, _) in outcomes.items()} == oracle.borrow_books(tables_dir, 4)
+    assert result.rounds >= 1
+    loaned = {loan_id for outcome, loan_id in outcomes.values() if outcome == "loaned"}
+    old = {r["loan_id"] for r in oracle.rows(tables_dir, "book_loans")}
+    assert {r.loan_id for r in result.tables["book_loans"].collect()} == old | loaned and not old & loaned
