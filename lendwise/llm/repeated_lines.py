@@ -32,7 +32,7 @@ BLOCK_LINES = 2000
 FEW_LINES = 1_000_000
 #: Near lines have at least so many neighbouring words in common if two or more words may differ.
 RUN = 7
-_SEQUENCE = 6
+_SEQUENCE = 4
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -61,11 +61,13 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     # reach[k]: bit d is set if k edits reach diagonal d - edits; rows of ``a`` are taken one by one.
     width, middle = 2 * edits + 1, edits
     full = (1 << width) - 1
-    padded = "\0" * edits + b + "\0" * (edits + 1)
+    places: dict[str, int] = {}  # for each letter, a bit for each of its places in ``b``
+    for i, letter in enumerate(b):
+        places[letter] = places.get(letter, 0) | 1 << i + edits
     reach = [full >> (edits - k) & (full << (edits - k)) & full for k in range(edits + 1)]
     reach = [r & ~((1 << middle) - 1) for r in reach]  # before the first row only insertions are possible
     for i, letter in enumerate(a):
-        same = sum(1 << d for d in range(width) if padded[i + d] == letter and 0 <= i + d - edits < len(b))
+        same = places.get(letter, 0) >> i & full
         before, reach = reach, [reach[0] & same]
         for k in range(1, edits + 1):
             replaced, removed = before[k - 1], before[k - 1] >> 1
@@ -104,61 +106,107 @@ def _segment_keys(data: bytes, size: int, edits: int) -> tuple[list[int], list[i
     return index, probes
 
 
-def word_keys(lines: pa.Array) -> Iterator[tuple[list[int], list[int]]]:
-    """For each line the keys by which it meets lines with few other words, as ``line_keys`` gives them."""
+def word_keys(lines: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys by which lines meet lines with few other words: (line, key, whether it is indexed) for each block.
+
+    Lines of fewer than three times ``RUN`` words are cut into segments of words; the longest of them also look for
+    lines with one word fewer.
+    """
     for block in word_blocks(lines):
+        sizes = np.diff(block.bounds)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
         sequences, _ = block.windows(_SEQUENCE)
-        for begin, end in zip(block.bounds[:-1], block.bounds[1:]):
-            size, index, probes = int(end - begin), [], []
-            if RUN <= size <= 3 * RUN:  # the longest of them looks for lines with one word fewer
-                index, probes = _segment_keys(block.hashes[begin:end].tobytes(), size, 1)
-            if size >= 3 * RUN:
-                own = sequences[begin : end - _SEQUENCE + 1]
-                width = RUN - _SEQUENCE + 1
-                index = index + np.unique(np.lib.stride_tricks.sliding_window_view(own, width).min(axis=1)).tolist()
-            yield index, probes
+        width = RUN - _SEQUENCE + 1
+        at, low = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
+        if len(sequences) >= width:
+            low = np.lib.stride_tricks.sliding_window_view(sequences, width).min(axis=1)
+            first = owner[: len(low)]
+            use = (first == owner[RUN - 1 :]) & (sizes[first] >= 3 * RUN)
+            use[1:] &= ~((low[1:] == low[:-1]) & use[:-1] & (first[1:] == first[:-1]))
+            at, low = first[use], low[use]
+        keys, owners, indexed = [], [], []
+        for i in np.flatnonzero((sizes >= RUN) & (sizes <= 3 * RUN)):
+            index, probes = _segment_keys(block.hashes[block.bounds[i] : block.bounds[i + 1]].tobytes(), int(sizes[i]), 1)
+            keys += index + probes
+            owners += [i] * (len(index) + len(probes))
+            indexed += [True] * len(index) + [False] * len(probes)
+        yield (
+            block.first + np.concatenate([at, np.array(owners, dtype=np.int64)]), np.concatenate([low, np.array(keys, dtype=np.uint64)]),
+            np.concatenate([np.ones(len(at), dtype=bool), np.array(indexed, dtype=bool)]),
+        )
 
 
 def _index_lines(edits: int):
+    enough = RUN * (edits + 1) + 2 * edits  # so many words keep ``RUN`` unchanged in a row: word keys find them
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            numbers, lines = batch["number"].to_numpy(), batch["line"]
+            for owners, keys, indexed in word_keys(lines):
+                columns = [pa.array(keys.view(np.int64)), pa.array(numbers[owners]), pa.array(indexed)]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "number", "indexed"])
             keys, counts, indexed = [], [], []
-            for line, (by_word, word_probes) in zip(batch["line"].to_pylist(), word_keys(batch["line"])):
-                index, probes = line_keys(line, edits)
-                index, probes = index + by_word, probes + word_probes
+            for line in lines.to_pylist():
+                index, probes = line_keys(line, edits) if len(_WORD.findall(line)) < enough else ([], [])
                 keys += index + probes
                 indexed += [True] * len(index) + [False] * len(probes)
                 counts.append(len(index) + len(probes))
-            lines = np.repeat(batch["digest"].to_numpy(), counts)
-            columns = [pa.array(np.array(keys, dtype=np.uint64).view(np.int64)), pa.array(lines, pa.int64()), pa.array(indexed, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, names=["key", "digest", "indexed"])
+            columns = [pa.array(np.array(keys, dtype=np.uint64).view(np.int64)), pa.array(np.repeat(numbers, counts)), pa.array(indexed, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "number", "indexed"])
 
     return rows
 
 
+def near_lines(a: str, b: str, edits: int) -> bool:
+    """Whether two lines differ in at most ``edits`` characters or ``word_edits`` words."""
+    x, y = _WORD.findall(a), _WORD.findall(b)
+    most = word_edits(min(len(x), len(y)))
+    if most and abs(len(x) - len(y)) <= most and len(set(x) - set(y)) <= most:
+        letters: dict[str, str] = {}
+        x, y = ("".join(letters.setdefault(w, chr(len(letters) % 0x10FFFF + 1)) for w in words) for words in (x, y))
+        tried = min(2, most)  # the work grows with the limit, so long lines start with a low one
+        while not within_edits(x, y, tried) and tried < most:
+            tried = min(4 * tried, most)
+        if within_edits(x, y, tried):
+            return True
+    return within_edits(a, b, edits)
+
+
+def _check_pairs(edits: int):
+    """Task code: of lines next to the first line of a key, those near it."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = [near_lines(a, b, edits) for a, b in zip(batch["line"].to_pylist(), batch["lead_line"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["number"].filter(pa.array(near, pa.bool_()))], names=["number"])
+
+    return rows
+
+
+#: Words are counted in so many bins to tell lines apart quickly.
+_BINS = 64
+
+
 def _later_lines(edits: int):
-    """Task code: of lines that share a key, those within reach of an earlier one."""
+    """Task code: of the lines of a key that are still open, those near an earlier one."""
 
     def rows(table: pa.Table) -> pa.Table:
-        places = list(zip(table["id"].to_pylist(), table["no"].to_pylist(), table["digest"].to_pylist(), table["line"].to_pylist()))
-        places.sort(key=lambda p: p[:3])
-        letters: dict[str, str] = {}  # a letter for each word, so that lines compare as short texts
-        spelt = ["".join(letters.setdefault(w, chr(len(letters) % 0x10FFFF + 1)) for w in _WORD.findall(line)) for *_, line in places]
-        known = [frozenset(words) for words in spelt]
-
-        def near(i: int, k: int) -> bool:
-            a, b = spelt[i], spelt[k]
-            most = word_edits(min(len(a), len(b)))
-            if abs(len(a) - len(b)) <= most and len(known[i] - known[k]) <= most:
-                tried = min(2, most)  # the work grows with the limit, so long lines start with a low one
-                while not within_edits(a, b, tried) and tried < most:
-                    tried = min(4 * tried, most)
-                if within_edits(a, b, tried):
-                    return True
-            return within_edits(places[i][3], places[k][3], edits)
-
-        later = [p[2] for k, p in enumerate(places) if any(places[i][2] != p[2] and near(i, k) for i in range(k))]
-        return pa.table({"digest": pa.array(later, pa.int64())})
+        table = table.sort_by("number")
+        numbers, lines, still_open = table["number"].to_numpy(), table["line"].to_pylist(), table["open"].to_pylist()
+        bins = np.zeros((len(lines), _BINS), dtype=np.int16)
+        for block in word_blocks(table["line"].combine_chunks()):
+            owner = np.repeat(np.arange(len(block)), np.diff(block.bounds)) + block.first
+            np.add.at(bins, (owner, (block.hashes % np.uint64(_BINS)).astype(np.int64)), 1)
+        sizes = bins.sum(axis=1)
+        later = []
+        for k in np.flatnonzero(still_open):
+            fewer = np.minimum(sizes[:k], sizes[k])
+            most = np.where(fewer >= RUN, np.maximum(1, fewer // RUN - 1), 0)
+            # Another word changes two counts by one, another letter three at most.
+            maybe = np.abs(bins[:k] - bins[k]).sum(axis=1) <= np.maximum(2 * most, 3 * edits)
+            if any(near_lines(lines[k], lines[i], edits) for i in np.flatnonzero(maybe) if numbers[i] != numbers[k]):
+                later.append(numbers[k])
+        return pa.table({"number": pa.array(later, pa.int64())})
 
     return rows
 
@@ -179,6 +227,37 @@ def _keep_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _near_earlier(lines: DataFrame, edits: int) -> DataFrame:
+    """Numbers of those ``lines`` (number, line) that are near a line with a lower number.
+
+    Lines that share a key are first compared with the lowest of them only, each pair once; near copies
+    of one line are settled by that. The lines still open then meet all others of their keys, in blocks.
+    """
+    keys = lines.mapInArrow(_index_lines(edits), "key long, number long, indexed boolean")
+    group = Window.partitionBy("key")
+    meeting = keys.withColumn("lead", F.min("number").over(group)).withColumn("met", F.max("indexed").over(group))
+    meeting = meeting.withColumn("n", F.count("*").over(group)).withColumn("last", F.max("number").over(group))
+    meeting = store(meeting.where("met and lead < last").select("key", "number", "lead", "n").distinct(), "meeting")
+
+    pairs = meeting.where("number > lead").select("number", "lead").distinct()
+    involved = pairs.select("number").unionByName(pairs.select(F.col("lead").alias("number"))).distinct()
+    texts = store(lines.join(broadcast_if_small(involved), "number", "left_semi"), "compared")
+    leads = texts.select(F.col("number").alias("lead"), F.col("line").alias("lead_line"))
+    near = store(pairs.join(texts, "number").join(leads, "lead").select("number", "line", "lead_line").mapInArrow(_check_pairs(edits), "number long").distinct(), "near")
+
+    rest = meeting.where("n > 2").join(near.withColumn("near", F.lit(True)), "number", "left")
+    rest = rest.withColumn("open", F.col("near").isNull() & (F.col("number") > F.col("lead")))
+    crowded = rest.groupBy("key").agg(F.max("open").alias("any_open"), F.bit_xor(F.xxhash64("number")).alias("lines")).where("any_open")
+    crowded = crowded.groupBy("lines").agg(F.min("key").alias("key"))  # keys with the same lines count as one
+    rest = rest.join(crowded.select("key"), "key")
+    blocks = F.ceil(F.col("n") / BLOCK_LINES).cast("int")
+    own = F.pmod(F.xxhash64("number"), blocks).cast("int")
+    rest = rest.select("key", "number", "open", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    rest = rest.select("key", "number", "open", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    found = rest.join(texts, "number").groupBy("key", "i", "j").applyInArrow(_later_lines(edits), "number long")
+    return near.unionByName(found).distinct()
+
+
 def remove_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 40) -> DataFrame:
     """Drop every line that equals or nearly equals a line at an earlier place.
 
@@ -186,39 +265,30 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 40) -
     ignored). Places are ordered by doc_id, null last, and line number. Lines of at least ``shortest``
     characters are also repeats if up to ``edits`` characters, or up to ``word_edits`` words, differ from
     a line whose first place is earlier; shorter ones only if they are equal. Blank lines stay. Lines are judged on the texts as
-    given, whatever else is removed. Null and empty texts have no lines. Of rows that share a doc_id,
-    equal lines with one number are one place.
+    given, whatever else is removed. Null and empty texts have no lines. Different texts with one doc_id, or
+    with none, are documents of their own; rows that share both doc_id and text are one document.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_id().alias("id"), F.col("text").cast("string").alias("text"))
-    lines = rows.select("id", F.posexplode(F.split("text", "\n")).alias("no", "line")).where(F.trim("line") != "")
-    lines = lines.select("id", "no", "line", F.xxhash64("line", F.length("line")).alias("digest"))
-    places = store(lines.select("id", "no", "digest"), "places")
-    firsts = store(places.groupBy("digest").agg(F.min(F.struct("id", "no")).alias("first")), "firsts")
+    rows = rows.withColumn("twin", F.xxhash64("text"))
+    place = ["id", "twin", "no"]
+    lines = rows.select("id", "twin", F.posexplode(F.split("text", "\n")).alias("no", "line")).where(F.trim("line") != "")
+    lines = lines.select(*place, "line", F.xxhash64("line", F.length("line")).alias("digest"))
+    places = store(lines.select(*place, "digest"), "places")
+    firsts = places.groupBy("digest").agg(F.min(F.struct(*place)).alias("first")).select("digest", "first.*")
+    # Lines are numbered in the order of their first places.
+    firsts = firsts.repartitionByRange(*place).sortWithinPartitions(*place)
+    firsts = store(firsts.withColumn("number", F.monotonically_increasing_id()), "firsts")
 
     # The text of each distinct long line comes from its first place.
-    leads = firsts.select("digest", "first.id", "first.no")
-    distinct = lines.where(F.length("line") >= max(shortest, edits + 1)).join(leads, ["digest", "id", "no"]).dropDuplicates(["digest", "id", "no"])
-    distinct = store(distinct, "lines")
-    keys = distinct.select("digest", "line").mapInArrow(_index_lines(edits), "key long, digest long, indexed boolean")
-    group = Window.partitionBy("key")
-    meeting = (
-        keys.withColumn("met", F.max("indexed").over(group) & (F.min("digest").over(group) < F.max("digest").over(group)))
-        .withColumn("n", F.count("*").over(group)).withColumn("lines", F.bit_xor(F.xxhash64("digest")).over(group))
-        # Long near copies share very many keys: keys with the same lines count as one.
-        .where("met").select(F.xxhash64("lines", "n").alias("key"), "digest", "n").distinct()
-    )
-    blocks = F.ceil(F.col("n") / BLOCK_LINES).cast("int")
-    own = F.pmod(F.xxhash64("digest"), blocks).cast("int")
-    meeting = store(meeting, "meeting")
-    compared = distinct.join(broadcast_if_small(meeting.select("digest").distinct()), "digest", "left_semi")
-    meeting = meeting.select("key", "digest", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    meeting = meeting.select("key", "digest", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    later = meeting.join(compared, "digest").groupBy("key", "i", "j").applyInArrow(_later_lines(edits), "digest long").distinct()
-
-    fates = firsts.join(later.withColumn("later", F.lit(True)), "digest", "left")
-    first = (F.col("first.id") == F.col("id")) & (F.col("first.no") == F.col("no"))
-    gone = store(places.join(fates, "digest").where(F.col("later").isNotNull() | ~first).select("id", "no"), "gone")
+    long_lines = lines.where(F.length("line") >= max(shortest, edits + 1))
+    distinct = long_lines.join(firsts, ["digest", *place]).dropDuplicates(["number"]).select("number", "line")
+    later = _near_earlier(store(distinct, "lines"), edits)
+
+    first = F.struct(*[F.col(f"first.{c}") for c in place])
+    fates = firsts.join(later.withColumn("later", F.lit(True)), "number", "left").select("digest", F.struct(*place).alias("first"), "later")
+    gone = places.join(fates, "digest").where(F.col("later").isNotNull() | (first != F.struct(*place)))
+    gone = store(gone.select(*place).distinct(), "gone")
     few = gone.limit(FEW_LINES + 1).count() <= FEW_LINES
-    gone = gone.groupBy("id").agg(F.collect_set("no").alias("gone"))
-    joined = rows.join(F.broadcast(gone) if few else gone, "id", "left").select("doc_id", "text", "gone")
+    gone = gone.groupBy("id", "twin").agg(F.collect_set("no").alias("gone"))
+    joined = rows.join(F.broadcast(gone) if few else gone, ["id", "twin"], "left").select("doc_id", "text", "gone")
     return joined.mapInArrow(_keep_lines, "doc_id long, n_lines long, n_removed long, kept_text string")
