@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
@@ -77,6 +78,29 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return bool(reach[edits] >> (len(b) - len(a) + middle) & 1)
 
 
+def edit_distance(a: str, b: str) -> int:
+    """Letters put in, left out or replaced to turn ``a`` into ``b``; the time hardly depends on how many.
+
+    A column of the distance table is held as two bit vectors: where the distance rises by one from a row to
+    the next, and where it falls (Myers' method).
+    """
+    if not a or not b:
+        return len(a) + len(b)
+    places: dict[str, int] = {}
+    for i, letter in enumerate(a):
+        places[letter] = places.get(letter, 0) | 1 << i
+    full, last = (1 << len(a)) - 1, 1 << len(a) - 1
+    rises, falls, distance = full, 0, len(a)
+    for letter in b:
+        same = places.get(letter, 0)
+        level = ((same & rises) + rises ^ rises) | same | falls  # cells that cost no more than the one diagonally before
+        right_rises, right_falls = falls | full & ~(level | rises), level & rises
+        distance += bool(right_rises & last) - bool(right_falls & last)
+        right_rises, right_falls = right_rises << 1 | 1, right_falls << 1
+        rises, falls = (right_falls | ~(level | right_rises)) & full, right_rises & level & full
+    return distance
+
+
 def _segments(length: int, edits: int) -> list[tuple[int, int]]:
     """Start and length of each of the ``edits + 1`` segments of a line; the last ones are longer."""
     count = edits + 1
@@ -141,18 +165,18 @@ def _index_lines(edits: int):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers, lines = batch["number"].to_numpy(), batch["line"]
+            ids, numbers, lines = batch["id"].to_numpy(), batch["number"].to_numpy(), batch["line"]
             for owners, keys, indexed in word_keys(lines):
-                columns = [pa.array(keys.view(np.int64)), pa.array(numbers[owners]), pa.array(indexed)]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "number", "indexed"])
+                columns = [pa.array(keys.view(np.int64)), pa.array(ids[owners]), pa.array(numbers[owners]), pa.array(indexed)]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "id", "number", "indexed"])
             keys, counts, indexed = [], [], []
             for line in lines.to_pylist():
                 index, probes = line_keys(line, edits) if len(_WORD.findall(line)) < enough else ([], [])
                 keys += index + probes
                 indexed += [True] * len(index) + [False] * len(probes)
                 counts.append(len(index) + len(probes))
-            columns = [pa.array(np.array(keys, dtype=np.uint64).view(np.int64)), pa.array(np.repeat(numbers, counts)), pa.array(indexed, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, names=["key", "number", "indexed"])
+            columns = [pa.array(np.array(keys, dtype=np.uint64).view(np.int64)), *[pa.array(np.repeat(x, counts)) for x in (ids, numbers)], pa.array(indexed, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "id", "number", "indexed"])
 
     return rows
 
@@ -164,10 +188,7 @@ def near_lines(a: str, b: str, edits: int) -> bool:
     if most and abs(len(x) - len(y)) <= most and len(set(x) - set(y)) <= most:
         letters: dict[str, str] = {}
         x, y = ("".join(letters.setdefault(w, chr(len(letters) % 0x10FFFF + 1)) for w in words) for words in (x, y))
-        tried = min(2, most)  # the work grows with the limit, so long lines start with a low one
-        while not within_edits(x, y, tried) and tried < most:
-            tried = min(4 * tried, most)
-        if within_edits(x, y, tried):
+        if within_edits(x, y, most) if most <= 2 else edit_distance(x, y) <= most:
             return True
     return within_edits(a, b, edits)
 
@@ -187,26 +208,37 @@ def _check_pairs(edits: int):
 _BINS = 64
 
 
+def _near_one_before(lines: list[str], still_open: list[bool], edits: int) -> Iterator[int]:
+    """Places of those open lines that are near a line before them."""
+    bins = np.zeros((len(lines), _BINS), dtype=np.int32)
+    for block in word_blocks(pa.array(lines, pa.large_string())):
+        owner = np.repeat(np.arange(len(block)), np.diff(block.bounds)) + block.first
+        np.add.at(bins, (owner, (block.hashes % np.uint64(_BINS)).astype(np.int64)), 1)
+    sizes = bins.sum(axis=1)
+    for k in np.flatnonzero(still_open):
+        fewer = np.minimum(sizes[:k], sizes[k])
+        most = np.where(fewer >= RUN, np.maximum(1, fewer // RUN - 1), 0)
+        # Another word changes two counts by one, another letter three at most.
+        maybe = np.abs(bins[:k] - bins[k]).sum(axis=1) <= np.maximum(2 * most, 3 * edits)
+        if any(near_lines(lines[k], lines[i], edits) for i in np.flatnonzero(maybe)):
+            yield k
+
+
 def _later_lines(edits: int):
-    """Task code: of the lines of a key that are still open, those near an earlier one."""
-
-    def rows(table: pa.Table) -> pa.Table:
-        table = table.sort_by("number")
-        numbers, lines, still_open = table["number"].to_numpy(), table["line"].to_pylist(), table["open"].to_pylist()
-        bins = np.zeros((len(lines), _BINS), dtype=np.int16)
-        for block in word_blocks(table["line"].combine_chunks()):
-            owner = np.repeat(np.arange(len(block)), np.diff(block.bounds)) + block.first
-            np.add.at(bins, (owner, (block.hashes % np.uint64(_BINS)).astype(np.int64)), 1)
-        sizes = bins.sum(axis=1)
-        later = []
-        for k in np.flatnonzero(still_open):
-            fewer = np.minimum(sizes[:k], sizes[k])
-            most = np.where(fewer >= RUN, np.maximum(1, fewer // RUN - 1), 0)
-            # Another word changes two counts by one, another letter three at most.
-            maybe = np.abs(bins[:k] - bins[k]).sum(axis=1) <= np.maximum(2 * most, 3 * edits)
-            if any(near_lines(lines[k], lines[i], edits) for i in np.flatnonzero(maybe) if numbers[i] != numbers[k]):
-                later.append(numbers[k])
-        return pa.table({"number": pa.array(later, pa.int64())})
+    """Task code: of the lines of a key that are still open, those near an earlier one. Rows come sorted by group and place."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ("key", "i", "j", "number", "open", "line")
+        entries = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in columns)))
+        later: set[int] = set()
+        for _, group in groupby(entries, key=lambda row: row[:3]):
+            *_, numbers, still_open, lines = zip(*group)
+            found = _near_one_before(list(lines), [o and n not in later for o, n in zip(still_open, numbers)], edits)
+            later.update(numbers[k] for k in found)
+            if len(later) > 100_000:
+                yield pa.RecordBatch.from_arrays([pa.array(later, pa.int64())], names=["number"])
+                later = set()
+        yield pa.RecordBatch.from_arrays([pa.array(later, pa.int64())], names=["number"])
 
     return rows
 
@@ -228,34 +260,37 @@ def _keep_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _near_earlier(lines: DataFrame, edits: int) -> DataFrame:
-    """Numbers of those ``lines`` (number, line) that are near a line with a lower number.
+    """Numbers of those ``lines`` (id, number, line) that are near an earlier line, by id and number.
 
-    Lines that share a key are first compared with the lowest of them only, each pair once; near copies
+    Lines that share a key are first compared with the earliest of them only, each pair once; near copies
     of one line are settled by that. The lines still open then meet all others of their keys, in blocks.
     """
-    keys = lines.mapInArrow(_index_lines(edits), "key long, number long, indexed boolean")
+    keys = lines.mapInArrow(_index_lines(edits), "key long, id long, number long, indexed boolean")
     group = Window.partitionBy("key")
-    meeting = keys.withColumn("lead", F.min("number").over(group)).withColumn("met", F.max("indexed").over(group))
-    meeting = meeting.withColumn("n", F.count("*").over(group)).withColumn("last", F.max("number").over(group))
-    meeting = store(meeting.where("met and lead < last").select("key", "number", "lead", "n").distinct(), "meeting")
-
-    pairs = meeting.where("number > lead").select("number", "lead").distinct()
-    involved = pairs.select("number").unionByName(pairs.select(F.col("lead").alias("number"))).distinct()
-    texts = store(lines.join(broadcast_if_small(involved), "number", "left_semi"), "compared")
+    place = F.struct("id", "number")
+    meeting = keys.withColumn("lead", F.min(place).over(group)).withColumn("last", F.max(place).over(group))
+    meeting = meeting.withColumn("met", F.max("indexed").over(group)).where("met and lead < last")
+    meeting = store(meeting.select("key", "id", "number", F.col("lead.number").alias("lead")).distinct(), "meeting")
+
+    pairs = meeting.where("number <> lead").select("number", "lead").distinct()
+    involved = meeting.select("number").distinct()
+    texts = store(lines.join(broadcast_if_small(involved), "number", "left_semi").select("number", "line"), "compared")
     leads = texts.select(F.col("number").alias("lead"), F.col("line").alias("lead_line"))
-    near = store(pairs.join(texts, "number").join(leads, "lead").select("number", "line", "lead_line").mapInArrow(_check_pairs(edits), "number long").distinct(), "near")
-
-    rest = meeting.where("n > 2").join(near.withColumn("near", F.lit(True)), "number", "left")
-    rest = rest.withColumn("open", F.col("near").isNull() & (F.col("number") > F.col("lead")))
-    crowded = rest.groupBy("key").agg(F.max("open").alias("any_open"), F.bit_xor(F.xxhash64("number")).alias("lines")).where("any_open")
-    crowded = crowded.groupBy("lines").agg(F.min("key").alias("key"))  # keys with the same lines count as one
-    rest = rest.join(crowded.select("key"), "key")
+    near = pairs.join(texts, "number").join(leads, "lead").select("number", "line", "lead_line")
+    near = store(near.mapInArrow(_check_pairs(edits), "number long").distinct(), "near")
+
+    rest = meeting.join(broadcast_if_small(near).withColumn("near", F.lit(True)), "number", "left")
+    rest = rest.withColumn("open", F.col("near").isNull() & (F.col("number") != F.col("lead")))
+    crowded = rest.groupBy("key").agg(F.max("open").alias("any_open"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("number")).alias("lines"))
+    # Keys with the same lines count as one; two lines have been compared already.
+    crowded = crowded.where("any_open and n > 2").groupBy("lines", "n").agg(F.min("key").alias("key"))
+    rest = rest.join(crowded.select("key", "n"), "key")
     blocks = F.ceil(F.col("n") / BLOCK_LINES).cast("int")
     own = F.pmod(F.xxhash64("number"), blocks).cast("int")
-    rest = rest.select("key", "number", "open", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    rest = rest.select("key", "number", "open", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    found = rest.join(texts, "number").groupBy("key", "i", "j").applyInArrow(_later_lines(edits), "number long")
-    return near.unionByName(found).distinct()
+    rest = rest.select("key", "id", "number", "open", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    rest = rest.select("key", "id", "number", "open", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    dealt = rest.join(texts, "number").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "id", "number")
+    return near.unionByName(dealt.mapInArrow(_later_lines(edits), "number long")).distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 40) -> DataFrame:
@@ -270,24 +305,27 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 40) -
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_id().alias("id"), F.col("text").cast("string").alias("text"))
     rows = rows.withColumn("twin", F.xxhash64("text"))
-    place = ["id", "twin", "no"]
+    place = F.struct("id", "twin", "no")
     lines = rows.select("id", "twin", F.posexplode(F.split("text", "\n")).alias("no", "line")).where(F.trim("line") != "")
-    lines = lines.select(*place, "line", F.xxhash64("line", F.length("line")).alias("digest"))
-    places = store(lines.select(*place, "digest"), "places")
-    firsts = places.groupBy("digest").agg(F.min(F.struct(*place)).alias("first")).select("digest", "first.*")
-    # Lines are numbered in the order of their first places.
-    firsts = firsts.repartitionByRange(*place).sortWithinPartitions(*place)
-    firsts = store(firsts.withColumn("number", F.monotonically_increasing_id()), "firsts")
-
-    # The text of each distinct long line comes from its first place.
-    long_lines = lines.where(F.length("line") >= max(shortest, edits + 1))
-    distinct = long_lines.join(firsts, ["digest", *place]).dropDuplicates(["number"]).select("number", "line")
-    later = _near_earlier(store(distinct, "lines"), edits)
-
-    first = F.struct(*[F.col(f"first.{c}") for c in place])
-    fates = firsts.join(later.withColumn("later", F.lit(True)), "number", "left").select("digest", F.struct(*place).alias("first"), "later")
-    gone = places.join(fates, "digest").where(F.col("later").isNotNull() | (first != F.struct(*place)))
-    gone = store(gone.select(*place).distinct(), "gone")
+    lines = lines.select("id", "twin", "no", "line", F.xxhash64("line", F.length("line")).alias("digest"))
+    places = store(lines.select("id", "twin", "no", "digest"), "places")
+    repeated = places.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeated = store(repeated.select("digest", "first"), "repeated")
+
+    # Each distinct long line is taken from its first place; most lines have only one.
+    long_lines = lines.where(F.length("line") >= max(shortest, edits + 1)).join(broadcast_if_small(repeated), "digest", "left")
+    distinct = long_lines.where(F.col("first").isNull() | (F.col("first") == place)).select("id", "digest", "line", F.col("first").isNotNull().alias("again"))
+    distinct = store(distinct.withColumn("number", F.monotonically_increasing_id()), "lines")
+    # Where whole rows repeat, a line has several first places; one of them will do.
+    kept = distinct.where("again").groupBy("digest").agg(F.min("number").alias("kept"), F.count("*").alias("n")).where("n > 1")
+    extra = distinct.where("again").join(broadcast_if_small(kept), "digest").where("number <> kept").select("number")
+    distinct = distinct.join(broadcast_if_small(store(extra, "extra")), "number", "left_anti")
+    later = distinct.select("number", "digest").join(_near_earlier(distinct.select("id", "number", "line"), edits), "number")
+
+    later = later.select("digest", F.lit(True).alias("later")).distinct()
+    gone = places.join(broadcast_if_small(repeated), "digest", "left").join(broadcast_if_small(later), "digest", "left")
+    gone = gone.where(F.col("later").isNotNull() | (F.col("first") != place))
+    gone = store(gone.select("id", "twin", "no"), "gone")
     few = gone.limit(FEW_LINES + 1).count() <= FEW_LINES
     gone = gone.groupBy("id", "twin").agg(F.collect_set("no").alias("gone"))
     joined = rows.join(F.broadcast(gone) if few else gone, ["id", "twin"], "left").select("doc_id", "text", "gone")

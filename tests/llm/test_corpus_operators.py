@@ -116,6 +116,7 @@ def test_edit_limit_equals_the_distance_table():
         a, b = ("".join(rng.choice("ab") for _ in range(rng.randrange(9))) for _ in range(2))
         for edits in range(4):
             assert repeated_lines.within_edits(a, b, edits) == (_distance(a, b) <= edits), (a, b, edits)
+        assert repeated_lines.edit_distance(a, b) == _distance(a, b), (a, b)
 
 
 def test_near_lines_are_removed(spark, nothing):
@@ -135,6 +136,16 @@ def test_near_lines_are_removed(spark, nothing):
     assert repeated_lines.remove_repeated_lines(nothing).count() == 0
 
 
+def test_texts_without_or_with_one_id_keep_their_own_lines(spark):
+    same, other = "a line that two of the texts have in common", "a line that only one of all these texts has"
+    texts = [(None, f"{same}\n{other}"), (None, f"something else that is long enough\n{same}"), (3, same), (3, f"{other}, or nearly so\nlast")]
+    texts += [(9, "a row that comes twice, and is one document then")] * 2
+    got = repeated_lines.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    # The text with an id comes first; of those without one, the order is fixed but not stated.
+    assert sorted((r.n_lines, r.n_removed) for r in got) == [(1, 0), (1, 0), (1, 0), (2, 0), (2, 1), (2, 1)]
+    assert {line for r in got for line in r.kept_text.split("\n") if line} == {line for _, text in texts for line in text.split("\n")}
+
+
 def test_long_lines_with_other_words_are_removed(spark):
     rng = random.Random(8)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(4, 12)))
