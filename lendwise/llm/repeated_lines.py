@@ -274,8 +274,9 @@ def _near_earlier(lines: DataFrame, edits: int) -> DataFrame:
 
     pairs = meeting.where("number <> lead").select("number", "lead").distinct()
     involved = meeting.select("number").distinct()
-    texts = store(lines.join(broadcast_if_small(involved), "number", "left_semi").select("number", "line"), "compared")
-    leads = texts.select(F.col("number").alias("lead"), F.col("line").alias("lead_line"))
+    texts = lines.join(broadcast_if_small(involved), "number", "left_semi").select("number", "line")
+    leads = lines.join(broadcast_if_small(pairs.select(F.col("lead").alias("number")).distinct()), "number", "left_semi")
+    leads = leads.select(F.col("number").alias("lead"), F.col("line").alias("lead_line"))
     near = pairs.join(texts, "number").join(leads, "lead").select("number", "line", "lead_line")
     near = store(near.mapInArrow(_check_pairs(edits), "number long").distinct(), "near")
 
