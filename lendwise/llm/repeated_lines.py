@@ -208,33 +208,81 @@ def _check_pairs(edits: int):
 _BINS = 64
 
 
-def _near_one_before(lines: list[str], still_open: list[bool], edits: int) -> Iterator[int]:
-    """Places of those open lines that are near a line before them."""
-    bins = np.zeros((len(lines), _BINS), dtype=np.int32)
-    for block in word_blocks(pa.array(lines, pa.large_string())):
-        owner = np.repeat(np.arange(len(block)), np.diff(block.bounds)) + block.first
-        np.add.at(bins, (owner, (block.hashes % np.uint64(_BINS)).astype(np.int64)), 1)
-    sizes = bins.sum(axis=1)
-    for k in np.flatnonzero(still_open):
-        fewer = np.minimum(sizes[:k], sizes[k])
-        most = np.where(fewer >= RUN, np.maximum(1, fewer // RUN - 1), 0)
-        # Another word changes two counts by one, another letter three at most.
-        maybe = np.abs(bins[:k] - bins[k]).sum(axis=1) <= np.maximum(2 * most, 3 * edits)
-        if any(near_lines(lines[k], lines[i], edits) for i in np.flatnonzero(maybe)):
-            yield k
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of each line, and how many of them fall into each bin (255 at most)."""
+    for batch in batches:
+        bins, sizes = np.zeros((len(batch), _BINS), dtype=np.uint8), np.zeros(len(batch), dtype=np.int64)
+        for block in word_blocks(batch["line"]):
+            owner = np.repeat(np.arange(len(block)), np.diff(block.bounds))
+            counts = np.bincount(owner * _BINS + (block.hashes % np.uint64(_BINS)).astype(np.int64), minlength=len(block) * _BINS)
+            rows = slice(block.first, block.first + len(block))
+            bins[rows], sizes[rows] = np.minimum(counts, 255).reshape(-1, _BINS), np.diff(block.bounds)
+        packed = pa.array([row.tobytes() for row in bins], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["number"], pa.array(sizes), packed], names=["number", "words", "bins"])
+
+
+def _unpacked(bins: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(bins), dtype=np.uint8).reshape(-1, _BINS).astype(np.int16)
+
+
+def _may_be_near(bins: np.ndarray, words: np.ndarray, other_bins: np.ndarray, other_words: np.ndarray, edits: int) -> np.ndarray:
+    """False for lines whose words differ too much to be near."""
+    fewer = np.minimum(words, other_words)
+    most = np.where(fewer >= RUN, np.maximum(1, fewer // RUN - 1), 0)
+    # Another word changes two counts by one, another letter three at most.
+    return np.abs(bins - other_bins).sum(axis=1) <= np.maximum(2 * most, 3 * edits)
+
+
+def _likely_pairs(edits: int):
+    """Task code: the pairs whose words do not rule it out that they are near."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [(_unpacked(batch[f"{x}bins"].to_pylist()), batch[f"{x}words"].to_numpy()) for x in ("", "lead_")]
+            yield batch.select(["number", "lead"]).filter(pa.array(_may_be_near(*sides[0], *sides[1], edits)))
+
+    return rows
+
+
+def _groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple]:
+    """Columns of each group of sorted rows; the first three name the group."""
+    entries = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in columns)))
+    for _, group in groupby(entries, key=lambda row: row[:3]):
+        yield tuple(zip(*group))
+
+
+def _likely_lines(edits: int):
+    """Task code: of each group, the open lines that may be near an earlier one, and those earlier ones."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["key", "i", "j", "id", "number", "open"]
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()]
+        done: list[list] = [[] for _ in names]
+        for *columns, words, bins in _groups(batches, [*names, "words", "bins"]):
+            sizes, counts, likely = np.array(words), _unpacked(list(bins)), np.zeros(len(words), dtype=bool)
+            for k in np.flatnonzero(columns[5]):
+                before = _may_be_near(counts[:k], sizes[:k], counts[k], sizes[k], edits)
+                likely[:k] |= before
+                likely[k] |= before.any()
+            for kept, column in zip(done, columns):
+                kept += [column[k] for k in np.flatnonzero(likely)]
+            if len(done[0]) > 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(*c) for c in zip(done, kinds)], names=names)
+                done = [[] for _ in names]
+        yield pa.RecordBatch.from_arrays([pa.array(*c) for c in zip(done, kinds)], names=names)
+
+    return rows
 
 
 def _later_lines(edits: int):
-    """Task code: of the lines of a key that are still open, those near an earlier one. Rows come sorted by group and place."""
+    """Task code: of the open lines of each group, those near an earlier one."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ("key", "i", "j", "number", "open", "line")
-        entries = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in columns)))
         later: set[int] = set()
-        for _, group in groupby(entries, key=lambda row: row[:3]):
-            *_, numbers, still_open, lines = zip(*group)
-            found = _near_one_before(list(lines), [o and n not in later for o, n in zip(still_open, numbers)], edits)
-            later.update(numbers[k] for k in found)
+        for *_, numbers, still_open, lines in _groups(batches, ["key", "i", "j", "number", "open", "line"]):
+            for k in np.flatnonzero(still_open):
+                if numbers[k] not in later and any(near_lines(lines[k], lines[i], edits) for i in range(k)):
+                    later.add(numbers[k])
             if len(later) > 100_000:
                 yield pa.RecordBatch.from_arrays([pa.array(later, pa.int64())], names=["number"])
                 later = set()
@@ -259,11 +307,17 @@ def _keep_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _of(lines: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Number and text of those ``lines`` that ``numbers`` lists."""
+    return lines.join(broadcast_if_small(numbers.distinct()), "number", "left_semi").select("number", "line")
+
+
 def _near_earlier(lines: DataFrame, edits: int) -> DataFrame:
     """Numbers of those ``lines`` (id, number, line) that are near an earlier line, by id and number.
 
     Lines that share a key are first compared with the earliest of them only, each pair once; near copies
     of one line are settled by that. The lines still open then meet all others of their keys, in blocks.
+    Counts of words rule out most lines before any text is fetched.
     """
     keys = lines.mapInArrow(_index_lines(edits), "key long, id long, number long, indexed boolean")
     group = Window.partitionBy("key")
@@ -272,12 +326,12 @@ def _near_earlier(lines: DataFrame, edits: int) -> DataFrame:
     meeting = meeting.withColumn("met", F.max("indexed").over(group)).where("met and lead < last")
     meeting = store(meeting.select("key", "id", "number", F.col("lead.number").alias("lead")).distinct(), "meeting")
 
-    pairs = meeting.where("number <> lead").select("number", "lead").distinct()
-    involved = meeting.select("number").distinct()
-    texts = lines.join(broadcast_if_small(involved), "number", "left_semi").select("number", "line")
-    leads = lines.join(broadcast_if_small(pairs.select(F.col("lead").alias("number")).distinct()), "number", "left_semi")
-    leads = leads.select(F.col("number").alias("lead"), F.col("line").alias("lead_line"))
-    near = pairs.join(texts, "number").join(leads, "lead").select("number", "line", "lead_line")
+    signs = store(_of(lines, meeting.select("number")).mapInArrow(_count_words, "number long, words long, bins binary"), "words")
+    lead_signs = signs.select(F.col("number").alias("lead"), F.col("words").alias("lead_words"), F.col("bins").alias("lead_bins"))
+    pairs = meeting.where("number <> lead").select("number", "lead").distinct().join(signs, "number").join(lead_signs, "lead")
+    pairs = store(pairs.mapInArrow(_likely_pairs(edits), "number long, lead long"), "pairs")
+    leads = _of(lines, pairs.select(F.col("lead").alias("number"))).select(F.col("number").alias("lead"), F.col("line").alias("lead_line"))
+    near = pairs.join(_of(lines, pairs.select("number")), "number").join(leads, "lead").select("number", "line", "lead_line")
     near = store(near.mapInArrow(_check_pairs(edits), "number long").distinct(), "near")
 
     rest = meeting.join(broadcast_if_small(near).withColumn("near", F.lit(True)), "number", "left")
@@ -290,7 +344,10 @@ def _near_earlier(lines: DataFrame, edits: int) -> DataFrame:
     own = F.pmod(F.xxhash64("number"), blocks).cast("int")
     rest = rest.select("key", "id", "number", "open", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     rest = rest.select("key", "id", "number", "open", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    dealt = rest.join(texts, "number").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "id", "number")
+    group, order = ["key", "i", "j"], ["key", "i", "j", "id", "number"]
+    dealt = rest.join(signs, "number").repartition(*group).sortWithinPartitions(*order)
+    likely = store(dealt.mapInArrow(_likely_lines(edits), "key long, i int, j int, id long, number long, open boolean"), "likely")
+    dealt = likely.join(_of(lines, likely.select("number")), "number").repartition(*group).sortWithinPartitions(*order)
     return near.unionByName(dealt.mapInArrow(_later_lines(edits), "number long")).distinct()
 
 
