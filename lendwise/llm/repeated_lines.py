@@ -279,10 +279,13 @@ def _later_lines(edits: int):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         later: set[int] = set()
-        for *_, numbers, still_open, lines in _groups(batches, ["key", "i", "j", "number", "open", "line"]):
+        for *_, numbers, still_open, lines, words, bins in _groups(batches, ["key", "i", "j", "number", "open", "line", "words", "bins"]):
+            sizes, counts = np.array(words), _unpacked(list(bins))
             for k in np.flatnonzero(still_open):
-                if numbers[k] not in later and any(near_lines(lines[k], lines[i], edits) for i in range(k)):
-                    later.add(numbers[k])
+                if numbers[k] not in later:
+                    likely = np.flatnonzero(_may_be_near(counts[:k], sizes[:k], counts[k], sizes[k], edits))
+                    if any(near_lines(lines[k], lines[i], edits) for i in likely):
+                        later.add(numbers[k])
             if len(later) > 100_000:
                 yield pa.RecordBatch.from_arrays([pa.array(later, pa.int64())], names=["number"])
                 later = set()
@@ -347,8 +350,8 @@ def _near_earlier(lines: DataFrame, edits: int) -> DataFrame:
     group, order = ["key", "i", "j"], ["key", "i", "j", "id", "number"]
     dealt = rest.join(signs, "number").repartition(*group).sortWithinPartitions(*order)
     likely = store(dealt.mapInArrow(_likely_lines(edits), "key long, i int, j int, id long, number long, open boolean"), "likely")
-    dealt = likely.join(_of(lines, likely.select("number")), "number").repartition(*group).sortWithinPartitions(*order)
-    return near.unionByName(dealt.mapInArrow(_later_lines(edits), "number long")).distinct()
+    dealt = likely.join(signs, "number").join(_of(lines, likely.select("number")), "number").repartition(*group).sortWithinPartitions(*order)
+    return store(near.unionByName(dealt.mapInArrow(_later_lines(edits), "number long")).distinct(), "later")
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = 2, shortest: int = 40) -> DataFrame:
