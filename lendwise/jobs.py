@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .operators import dashboard, desk, desk_day, feed, history, maintenance, measures, reports, rules, segments
 from .plans import apply, cleaning, export, quality
+from .plans import constraint_changes as violation_changes
 from .session import scratch_path
 from .sources.changes import store_changes
 from .sources.tables import Library
@@ -691,3 +692,8 @@ def figures_by_period(spark: SparkSession, root: str) -> DataFrame:
 def overdue_segments(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Share of overdue loans in every segment of members, genres, loan lengths and weekdays."""
     return segments.overdue_segments(Library.read(spark, root), as_of)
+
+
+def constraint_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Constraint violations that the change feed brought into the tables or cured."""
+    return violation_changes.constraint_changes(Library.read(spark, root))

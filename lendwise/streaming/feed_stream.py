@@ -34,6 +34,10 @@ from ..sources.tables import Library
 DECISIONS = "decisions"
 AUDIT = "audit"
 LOGS = "logs"
+#: Changes judged so far, by range of ``seq`` and batch.
+SEEN = "seen"
+#: Numbers per range: late and repeated changes make a batch read only the ranges they fall in.
+RANGE = 1_000_000
 
 
 def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None,
@@ -63,11 +67,22 @@ def _written(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
+def judged_before(spark: SparkSession, out: str, ranges: list[int], batch_id: int) -> DataFrame:
+    """``seq`` of the changes in these ranges that batches before ``batch_id`` judged; no other range is read or listed."""
+    root = f"{out.rstrip('/')}/{SEEN}"
+    paths = [path for path in (f"{root}/range={r}" for r in ranges) if _fs(spark, path)[0].exists(_fs(spark, path)[1])]
+    if not paths:
+        return spark.createDataFrame([], "seq long")
+    seen = spark.read.schema("seq long, range long, batch long").option("basePath", root).parquet(*paths)
+    return seen.where(F.col("batch") < batch_id).select("seq")
+
+
 def loan_rules_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Judge one micro-batch of loan changes and write its decisions, audit rows and logs."""
     spark = batch.sparkSession
-    seen = _written(spark, out, DECISIONS, "seq long, batch long").where(F.col("batch") < batch_id).select("seq")
-    fresh = changes_for(batch, "book_loans").join(seen, "seq", "left_anti")
+    span = F.floor(F.col("seq") / RANGE)
+    ranges = [r[0] for r in batch.select(span).distinct().collect()]
+    fresh = changes_for(batch, "book_loans").join(judged_before(spark, out, ranges, batch_id), "seq", "left_anti")
     # Parse the batch's images once; the decisions, audit rows and logs read the stored copy.
     lib = store_changes(Library(spark, {"row_changes": fresh}), "book_loans", _batch_dir(out, "changes", batch_id))
     decisions = rules.apply_loan_rules(lib)
@@ -81,6 +96,10 @@ def loan_rules_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         F.col("changed_at").alias("log_date"),
     )
     logs.write.mode("overwrite").parquet(_batch_dir(out, LOGS, batch_id))
+    # Noted last: a batch that fails before this is judged again as a whole.
+    judged = table_changes(lib, "book_loans").select("seq", span.alias("range"), F.lit(batch_id).alias("batch"))
+    judged = judged.repartition("range").write.partitionBy("range", "batch").mode("overwrite")
+    judged.option("partitionOverwriteMode", "dynamic").parquet(f"{out.rstrip('/')}/{SEEN}")
 
 
 def start_loan_rules(spark: SparkSession, feed_path: str, out: str, checkpoint: str, available_now: bool = True,

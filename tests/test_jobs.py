@@ -1,5 +1,6 @@
 """Laws of the loading, checking, export and stream jobs."""
 
+import datetime as dt
 import os
 import tempfile
 from datetime import date
@@ -125,6 +126,20 @@ def test_loan_rule_stream_survives_restart(spark, tables_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_a_batch_reads_only_the_ranges_it_touches(spark, scratch_dir):
+    out = f"{scratch_dir}/ranges"
+    change = "table_name string, op string, row_key long, old_row string, new_row string, set_cols array<string>, changed_at timestamp_ntz, arrived_at timestamp_ntz"
+    now = dt.datetime(2025, 9, 1)
+    for batch_id, first in enumerate([0, 1, 2, 3, 1]):
+        seqs = [first * feed_stream.RANGE + i for i in range(5)]
+        rows = [(seq, "book_loans", "DELETE", seq, None, None, [], now, now) for seq in seqs]
+        feed_stream.loan_rules_batch(spark.createDataFrame(rows, f"seq long, {change}"), batch_id, out)
+    files = feed_stream.judged_before(spark, out, [2], 5).inputFiles()
+    assert len(files) == 1 and "range=2" in files[0]
+    assert feed_stream.judged_before(spark, out, [1], 1).count() == 0  # a batch that runs again does not see itself
+    assert feed_stream.decisions_so_far(spark, out).count() == 20  # the redelivered batch added nothing
+
+
 def test_refresh_stream_equals_batch_merge(spark, tables_dir):
     files = _split_feed(spark, tables_dir, 3)
     landing = _fresh("lendwise-landing-")
