@@ -697,3 +697,8 @@ def overdue_segments(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
 def constraint_changes(spark: SparkSession, root: str) -> DataFrame:
     """Constraint violations that the change feed brought into the tables or cured."""
     return violation_changes.constraint_changes(Library.read(spark, root))
+
+
+def replay_loan_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Verdict on each loan change where refused changes leave no trace. Publishes the loan table under ``out`` and appends the log rows."""
+    return apply.apply_replayed_loan_rules(Library.read(spark, root), out or scratch_path(spark, "replay-loan-rules"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.schemas import BOOK_LOANS, PRACTICE_LOG
-from ..operators import desk, feed, rules
+from ..operators import desk, feed, replay, rules
 from ..sources.changes import store_changes, table_changes
 from ..sources.tables import Library
 from .publish import _fs, current, new_run, publish
@@ -221,3 +221,20 @@ def append_rule_logs(lib: Library, decisions: DataFrame, out: str, table: str) -
         update_member_log(lib.spark, out, rows)
     else:
         append_log(lib.spark, f"{out.rstrip('/')}/{name}_log", rows, ("seq", "action_type"))
+
+
+def apply_replayed_loan_rules(lib: Library, out: str) -> DataFrame:
+    """Publish the loan table that the feed leaves under the loan rules and append the log rows of accepted changes.
+
+    Returns seq, loan_id, accepted, reason, and the loan's return_date and fine after each change.
+    """
+    o = out.rstrip("/")
+    judged, loans = replay.replay_loan_rules(lib)
+    run = write_run(lib.spark, f"{o}/replayed_loans", {"book_loans": loans, "verdicts": judged})
+    judged = lib.spark.read.parquet(f"{run}/verdicts")
+    stamps = table_changes(lib, "book_loans").select("seq", F.col("changed_at").alias("log_date"))
+    log_rows = judged.where("accepted").join(stamps, "seq").select(
+        "seq", F.explode("logs").alias("action_type"), F.lit("practice_loans").alias("table_name"), "member_id", "log_date"
+    )
+    append_log(lib.spark, f"{o}/practice_loans_log", log_rows, ("seq", "action_type"))
+    return judged.select("seq", "loan_id", "accepted", "reason", "loan.return_date", "loan.fine")

@@ -21,7 +21,9 @@ def rows(root: str, table: str) -> list[dict]:
 
 
 def feed(root: str, table: str, op: str | None = None) -> list[dict]:
-    """The table's changes, each seq once, in seq order."""
+    """The table's changes, each seq once, in seq order. ``root`` may be the list of changes itself."""
+    if isinstance(root, list):
+        return [r for r in root if r["table_name"] == table and op in (None, r["op"])]
     seen, out = set(), []
     for r in sorted(rows(root, "row_changes"), key=lambda r: r["seq"]):
         if r["table_name"] != table or r["seq"] in seen:
@@ -566,3 +568,49 @@ def desk_day(root: str) -> tuple[dict, dict]:
                     stock[ln["book_id"]] += 1
         out[q["seq"]] = (q["kind"], outcome, loan_id)
     return out, {"book_loans": list(loans.values()), "stock": stock, "reservations": res}
+
+
+def replay_loan_rules(root: str) -> tuple[dict, dict]:
+    """Verdicts by seq and the loans left, each change judged by the replays of single changes above.
+
+    Every change gets the images it would carry if refused changes had never been made.
+    """
+    columns = ("book_id", "member_id", "loan_date", "due_date", "return_date", "fine")
+    text = lambda r: json.dumps({c: v if v is None or isinstance(v, int) else str(v) if isinstance(v, dt.date) else float(v) for c, v in r.items()})
+    loans = {r["loan_id"]: {c: r[c] for c in columns} for r in rows(root, "book_loans")}
+    out = {}
+    for c in feed(root, "book_loans"):
+        key, new = c["row_key"], image(c["new_row"])
+        loan = loans.get(key)
+        reason = None
+        if c["op"] != "DELETE" and new is None:
+            reason = "bad_image"
+        elif c["op"] == "INSERT" and loan:
+            reason = "loan_exists"
+        elif c["op"] != "INSERT" and not loan:
+            reason = "no_loan"
+        else:
+            given = {x: day(new.get(x)) if x.endswith("date") else money(new.get(x)) if x == "fine" else new.get(x) for x in columns} if new else None
+            if c["op"] == "UPDATE":
+                given = loan | {x: given[x] for x in columns if x in c["set_cols"]}
+            alone = c | {"old_row": loan and text(loan), "new_row": given and text(given)}
+            if c["op"] == "INSERT":
+                _, _, loaned, due, _, reason, _ = judge_alone(alone, loan_insert_rules)
+                given |= {"loan_date": loaned, "due_date": due}
+            elif c["op"] == "UPDATE":
+                _, _, returned, fine, _, reason, _ = judge_alone(alone, loan_update_rules)
+                given |= {"return_date": returned, "fine": fine}
+            else:
+                reason = judge_alone(alone, loan_delete_rules)[3]
+            if reason is None and c["op"] == "DELETE":
+                del loans[key]
+            elif reason is None:
+                loans[key] = given
+        after = loans.get(key) or {}
+        out[c["seq"]] = (c["seq"], key, reason is None, reason, after.get("return_date"), after.get("fine"))
+    return out, loans
+
+
+def judge_alone(change: dict, rules) -> tuple:
+    """What ``rules`` say of one change."""
+    return rules([change])[change["seq"]]

@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from lendwise import jobs
-from lendwise.operators import desk, feed
+from lendwise.operators import desk, feed, replay
 from lendwise.sources.tables import Library
 
 from . import oracle
@@ -247,3 +247,20 @@ def test_record_payments_tables(spark, tables_dir):
     _same_rows(got["payments"], [*oracle.rows(tables_dir, "payments"), *new])
     expiry = {r["member_id"]: r["expiry_date"] for r in oracle.rows(tables_dir, "members")} | {m: day for m, (_, day) in moved.items()}
     assert {r.member_id: r.expiry_date for r in got["members"].collect()} == expiry
+
+
+def test_replayed_loan_rules(spark, tables_dir):
+    verdicts, loans = replay.replay_loan_rules(Library.read(spark, tables_dir))
+    want, left = oracle.replay_loan_rules(tables_dir)
+    assert {r.seq: (r.seq, r.loan_id, r.accepted, r.reason, r.loan and r.loan.return_date, r.loan and _dec(r.loan.fine)) for r in verdicts.collect()} == {
+        seq: (*row[:5], _dec(row[5])) for seq, row in want.items()
+    }
+    _same_rows(loans, [{"loan_id": k, **v} for k, v in left.items()])
+
+
+def test_refused_loan_changes_leave_no_trace(spark, tables_dir):
+    lib = Library.read(spark, tables_dir)
+    verdicts, loans = replay.replay_loan_rules(lib)
+    accepted = lib.row_changes.join(verdicts.where("accepted").select("seq"), "seq")
+    again = replay.replay_loan_rules(lib.replace(row_changes=accepted))[1]
+    assert loans.exceptAll(again).count() == 0 and again.exceptAll(loans).count() == 0
