@@ -68,7 +68,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

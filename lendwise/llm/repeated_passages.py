@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.llm.stored import row_id, store
+from lendwise.llm.stored import identified, store
 from lendwise.llm.words import word_blocks
 
 _SUFFIXES = "part long, doc_id long, start long, n long, run array<long>"
@@ -131,18 +131,15 @@ def _repeats_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         seen = (hashes[current], docs[current], starts[current])
 
 
-def repeated_runs(docs: DataFrame, size: int = 20, prefix: int = 5) -> DataFrame:
-    """Suffixes that begin with ``size`` words found earlier: (doc_id, start, n) per run of ``n``.
+def repeated_runs(rows: DataFrame, size: int = 20, prefix: int = 5) -> DataFrame:
+    """Suffixes of ``rows`` (id, text) that begin with ``size`` words found earlier: (doc_id, start, n) per run of ``n``.
 
-    Earlier means a smaller ``doc_id`` or, within one document, a smaller start. A null ``doc_id``
-    sorts last. Rows with the same ``doc_id`` are one place: a passage at the same start of both
-    is no repeat. Texts that are null or shorter than ``size`` words have no such suffix.
+    Earlier means a smaller ``id`` or, within one document, a smaller start. Texts that are null or shorter than ``size`` words have no such suffix.
 
     Repeats within a block of documents are settled before the shuffle, so a passage that a third
     of the corpus shares sends one row per block.
     """
-    rows = docs.select(row_id().alias("id"), F.col("text").cast("string").alias("text"))
-    suffixes = rows.mapInArrow(_suffix_rows(size, prefix), _SUFFIXES)
+    suffixes = rows.select("id", "text").mapInArrow(_suffix_rows(size, prefix), _SUFFIXES)
     dealt = suffixes.repartition("part").sortWithinPartitions("part", "doc_id", "start")
     return dealt.mapInArrow(_repeats_of_parts, "doc_id long, start long, n long")
 
@@ -176,12 +173,14 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
     Returns (doc_id, n_words, n_removed, kept_text) for each row of ``docs`` (doc_id, text; other
     columns are ignored). Kept words are joined by one blank. Repeats are judged on the texts as
     given, so removing one passage never uncovers or hides another. An empty or null text gives
-    0, 0 and an empty text.
+    0, 0 and an empty text. Documents come in order of ``doc_id``, null last; of different texts under
+    one ``doc_id`` each is a document of its own, in a fixed order. Rows equal in both are one
+    document, so neither loses what it has in common with the other.
     """
-    found = store(repeated_runs(docs, size), "repeats")
+    rows = identified(docs)
+    found = store(repeated_runs(rows, size), "repeats")
     runs = found.groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list("start").alias("starts"), F.collect_list("n").alias("lengths")
     )
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_id().alias("id"), F.col("text").cast("string").alias("text"))
     joined = rows.join(runs, "id", "left").select("doc_id", "text", "starts", "lengths")
     return joined.mapInArrow(_keep_words(size), "doc_id long, n_words long, n_removed long, kept_text string")

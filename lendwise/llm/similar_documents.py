@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwise.llm.stored import NO_ID, components, row_id, store
+from lendwise.llm.stored import components, identified, store
 from lendwise.llm.words import WordBlock, mix, window_hashes, word_blocks
 
 _SIGNATURES = "signature long, id long, band int, spare int"
@@ -213,9 +213,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     ignored). Words are lower-cased in A-Z; a shingle is ``size`` words, or the whole text if it
     has fewer. Two documents link when they share at least ``percent`` of the union of their
     shingles. ``component_id`` is the smallest id reachable over links. An empty or null text
-    links with nothing. Rows with one ``doc_id`` count as one document, and so do rows without any.
+    links with nothing. Different texts that share a ``doc_id``, or have none, are told apart; the
+    ``component_id`` is null where no document of the group has an id.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_id().alias("id"), F.col("text").cast("string").alias("text"))
+    rows = identified(docs)
     described = store(rows.mapInArrow(_describe(size), "doc_id long, id long, n_shingles long, digest binary"), "shingles")
     filled = described.where("digest is not null")
     classes = filled.groupBy("digest").agg(F.min("id").alias("first"))
@@ -242,5 +243,6 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     linked = components(links)
 
     labels = linked.select(F.col("node").alias("first"), F.col("component"))
-    joined = members.join(labels, "first", "left")
-    return joined.select("doc_id", "n_shingles", F.nullif(F.coalesce("component", "first"), F.lit(NO_ID)).alias("component_id"))
+    joined = members.join(labels, "first", "left").select("doc_id", "n_shingles", F.coalesce("component", "first").alias("id"))
+    names = members.groupBy("id").agg(F.min("doc_id").alias("component_id"))
+    return joined.join(names, "id").select("doc_id", "n_shingles", "component_id")

@@ -51,6 +51,23 @@ def row_id(column: str = "doc_id"):
     return F.coalesce(F.col(column).cast("long"), F.lit(NO_ID))
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """(doc_id, id, text) per row of ``docs``, where no two different texts share an ``id``.
+
+    Where every row has a ``doc_id`` of its own, that is the ``id``. Otherwise different texts under one
+    ``doc_id``, or without any, get numbers of their own in order of ``doc_id``, null last, and the
+    rows are stored with them. Rows equal in both ``doc_id`` and text keep one number.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_id().alias("id"), F.col("text").cast("string").alias("text"))
+    if rows.groupBy("id").count().where((F.col("count") > 1) | (F.col("id") == NO_ID)).isEmpty():
+        return rows
+    place = ["id", "digest"]
+    rows = rows.withColumn("digest", F.coalesce(F.md5("text"), F.lit("")))
+    numbers = rows.select(*place).distinct().repartitionByRange(*place).sortWithinPartitions(*place)
+    numbers = store(numbers.withColumn("number", F.monotonically_increasing_id()), "numbers")
+    return store(rows.join(numbers, place).select("doc_id", F.col("number").alias("id"), "text"), "identified")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of undirected ``edges`` (a, b): one row (node, component) per node.
 

@@ -57,16 +57,16 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
     executors share, which may not exist yet and serves later runs and other tokenizers too. No
     begin, end or padding tokens are added and nothing is cut off. The strings of special tokens
     inside a text count as those tokens. A null text counts as empty; no other text is folded,
-    because a byte-level vocabulary tells all texts apart. Columns besides doc_id and text are ignored.
+    because a byte-level vocabulary tells all texts apart. Ids may be null or shared: each row gets
+    the count of its own text. Columns besides doc_id and text are ignored.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     version = hashlib.sha256(definition.encode()).hexdigest()
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.col("doc_id"), row_id().alias("id"), text.alias("text"))
-    digest = F.unhex(F.sha2("text", 256))
-    described = store(rows.select("doc_id", "id", F.octet_length("text").cast("long").alias("n_bytes"), digest.alias("text_digest")), "digests")
+    rows = docs.select(F.col("doc_id"), row_id().alias("id"), text.alias("text"), F.unhex(F.sha2(text, 256)).alias("text_digest"))
+    described = store(rows.select("doc_id", "id", F.octet_length("text").cast("long").alias("n_bytes"), "text_digest"), "digests")
 
     def known() -> DataFrame:
         stored = spark.read.schema(_CACHE).parquet(cache).where(F.col("tokenizer") == version)
@@ -74,7 +74,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
 
     spark.createDataFrame([], _CACHE).write.mode("append").partitionBy("tokenizer").parquet(cache)
     wanted = described.groupBy("text_digest").agg(F.min("id").alias("id")).join(known(), "text_digest", "left_anti")
-    missing = rows.select("id", "text").join(wanted, "id").where(digest == F.col("text_digest")).select("text_digest", "text")
+    missing = rows.select("id", "text_digest", "text").join(wanted, ["id", "text_digest"]).select("text_digest", "text")
     counted = store(missing.mapInArrow(_count(definition), "text_digest binary, n_tokens long"), "counts")
     counted.withColumn("tokenizer", F.lit(version)).write.mode("append").partitionBy("tokenizer").parquet(cache)
     return described.join(known(), "text_digest").select("doc_id", "n_bytes", "n_tokens")

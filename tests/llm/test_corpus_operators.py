@@ -8,6 +8,7 @@ import re
 import uuid
 
 import pytest
+from tokenizers import Tokenizer
 
 from lendwise.llm import edit_fingerprints, repeated_lines, source_mixture
 from lendwise.llm.benchmark_leaks import find_leaks
@@ -85,6 +86,30 @@ def test_similar_documents_equal_all_pairs(docs, rows, nothing, percent):
     assert similar_documents(nothing).count() == 0
 
 
+def test_ids_that_are_missing_or_shared_do_not_mix_texts(spark, scratch_dir):
+    # Texts made up for this test: two long ones with a common passage, a short one, near copies.
+    words = [f"w{i}" for i in range(60)]
+    long, other = " ".join(words), " ".join(["x", "y", *words[:30]])
+    near = " ".join([*words[:-1], "z"])
+    rows = [(None, long), (None, "short text"), (None, "short text"), (7, other), (7, "a b"), (7, "a b"), (3, near), (None, None), (None, "é")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    got = {(r.doc_id, r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect()}
+    assert got == {(3, 60, 0), (7, 32, 30), (7, 2, 0), (None, 60, 59), (None, 2, 0), (None, 0, 0), (None, 1, 0)}
+    assert remove_repeated_passages(docs).count() == len(rows)
+
+    got = sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in similar_documents(docs).collect())
+    assert got == sorted(
+        [("3", 56, "3"), ("None", 56, "3"), ("7", 28, "7"), ("7", 1, "7"), ("7", 1, "7"), ("None", 0, "None")] + [("None", 1, "None")] * 3
+    )
+
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    counted = count_tokens(docs, path, f"{scratch_dir}/cache-{uuid.uuid4().hex}").collect()
+    tokenizer = Tokenizer.from_file(path)
+    want = sorted((str(i), len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False))) for i, t in rows)
+    assert sorted((str(r.doc_id), r.n_bytes, r.n_tokens) for r in counted) == want
+
+
 def test_many_short_documents_of_a_family_are_compared_in_blocks(spark):
     placed = spark.range(9000).selectExpr("id", "0L family", "6L n")
     blocks = {}
@@ -166,8 +191,6 @@ def test_long_lines_with_other_words_are_removed(spark):
 
 
 def test_token_counts_and_their_cache(spark, docs, rows, nothing, scratch_dir):
-    from tokenizers import Tokenizer
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, cache = Tokenizer.from_file(path), f"{scratch_dir}/cache-{uuid.uuid4().hex}"
     want = {d: (len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False))) for d, t in rows}
