@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import dashboard, desk, desk_day, feed, history, maintenance, measures, reports, rules, segments
+from .operators import dashboard, desk, desk_day, feed, history, maintenance, measures, reports, rules, segments, stock_changes, suggestions
 from .plans import apply, cleaning, export, quality
 from .plans import constraint_changes as violation_changes
 from .session import scratch_path
@@ -702,3 +702,13 @@ def constraint_changes(spark: SparkSession, root: str) -> DataFrame:
 def replay_loan_rules(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Verdict on each loan change where refused changes leave no trace. Publishes the loan table under ``out`` and appends the log rows."""
     return apply.apply_replayed_loan_rules(Library.read(spark, root), out or scratch_path(spark, "replay-loan-rules"))
+
+
+def books_borrowed_together(spark: SparkSession, root: str) -> DataFrame:
+    """For every book, the five others that most share its borrowers."""
+    return suggestions.books_borrowed_together(Library.read(spark, root))
+
+
+def publish_stock_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per scheduled refresh, the books whose availability figures changed since the one before."""
+    return stock_changes.publish_stock_changes(Library.read(spark, root))
