@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import dashboard, desk, desk_day, feed, history, maintenance, measures, reports, rules, segments, stock_changes, suggestions
-from .plans import apply, cleaning, export, quality
+from .plans import apply, buckets, cleaning, export, quality
 from .plans import constraint_changes as violation_changes
 from .session import scratch_path
 from .sources.changes import store_changes
@@ -712,3 +712,8 @@ def books_borrowed_together(spark: SparkSession, root: str) -> DataFrame:
 def publish_stock_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per scheduled refresh, the books whose availability figures changed since the one before."""
     return stock_changes.publish_stock_changes(Library.read(spark, root))
+
+
+def maintain_reservations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The reservations kept in buckets of their key, each batch of changes rewriting only its buckets."""
+    return buckets.maintain_reservations(Library.read(spark, root), out or scratch_path(spark, "reservations"))
