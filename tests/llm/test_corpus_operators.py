@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from lendwise.llm import edit_fingerprints, repeated_lines, source_mixture
 from lendwise.llm.benchmark_leaks import find_leaks
 from lendwise.llm.quality_classifier import fit_quality, score_quality
+from lendwise.llm.queries import URL_RULES
 from lendwise.llm.repeated_passages import remove_repeated_passages
 from lendwise.llm.similar_documents import BLOCK_DOCUMENTS, dealt_blocks, similar_documents
 from lendwise.llm.stored import components
@@ -295,3 +296,30 @@ def test_blocks_reach_aliases_but_not_allowed_pages(spark):
     ]
     table = spark.createDataFrame([p[:3] for p in pages], "page_id long, url string, html string")
     assert {r.page_id: (r.rule, r.verdict) for r in judge_urls(table, rules).collect()} == {p[0]: p[3:] for p in pages}
+
+
+def test_urls_are_judged_by_the_longest_rule(spark):
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = [
+        ("http://www.Example.org/es/a?b", "example.org/es/", "block"), ("http://example.org/en/12", "example.org/en/1", "block"),
+        ("http://example.org/en/2", "org/", "allow"), ("http://notexample.org/es/", "org/", "allow"), ("http://a.com/fr/x", "com/fr/", "allow"),
+        ("http://a.com/de/x#y", "com/de/", "block"), ("http://a.com/de/x#y", "com/de/", "block"), ("http://a.com?/de/", None, "allow"),
+        ("http://a.net/de/", None, "allow"),
+    ]
+    # Columns with the names of results must not get in the way.
+    schema = "page_id long, url string, html string, host int, path int, rule int, verdict int, address int"
+    table = spark.createDataFrame([(i, p[0], "", 1, 2, 3, 4, 5) for i, p in enumerate(pages)], schema)
+    got = [(r.page_id, r.rule, r.verdict) for r in judge_urls(table, rules).collect()]
+    assert sorted(got) == [(i, *p[1:]) for i, p in enumerate(pages)]
+    assert judge_urls(table.limit(0), rules).count() == 0
+
+
+def test_archive_of_captures_without_ids_and_of_none(spark, scratch_dir):
+    schema = "id long, url string, payload binary, digest int, leader int, header int"
+    rows = [(None, None, b"a", 1, 1, 1), (None, "u", b"a", 1, 1, 1), (None, "v", b"b", 1, 1, 1), (4, "w", b"b", 1, 1, 1)]
+    for captures in (rows, []):
+        path = f"{scratch_dir}/archive-{uuid.uuid4().hex}"
+        write_archive(spark.createDataFrame(captures, schema), path)
+        got = [(str(r.id), r.payload_bytes, r.record_type, r.refers_to) for r in read_captures(spark, path).collect()]
+        assert sorted(got) == sorted((str(c[0]), 1, "response", None) for c in captures)
+        assert read_records(spark, path).count() == len(captures)
