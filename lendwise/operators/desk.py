@@ -26,8 +26,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import date_lit, fine_for_days, late_fine
@@ -161,21 +162,31 @@ def _borrowed(lib: Library, judged: DataFrame, req: DataFrame, as_of) -> DeskRes
     )
 
 
-def _cutoff(taken: DataFrame, key: str, capacity: str) -> DataFrame:
-    """Per ``key`` the request that takes the last of its ``capacity`` places, if that many are taken."""
-    nth = ordered_index(taken, [F.col("seq").asc()], keys=[key], name="nth")
-    return nth.where(F.col("nth") == F.col(capacity)).select(key, F.col("seq").alias(f"_last_{capacity}"))
+#: Requests are counted in slices of so many, in ``seq`` order, so that no task holds all requests of a popular book.
+SLICE_REQUESTS = 100_000
+_LIMIT = ["limit", "of_book", "of_member"]
 
 
-def _with_limits(rows: DataFrame, taken: DataFrame) -> DataFrame:
-    """Adds to each request whether copies, room for its member and its pair were left if ``taken`` were the loans made."""
-    first = taken.groupBy("member_id", "book_id").agg(F.min("seq").alias("_first"))
-    j = rows.join(_cutoff(taken, "book_id", "copies"), "book_id", "left").join(_cutoff(taken, "member_id", "room"), "member_id", "left")
-    j = j.join(first, ["member_id", "book_id"], "left")
-    left = lambda c: (F.col(c) > 0) & F.coalesce(F.col("seq") <= F.col(f"_last_{c}"), F.lit(True))
-    j = j.withColumn("has_copy", left("copies")).withColumn("has_room", left("room"))
-    j = j.withColumn("is_first", F.coalesce(F.col("seq") <= F.col("_first"), F.lit(True)))
-    return j.drop("_last_copies", "_last_room", "_first")
+def _limits(requests: DataFrame) -> DataFrame:
+    """Three rows per request, one per limit on it: its book's ``copies``, its member's ``room``, one loan per ``pair``."""
+    book, member, any_id = F.col("book_id").cast("long"), F.col("member_id").cast("long"), F.lit(0).cast("long")
+    limits = [("copies", book, any_id, F.col("copies")), ("room", any_id, member, F.col("room")), ("pair", book, member, F.lit(1))]
+    rows = [F.struct(F.lit(name).alias("limit"), b.alias("of_book"), m.alias("of_member"), n.cast("long").alias("capacity")) for name, b, m, n in limits]
+    sliced = ordered_index(requests, [F.col("seq").asc()], name="nth").withColumn("slice", F.floor(F.col("nth") / SLICE_REQUESTS))
+    return sliced.select("seq", "slice", "able", F.inline(F.array(*rows)))
+
+
+def _count_down(limits: DataFrame, loaned: str, name: str) -> DataFrame:
+    """Adds what is ``left`` of each limit when its request comes if exactly those marked ``loaned`` were lent, and
+    ``name``: whether something is left of all limits of the request."""
+    taken = F.sum(F.col(loaned).cast("long"))
+    before = lambda *group, by: Window.partitionBy(*group).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    slices = limits.groupBy(*_LIMIT, "slice").agg(taken.alias("_slice"))
+    slices = slices.withColumn("_earlier", F.sum("_slice").over(before(*_LIMIT, by="slice"))).where("_earlier > 0").drop("_slice")
+    counted = limits.withColumn("_same", taken.over(before(*_LIMIT, "slice", by="seq"))).join(slices, [*_LIMIT, "slice"], "left")
+    left = F.col("capacity") - F.coalesce("_same", F.lit(0)) - F.coalesce("_earlier", F.lit(0))
+    counted = counted.withColumn("left", left).drop("_same", "_earlier")
+    return counted.withColumn(name, F.min("left").over(Window.partitionBy("seq")) > 0)
 
 
 def borrow_within_limit(lib: Library, as_of, max_open: int = 4) -> DeskResult:
@@ -185,8 +196,9 @@ def borrow_within_limit(lib: Library, as_of, max_open: int = 4) -> DeskResult:
     more, so it stays for later requests. One refusal can thus free a copy for someone else, whose loan
     then uses up room of their own, and so on. The requests are settled from both sides: if too many
     loans are assumed, the ones still possible are certain, and if only the certain ones are assumed, the
-    ones still possible are all that can be. Each round narrows the gap by at least the earliest open
-    request; ``rounds`` tells how many it took. Only counts per book and member are taken, in ``seq`` order.
+    ones still possible are all that can be. Each round settles at least the earliest open request, and only
+    the open ones enter the next; ``rounds`` tells how many it took. Only counts per book and member are taken,
+    in ``seq`` order.
     """
     req = _known(_requests(lib, "borrow").select("seq", "member_id", "book_id"), lib)
     open_loans = lib.book_loans.where(F.col("return_date").isNull())
@@ -194,32 +206,35 @@ def borrow_within_limit(lib: Library, as_of, max_open: int = 4) -> DeskResult:
     held = open_loans.groupBy("member_id").agg(F.count(F.lit(1)).alias("_held"))
     known = req.where("known").join(on_loan, ["member_id", "book_id"], "left").join(held, "member_id", "left")
     known = known.join(lib.books.select("book_id", F.coalesce("stock", F.lit(0)).cast("long").alias("copies")), "book_id")
-    known = cut_lineage(known.withColumn("room", F.lit(max_open) - F.coalesce("_held", F.lit(0))).drop("_held"))
-
-    able = known.where(F.col("_on_loan").isNull() & (F.col("copies") > 0) & (F.col("room") > 0))
-    able = able.select("seq", "member_id", "book_id", "copies", "room")
-    loaned = able  # more than can be lent, then fewer, and so on
-    rounds, gap = 0, True
-    while gap:
-        fits = F.col("has_copy") & F.col("has_room") & F.col("is_first")
-        certain = cut_lineage(_with_limits(able, loaned).where(fits).select(*able.columns))
-        possible = cut_lineage(_with_limits(able, certain).where(fits).select(*able.columns))
-        gap = certain.count() < possible.count()
-        loaned, rounds = possible, rounds + 1
-
-    pending = lib.reservations.where(F.col("status") == "Pending").select("member_id", "book_id").distinct()
-    judged = _with_limits(known, loaned).join(loaned.select("seq", F.lit(True).alias("_loaned")), "seq", "left")
+    known = known.withColumn("room", F.lit(max_open) - F.coalesce("_held", F.lit(0)))
+    known = known.withColumn("able", F.col("_on_loan").isNull() & (F.col("copies") > 0) & (F.col("room") > 0))
+    known = cut_lineage(known.select("seq", "member_id", "book_id", "copies", "room", "able", F.col("_on_loan").isNotNull().alias("on_loan")))
+
+    limits = _limits(known)
+    still_open, loaned = limits.where("able").drop("able"), []
+    while not loaned or not still_open.isEmpty():
+        certain = _count_down(still_open.withColumn("open", F.lit(True)), "open", "certain").drop("open", "left")
+        settled = cut_lineage(_count_down(certain, "certain", "possible"))
+        loaned.append(settled.where("certain and limit = 'pair'").select("seq"))
+        still_open = settled.where("possible and not certain").select("seq", "slice", *_LIMIT, F.col("left").alias("capacity"))
+
+    lent = reduce(DataFrame.unionByName, loaned).withColumn("loaned", F.lit(True))
+    counted = _count_down(limits.join(lent, "seq", "left").withColumn("loaned", F.coalesce("loaned", F.lit(False))), "loaned", "fits")
+    fits = lambda limit: F.bool_or(F.when(F.col("limit") == limit, F.col("left") > 0))
+    judged = counted.groupBy("seq").agg(F.bool_or("loaned").alias("loaned"), fits("copies").alias("has_copy"), fits("pair").alias("is_first"))
     outcome = (
-        F.when(F.col("_on_loan").isNotNull() | ~F.col("is_first"), "already_on_loan")
-        .when(F.col("_loaned"), "loaned")
+        F.when(F.col("on_loan") | ~F.col("is_first"), "already_on_loan")
+        .when(F.col("loaned"), "loaned")
         .when(F.col("has_copy"), "limit_reached")
     )
-    judged = cut_lineage(judged.withColumn("outcome", outcome).select("seq", "member_id", "book_id", "outcome"))
+    judged = known.join(judged, "seq").withColumn("outcome", outcome)
+    judged = cut_lineage(judged.select("seq", "member_id", "book_id", "outcome"))
+    pending = lib.reservations.where(F.col("status") == "Pending").select("member_id", "book_id").distinct()
     queued = judged.where(F.col("outcome").isNull()).groupBy("member_id", "book_id").agg(F.min("seq").alias("seq"))
     queued = queued.join(pending, ["member_id", "book_id"], "left_anti").select("seq", F.lit("reserved").alias("_queued"))
     judged = judged.join(queued, "seq", "left").withColumn("outcome", F.coalesce("outcome", "_queued", F.lit("already_pending")))
     result = _borrowed(lib, judged, req, as_of)
-    result.rounds = rounds
+    result.rounds = len(loaned)
     return result
 
 

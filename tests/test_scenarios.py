@@ -14,8 +14,10 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lendwise import jobs
+from lendwise.functions.schemas import ALL_TABLES
 from lendwise.operators import desk, desk_day
 from lendwise.sources.tables import Library
 
@@ -155,3 +157,18 @@ def test_whole_day_of_borrowing_within_a_limit(spark, tables_dir):
     loaned = {loan_id for outcome, loan_id in outcomes.values() if outcome == "loaned"}
     old = {r["loan_id"] for r in oracle.rows(tables_dir, "book_loans")}
     assert {r.loan_id for r in result.tables["book_loans"].collect()} == old | loaned and not old & loaned
+
+
+def test_refusals_that_free_copies_in_a_long_chain(spark, monkeypatch):
+    """Each member takes one book and is refused the next, whose copy then goes to the next member."""
+    monkeypatch.setattr(desk, "SLICE_REQUESTS", 3)
+    links = 8
+    asked = [pair for i in range(1, links + 1) for pair in ((i, i), (i, i + 1))]
+    requests = spark.createDataFrame([(seq, "borrow", m, b) for seq, (m, b) in enumerate(asked, 1)], "seq long, kind string, member_id long, book_id long")
+    books = spark.range(1, links + 2).select(F.col("id").alias("book_id"), F.lit(1).alias("stock"))
+    tables = {t: spark.createDataFrame([], schema) for t, schema in ALL_TABLES.items()}
+    tables |= {"desk_requests": requests, "members": spark.range(1, links + 1).withColumnRenamed("id", "member_id")}
+    tables["books"] = spark.createDataFrame([], ALL_TABLES["books"]).unionByName(books, allowMissingColumns=True)
+    result = desk.borrow_within_limit(Library(spark, tables), oracle.AS_OF, max_open=1)
+    assert [r.outcome for r in result.outcomes.orderBy("seq").collect()] == ["loaned", "limit_reached"] * links
+    assert result.rounds > 3
