@@ -6,9 +6,9 @@ declared width (counted in Unicode code points), a rating outside 1-5. NULL pass
 key, length and range checks. Foreign keys are checked against the parent table as read, so a
 child of a quarantined parent stays clean.
 
-Each check is one join or one aggregation per table: duplicate keys are a ``groupBy`` count
-joined back, foreign keys a left join to the parent's distinct keys (broadcast by Spark when the
-parent is small, sort-merge otherwise).
+Duplicate and orphan keys are found first, on the key columns alone and with a bounded number of rows
+per task. Only these broken keys then meet the whole rows, which are neither shuffled nor sorted
+while the broken keys are few enough to be sent to every task.
 """
 
 from __future__ import annotations
@@ -19,29 +19,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.schemas import CORE_TABLES, FOREIGN_KEYS, LENGTH_LIMITS, PRIMARY_KEYS, RATING_RANGE
+from ..session import cut_lineage
 from ..sources.tables import Library, read_table
 from .export import write_counted
 
 BROKEN = "_broken"
+#: Rows whose keys one task compares; more rows make more tasks.
+KEYS_PER_TASK = 1_000_000
+#: Up to so many broken keys are sent to every task, rather than shuffling whole rows.
+FEW_KEYS = 1_000_000
+
+
+def _find(df: DataFrame, column: str, keys: DataFrame, name: str) -> DataFrame:
+    """``df`` with the column ``name``: the value of ``column`` if it is one of the distinct ``keys``, else NULL."""
+    keys = cut_lineage(keys.select(F.col(column).alias(name)))
+    return df.join(F.broadcast(keys) if keys.count() <= FEW_KEYS else keys, F.col(column) == F.col(name), "left")
 
 
 def annotate(lib: Library, table: str) -> DataFrame:
     """The table's rows, each with ``_broken``: the names of the constraints it breaks."""
-    df = lib.table(table)
+    rows = df = lib.table(table)
     pk = PRIMARY_KEYS[table]
-    counts = df.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("_pk_n"))
-    df = df.join(counts, pk, "left")
-    checks = [
-        (F.col(pk).isNull(), "pk_null"),
-        (F.coalesce(F.col("_pk_n"), F.lit(0)) > 1, "pk_duplicate"),
-    ]
+    tasks = 1 + rows.count() // KEYS_PER_TASK
+    keys = rows.where(F.col(pk).isNotNull()).select(pk).repartition(tasks, pk)
+    df = _find(df, pk, keys.groupBy(pk).count().where("count > 1"), "_twice")
+    checks = [(F.col(pk).isNull(), "pk_null"), (F.col("_twice").isNotNull(), "pk_duplicate")]
     for (child, col), (parent, parent_key) in FOREIGN_KEYS.items():
         if child != table:
             continue
-        flag = f"_fk_{col}"
-        parents = lib.table(parent).select(F.col(parent_key).alias(flag)).where(F.col(flag).isNotNull()).distinct()
-        df = df.join(parents, df[col] == parents[flag], "left")
-        checks.append((F.col(col).isNotNull() & F.col(flag).isNull(), f"fk_{col}"))
+        # Dealt by both keys, so that a parent with very many children does not fill one task.
+        used = rows.where(F.col(col).isNotNull()).select(pk, col).repartition(tasks, pk, col).select(col).distinct()
+        parents = lib.table(parent).select(F.col(parent_key).alias(col))
+        df = _find(df, col, used.join(parents, col, "left_anti"), f"_orphan_{col}")
+        checks.append((F.col(f"_orphan_{col}").isNotNull(), f"fk_{col}"))
     for (t, col), width in LENGTH_LIMITS.items():
         if t == table:
             checks.append((F.char_length(F.col(col)) > width, f"length_{col}"))

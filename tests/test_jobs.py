@@ -77,6 +77,24 @@ def test_check_constraints_finds_planted_violations(spark):
     ])
 
 
+def test_key_checks_neither_sort_nor_shuffle_whole_rows(spark, tables_dir, monkeypatch, capsys):
+    lib = Library.read(spark, tables_dir)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = quality.annotate(lib, "book_loans")
+        checked.explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+        # Too many broken keys to send: the rows are shuffled to them, with the same result over several tasks.
+        monkeypatch.setattr(quality, "FEW_KEYS", -1)
+        monkeypatch.setattr(quality, "KEYS_PER_TASK", 100)
+        shuffled = quality.annotate(lib, "book_loans")
+        assert sorted(map(str, shuffled.collect())) == sorted(map(str, checked.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_export_is_replaced_whole(spark, tables_dir):
     out = _fresh("lendwise-export-")
     lib = Library.read(spark, tables_dir)
