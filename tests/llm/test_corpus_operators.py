@@ -7,6 +7,7 @@ import random
 import re
 import uuid
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -191,6 +192,19 @@ def test_long_lines_with_other_words_are_removed(spark):
     assert [got[i] for i in range(len(lines))] == want
 
 
+def test_ordinary_lines_have_few_keys_and_meet_no_other_line():
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(4, 12)))
+    lines = [[word() for _ in range(60)] for _ in range(50)]
+    lines.append([word() if i % 9 == 4 else w for i, w in enumerate(lines[7])])  # as many other words as a near line may have
+    batch = pa.RecordBatch.from_arrays([pa.array(range(51)), pa.array([" ".join(line) for line in lines])], names=["number", "line"])
+    keys = pa.Table.from_batches(repeated_lines._index_lines(2)([batch])).sort_by("key")
+    assert keys.num_rows <= 51 * 15  # a pair of words for each of 7 changes on both sides, and one more
+    for rows in (3, 1000):  # groups may go on in the next batch
+        meeting = pa.Table.from_batches(repeated_lines._meeting_lines(2)(iter(keys.to_batches(max_chunksize=rows))))
+        assert set(meeting["number"].to_pylist()) == {7, 50}
+
+
 def test_token_counts_and_their_cache(spark, docs, rows, nothing, scratch_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, cache = Tokenizer.from_file(path), f"{scratch_dir}/cache-{uuid.uuid4().hex}"
