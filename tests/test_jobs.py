@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendwise import jobs
 from lendwise.functions.schemas import CORE_TABLES, ROW_CHANGES
 from lendwise.operators import dashboard, feed
-from lendwise.plans import export, quality
+from lendwise.plans import constraint_changes, export, quality
 from lendwise.plans.publish import current
 from lendwise.sources.tables import Library
 from lendwise.streaming import feed_stream
@@ -218,6 +218,36 @@ def test_feed_changes_salaries_reservations_and_names(spark):
     }
 
 
+def test_last_change_of_a_loan_is_found_without_sorting(spark):
+    def change(seq, op, key, book=None):
+        return (seq, "book_loans", op, key, None, book and f'{{"loan_id": {key}, "book_id": {book}, "member_id": 7}}', None, None, None)
+
+    loans = [(1, 5, 7, None, None, None, None), (2, 5, 7, None, None, None, None), (3, 5, 7, None, None, None, None)]
+    changes = [change(1, "UPDATE", 1, 6), change(3, "UPDATE", 1, 8), change(3, "UPDATE", 1, 8), change(2, "UPDATE", 1, 7), change(4, "DELETE", 2), change(5, "INSERT", 4, 9)]
+    lib = Library(spark, {"book_loans": spark.createDataFrame(loans, CORE_TABLES["book_loans"]), "row_changes": spark.createDataFrame(changes, ROW_CHANGES)})
+    merged = feed.merge_table(lib, "book_loans")[0]
+    assert sorted((r.loan_id, r.book_id) for r in merged.collect()) == [(1, 8), (3, 5), (4, 9)]
+    assert "SortAggregate" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_constraint_changes_deal_rows_by_number(spark, monkeypatch):
+    """However small the rows are on disk, more of them make more tasks."""
+    tables = {name: spark.createDataFrame([], schema) for name, schema in CORE_TABLES.items()}
+    ids = lambda name, *keys: spark.createDataFrame([(k,) + (None,) * (len(CORE_TABLES[name]) - 1) for k in keys], CORE_TABLES[name])
+    tables |= {
+        "members": ids("members", *range(8)), "books": ids("books", 5),
+        "payments": spark.createDataFrame([(i, i % 10, None, None, None) for i in range(20)], "payment_id long, member_id long, a int, b int, c int"),
+        "row_changes": spark.createDataFrame([
+            (1, "members", "DELETE", 3, None, None, None, None, None),
+            (2, "members", "INSERT", 8, None, '{"member_id": 8, "member_name": "Ann Lee"}', None, None, None),
+        ], ROW_CHANGES),
+    }
+    monkeypatch.setattr(constraint_changes, "KEYS_PER_TASK", 1)
+    got = constraint_changes.constraint_changes(Library(spark, tables))
+    assert sorted((r.row_key, r.change) for r in got.collect()) == [(3, "new"), (8, "cured"), (13, "new"), (18, "cured")]
+    assert got.rdd.getNumPartitions() == 1 + 4 + 9  # changed rows, and members of either state
+
+
 def test_rule_logs_append_once_and_purge_deleted_members(spark, tables_dir):
     from lendwise.plans import apply
 
